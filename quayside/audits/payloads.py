@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from quayside.functions.avro import datum_size
 from quayside.functions.clock import day_of
 from quayside.functions.events import finite_amount, has_known_label, is_complete
-from quayside.functions.json import member_types
+from quayside.functions.json import member_name, member_type, members
 from quayside.operators.codecs import AVRO, JSON, WireFormat, decode_avro
 from quayside.operators.ordered import with_running_sum
 from quayside.schemas import EVENT, MESSAGE_ID
@@ -26,8 +26,16 @@ def json_schema_drift(messages: DataFrame, schema: StructType = EVENT) -> DataFr
             for part in (field.name, "string" if field.dataType == StringType() else "number")
         )
     )
+    names = F.map_keys("members")
+    repeating = F.when(F.size(F.array_distinct(names)) < F.size(names), F.reverse(names))
+    last_place = F.size("repeating") - F.array_position("repeating", F.col("name"))
     return (
-        messages.select("topic", "timestamp", F.inline(member_types(F.col("value"))))
+        messages.select("topic", "timestamp", F.explode(F.array(members(F.col("value")))))
+        .withColumnRenamed("col", "members")
+        .withColumn("repeating", repeating)
+        .select("*", F.posexplode("members").alias("place", "name", "member"))
+        .where(F.col("repeating").isNull() | (F.col("place") == last_place))
+        .withColumns({"field": member_name(F.col("name")), "json_type": member_type(F.col("member"))})
         .groupBy("topic", "field", "json_type")
         .agg(
             F.count("*").alias("messages"),

@@ -2,57 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-_UNPARSED = "_unparsed"
+UNPARSED = "_unparsed"
 
-# Read as text, the string "1" and the number 1 look alike. Starting every string with a letter
-# that starts no other JSON value keeps them apart.
-_STRING_TAG = "s"
+# Read as text, the string "1" and the number 1 look alike. Starting every string, names included,
+# with a letter that starts no other JSON value keeps them apart.
+_TAG = "s"
 _STRING_TOKEN = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
-_TYPE_BY_INITIAL = {
-    _STRING_TAG: "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-}
-_QUOTED_DOUBLES = [_STRING_TAG + word for word in ("NaN", "Infinity", "-Infinity")]
-
-
-def from_object(value: Column, schema: StructType) -> Column:
-    """A struct of the ``data`` in the JSON object that ``value`` starts with, and ``mistyped``.
-
-    It is null if there is no complete object. A missing, null or mistyped field alone becomes
-    null, unknown names and later text are ignored, and the last of a repeated name wins.
-    """
-    text = value.cast("string")
-
-    def result(fields: list[Column], mistyped: Column) -> Column:
-        data = F.struct(*(field.alias(name) for field, name in zip(fields, schema.names)))
-        return F.struct(data.alias("data"), mistyped.alias("mistyped"))
-
-    def checked(typed: Column, members: Column) -> Column:
-        texts = [members[_STRING_TAG + name] for name in schema.names]
-        fields = [
-            F.when(_fits(member, field), typed[field.name]) for member, field in zip(texts, schema)
-        ]
-        lost = [member.isNotNull() & field.isNull() for member, field in zip(texts, fields)]
-        return F.when(members[_UNPARSED].isNull(), result(fields, F.array_max(F.array(*lost))))
-
-    # Spark flags broken text and mistyped fields alike, and keeps an earlier repeat of a mistyped
-    # name. Only the few flagged values are parsed a second time to settle both.
-    def settled(typed: Column) -> Column:
-        as_text = [StructField(_STRING_TAG + name, StringType()) for name in schema.names]
-        second_look = _bind(_parse(_tag_strings(text), as_text), lambda found: checked(typed, found))
-        clean = result([typed[name] for name in schema.names], F.lit(False))
-        return F.when(typed[_UNPARSED].isNotNull(), second_look).when(typed.isNotNull(), clean)
-
-    return _bind(_parse(text, schema.fields), settled)
+_TYPE_BY_INITIAL = {_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_QUOTED_DOUBLES = [_TAG + word for word in ("NaN", "Infinity", "-Infinity")]
 
 
 def to_object(schema: StructType) -> Column:
@@ -60,55 +21,51 @@ def to_object(schema: StructType) -> Column:
     return F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def member_types(value: Column) -> Column:
-    """An array of the ``field`` and ``json_type`` of each top-level member of a JSON object.
+def from_object(value: Column, schema: StructType) -> Column:
+    """The fields of ``schema`` in a JSON value, with ``UNPARSED`` set if anything went wrong."""
+    flagged = StructType([*schema, StructField(UNPARSED, StringType())])
+    return F.from_json(value.cast("string"), flagged, {"columnNameOfCorruptRecord": UNPARSED})
 
-    Of a repeated name only the last counts. The array is null if there is no complete object.
-    """
 
-    def describe(entry: Column) -> Column:
-        name = F.substr(entry["key"], F.lit(len(_STRING_TAG) + 1))
-        return F.struct(name.alias("field"), _json_type(entry["value"]).alias("json_type"))
+def members(value: Column) -> Column:
+    """A map of the top-level members of the object that ``value`` starts with, repeats included.
 
-    def last_entries(members: Column) -> Column:
-        names, entries = F.map_keys(members), F.map_entries(members)
-        without_repeats = F.filter(
-            entries,
-            lambda entry, index: ~F.array_contains(
-                F.slice(names, index + 2, F.size(names)), entry["key"]
-            ),
-        )
-        repeats = F.size(F.array_distinct(names)) < F.size(names)
-        return F.when(repeats, without_repeats).otherwise(entries)
+    It is null if there is no complete object. Read its keys with :func:`member_name` and its
+    values with :func:`member_type`.
+    """
+    return F.from_json(_tagged(value), "map<string, string>")
 
-    members = F.from_json(_tag_strings(value.cast("string")), "map<string, string>")
-    return F.transform(_bind(members, last_entries), describe)
 
+def named_members(value: Column, schema: StructType) -> Column:
+    """Like :func:`members`, as a struct of the last member under each name in ``schema``.
 
-def _parse(text: Column, fields: list[StructField]) -> Column:
-    schema = StructType([*fields, StructField(_UNPARSED, StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNPARSED})
+    Any type of member fits, so ``UNPARSED`` is set only if the object itself is broken.
+    """
+    tagged = StructType([StructField(_TAG + name, StringType()) for name in schema.names])
+    plain = StructType([StructField(name, StringType()) for name in [*schema.names, UNPARSED]])
+    return from_object(_tagged(value), tagged).cast(plain)
 
 
-def _tag_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _STRING_TOKEN, f"$1$3{_STRING_TAG}$2$4")
+def member_name(key: Column) -> Column:
+    return F.substr(key, F.lit(len(_TAG) + 1))
 
 
-def _json_type(member: Column) -> Column:
+def member_type(member: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
     kind = F.when(member.isNull(), "null")
     for initial, name in _TYPE_BY_INITIAL.items():
         kind = kind.when(member.startswith(initial), name)
     return kind.otherwise("number")
 
 
-def _fits(member: Column, field: StructField) -> Column:
+def member_fits(member: Column, field: StructField) -> Column:
+    """Whether a member can be the value of a numeric field; true for other kinds of field."""
     if field.dataType == DoubleType():
-        return (_json_type(member) == "number") | member.isin(_QUOTED_DOUBLES)
+        return (member_type(member) == "number") | member.isin(_QUOTED_DOUBLES)
     if field.dataType == LongType():
         return member.try_cast("long").isNotNull()
     return F.lit(True)
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once per row however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _tagged(value: Column) -> Column:
+    return F.regexp_replace(value.cast("string"), _STRING_TOKEN, f"$1$3{_TAG}$2$4")

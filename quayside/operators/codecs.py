@@ -6,16 +6,17 @@ could be read, and ``error``, which is null, ``null_value`` or ``malformed``. En
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.avro import from_datum, to_datum
+from quayside.functions import avro, json
 from quayside.functions.events import is_complete
-from quayside.functions.json import from_object, to_object
 from quayside.operators.envelope import drop_undecoded, flatten_with_lineage
 from quayside.schemas import EVENT, require_fields
 
@@ -24,20 +25,38 @@ MALFORMED = "malformed"
 
 
 def decode_json(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """Read each value as JSON. An object with a mistyped field has both ``data`` and ``error``."""
-    # Filters cannot be pushed through a generator, where they would repeat the parsing.
-    parsed = F.inline(F.array(from_object(F.col("value"), schema)))
+    """Read the JSON object that each value starts with.
+
+    A missing, null or mistyped field alone becomes null, and a mistyped one also sets ``error``.
+    Unknown names and later text are ignored, and the last of a repeated name wins.
+    """
+    typed, members = F.col("_typed"), F.col("_members")
+    flagged = typed[json.UNPARSED].isNotNull()
+
+    def outcome(fields: list[Column], mistyped: Column) -> Column:
+        data = F.struct(*(field.alias(name) for field, name in zip(fields, schema.names)))
+        return F.struct(data.alias("data"), mistyped.alias("_mistyped"))
+
+    # Spark flags broken text and mistyped fields alike, and keeps an earlier repeat of a mistyped
+    # name. Only the few flagged values are parsed a second time to settle both.
+    fitting = [F.when(json.member_fits(members[f.name], f), typed[f.name]) for f in schema]
+    lost = [members[f.name].isNotNull() & value.isNull() for f, value in zip(schema, fitting)]
+    reviewed = F.when(members[json.UNPARSED].isNull(), outcome(fitting, reduce(operator.or_, lost)))
+    clean = outcome([typed[name] for name in schema.names], F.lit(False))
     return (
-        messages.select("*", parsed)
-        .withColumn("error", _error(F.col("data").isNull() | F.col("mistyped")))
-        .drop("mistyped")
+        messages.withColumn("_typed", json.from_object(F.col("value"), schema))
+        .withColumn("_members", F.when(flagged, json.named_members(F.col("value"), schema)))
+        # Filters cannot be pushed through a generator, below which they would parse again.
+        .select("*", F.inline(F.array(F.when(flagged, reviewed).when(typed.isNotNull(), clean))))
+        .withColumn("error", _error(F.col("data").isNull() | F.col("_mistyped")))
+        .drop("_typed", "_members", "_mistyped")
     )
 
 
 def decode_avro(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Read each value as a bare Avro datum, whole or not at all; also adds ``trailing_bytes``."""
     return (
-        messages.withColumn("_datum", from_datum(F.col("value"), schema))
+        messages.withColumn("_datum", avro.from_datum(F.col("value"), schema))
         .select(*messages.columns, "_datum.*")
         .withColumn("error", _error(F.col("data").isNull()))
     )
@@ -52,7 +71,7 @@ def decode_mixed(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
     is_avro = F.col("_datum.trailing_bytes") == 0
     return (
         decode_json(messages, schema)
-        .withColumn("_datum", from_datum(F.when(~is_json, F.col("value")), schema))
+        .withColumn("_datum", avro.from_datum(F.when(~is_json, F.col("value")), schema))
         .withColumns(
             {
                 "data": F.when(is_avro, F.col("_datum.data")).otherwise(F.col("data")),
@@ -67,13 +86,13 @@ def decode_mixed(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
 def encode_json(events: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Write each row as a compact JSON object."""
     require_fields(events, schema)
-    return events.withColumn("value", to_object(schema))
+    return events.withColumn("value", json.to_object(schema))
 
 
 def encode_avro(events: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Write each row as a bare Avro datum. All fields are required, so a null gives no value."""
     require_fields(events, schema)
-    return events.withColumn("value", to_datum(schema))
+    return events.withColumn("value", avro.to_datum(schema))
 
 
 @dataclass(frozen=True)

@@ -77,19 +77,19 @@ def count_below(marks: DataFrame, offset: str, words: DataFrame) -> DataFrame:
 
 def offset_gaps(rows: DataFrame) -> DataFrame:
     """Every run of absent offsets between two present ones, with both ends included."""
-    mask = F.col("present")
-
-    def offsets_of(bits: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda i: F.getbit(bits, i) == 1)
-        return F.transform(places, lambda place: F.col("word") * _WORD_BITS + place)
-
-    runs = F.arrays_zip(
-        offsets_of(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))).alias("first"),
-        offsets_of(mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))).alias("last"),
+    mask, place = F.col("present"), F.col("place")
+    run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    from_start = F.bin(F.call_function("shiftrightunsigned", mask, place))
+    run_length = F.length(F.substring_index(from_start, "0", -1))
+    first = F.col("word") * _WORD_BITS + place
+    runs = (
+        offset_words(rows, present=F.lit(True))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.getbit(run_starts, place) == 1)
+        .select(*TOPIC_PARTITION, first.alias("first"), (first + (run_length - 1)).alias("last"))
     )
-    present = offset_words(rows, present=F.lit(True)).select(*TOPIC_PARTITION, F.inline(runs))
     return (
-        with_neighbours(present, TOPIC_PARTITION, ["first"], block_of("first"), F.col("first"))
+        with_neighbours(runs, TOPIC_PARTITION, ["first"], block_of("first"), F.col("first"))
         .select(
             *TOPIC_PARTITION,
             (F.col("last") + 1).alias("first_missing"),

@@ -6,7 +6,9 @@ blocks. Windows run inside the blocks, and only one or two rows per block meet t
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,8 +78,10 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     cell = [*keys, _BLOCK]
-    # Both branches below start from this shuffle, so that Spark can compute the input once.
-    blocked = rows.withColumn(_BLOCK, block).repartition(*cell)
+    # Spark computes the input once only if both branches below start from the very same shuffle.
+    # Left unsaid, the null checks that the join implies would be added to just one of them.
+    has_cell = reduce(operator.and_, (F.col(name).isNotNull() for name in cell))
+    blocked = rows.withColumn(_BLOCK, block).where(has_cell).repartition(*cell)
 
     blocks = Window.partitionBy(*keys).orderBy("_first")
     before = blocks.rowsBetween(Window.unboundedPreceding, -1)

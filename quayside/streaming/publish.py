@@ -95,21 +95,26 @@ def transcode(
     Messages that do not decode, or lack a field that the target requires, go to ``rejects``.
     """
     converts = F.col("data").isNotNull() & target.can_encode(schema)
-    error = F.when(~converts & ~is_tombstone(), F.coalesce("error", F.lit(INCOMPLETE)))
-    decoded = source.decode(messages, schema).select("*", "data.*").withColumn("error", error)
+    fails = ~converts & ~is_tombstone()
+    # Only the rejects need their raw value, so the others do not carry it into the cache.
+    outcome = {
+        "_converts": converts,
+        "error": F.when(fails, F.coalesce("error", F.lit(INCOMPLETE))),
+        "value": F.when(fails, F.col("value")),
+    }
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             land_batch(rejected(batch), batch_id, rejects)
-            kept = batch.where(F.col("error").isNull()).withColumn("_deletes", is_tombstone())
-            mirrored = target.encode(kept, schema).select(
+            mirrored = target.encode(batch.where(F.col("error").isNull()), schema).select(
                 _renamed_topic(f".{target.name}"),
                 "key",
-                F.when(~F.col("_deletes"), F.col("value")).alias("value"),
+                F.when(F.col("_converts"), F.col("value")).alias("value"),
                 F.struct(*lineage()).alias("origin"),
             )
             sink.send(mirrored, batch_id)
 
+    decoded = source.decode(messages, schema).select("*", "data.*").withColumns(outcome)
     return each_batch(decoded.drop("data"), write, checkpoint, rejects, *sink.tables)
 
 
