@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from quayside import storage
 
+BATCH_BYTES_SETTING = "spark.quayside.maxBytesPerBatch"
+
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
@@ -23,8 +25,9 @@ def stream_parquet(
 ) -> DataFrame:
     """Follow a Parquet file or folder in place, oldest files first, in limited micro-batches.
 
-    A batch takes whole files, up to ``max_files`` or else up to ``max_bytes``, whose default grows
-    with the cluster. Set ``partitioned`` if folder names hold some of the schema's columns.
+    A batch takes whole files, up to ``max_files`` or else up to ``max_bytes``. That defaults to the
+    session's ``BATCH_BYTES_SETTING``, and without it grows with the cluster. Set ``partitioned`` if
+    folder names hold some of the schema's columns.
     """
     if max_files is not None and max_bytes is not None:
         raise ValueError("limit a batch by files or by bytes, not both")
@@ -32,11 +35,15 @@ def stream_parquet(
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     else:
-        default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", default if max_bytes is None else max_bytes)
+        reader = reader.option("maxBytesPerTrigger", max_bytes or _default_batch_bytes(spark))
     return reader.parquet(_as_stream_path(spark, path)).select(*schema.names)
 
 
+def _default_batch_bytes(spark: SparkSession) -> int:
+    for_cluster = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(for_cluster)))
+
+
 def _as_stream_path(spark: SparkSession, path: str) -> str:
     """Spark streams from folders and patterns only, so a single file is named by a pattern."""
     if not storage.is_file(spark, path):
