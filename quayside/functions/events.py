@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.clock import MICROS_PER_MS, MINUTE_MS, WEEK_MS, is_plausible
+from quayside.functions.clock import MICROS_PER_MS, MINUTE_MS, WEEK_MS, day_of_millis, is_plausible
 from quayside.schemas import EVENT, EVENT_LABELS
 
 # A user who pauses for longer than this has left; the next event starts a new visit.
@@ -30,6 +30,11 @@ def is_user_activity() -> Column:
     return F.col("user").isNotNull() & is_plausible(F.col("ts"))
 
 
+def event_day() -> Column:
+    """The UTC date to file an event under: that of a plausible ``ts``, else 1 January 1970."""
+    return day_of_millis(F.when(is_plausible(F.col("ts")), F.col("ts")).otherwise(0))
+
+
 def has_known_label() -> Column:
     return F.col("event").isin(*EVENT_LABELS)
 

@@ -1,4 +1,8 @@
-"""Completing a landed history from what the topics still hold."""
+"""Completing a landed history from what the topics still hold.
+
+The history is kept in buckets of long offset ranges. Topics retain only their newest messages, so
+a merge reads and rewrites the last ranges of each partition and leaves the rest alone.
+"""
 
 from __future__ import annotations
 
@@ -6,37 +10,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
+from quayside.operators.codecs import WireFormat
 from quayside.operators.history import first_copies
-from quayside.operators.ordered import block_of
 from quayside.schemas import EVENT, MESSAGE_ID, TOPIC_PARTITION
-from quayside.sinks.merge import DEFAULT_BUCKETS, bucket_of, merge_partitions
+from quayside.sinks.merge import bucket_of, merge_partitions, partition_values
+from quayside.sinks.ownership import reserve_table
 from quayside.sinks.tables import replace_partitions
 
 _CONTENT = (*EVENT.names, "kafka_ts")
-_BUCKETS_FILE = "_buckets"
+_CREATED_FILE = "_created"
+
+# A range has about 16 million offsets. Hashing the ranges puts a limit on the number of folders.
+_RANGE_BITS = 24
+_BUCKETS = 2**16
 
 
-def create_history(landed: DataFrame, path: str, *, buckets: int = DEFAULT_BUCKETS) -> None:
+def create_history(landed: DataFrame, path: str) -> None:
     """Write the first copy of each landed message as a table to merge into, unless it is there."""
     spark = landed.sparkSession
-    if storage.exists(spark, f"{path}/{_BUCKETS_FILE}"):
+    if storage.exists(spark, f"{path}/{_CREATED_FILE}"):
         return
+    reserve_table(spark, path, "backfill")
     rows = first_copies(landed, *_CONTENT).withColumn("action", F.lit("kept"))
-    replace_partitions(_history_rows(rows, buckets), path, "bucket")
-    storage.create_text(spark, f"{path}/{_BUCKETS_FILE}", str(buckets))
+    replace_partitions(_history_rows(rows), path, "bucket")
+    storage.create_text(spark, f"{path}/{_CREATED_FILE}", "")
 
 
-def merge_into_history(events: DataFrame, path: str, merge_id: str) -> None:
-    """Insert the decoded ``events`` that the history lacks and correct the rows that differ.
+def merge_into_history(messages: DataFrame, wire: WireFormat, path: str, merge_id: str) -> None:
+    """Insert the ``messages`` that the history lacks and correct the rows that differ from them.
 
-    Each row's ``action`` tells what the last merge did to it. A merge that stopped halfway is
-    completed by running it again, and one that is complete is not repeated under its ``merge_id``.
+    A row's ``action`` tells what the last merge into its bucket did to it. A merge that stopped
+    halfway is completed by running it again; a complete one is not repeated under its ``merge_id``.
     """
-    spark = events.sparkSession
-    declared = storage.read_text(spark, f"{path}/{_BUCKETS_FILE}")
-    if declared is None:
+    spark = messages.sparkSession
+    if not storage.exists(spark, f"{path}/{_CREATED_FILE}"):
         raise FileNotFoundError(f"{path} is not a complete history; create it first")
-    buckets = int(declared)
 
     def content(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*MESSAGE_ID, F.struct(*_CONTENT).alias(name))
@@ -46,18 +54,18 @@ def merge_into_history(events: DataFrame, path: str, merge_id: str) -> None:
         action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("kept")
         merged = (
             content(stored, "old")
-            .join(content(events, "new"), list(reversed(MESSAGE_ID)), "full")
+            .join(content(wire.events(messages), "new"), list(reversed(MESSAGE_ID)), "full")
             .select(*MESSAGE_ID, F.coalesce(new, old).alias("row"), action.alias("action"))
         )
-        return _history_rows(merged.select("*", "row.*"), buckets)
+        return _history_rows(merged.select("*", "row.*"))
 
-    merge_partitions(spark, path, "bucket", range(buckets), merge, merge_id)
+    touched = partition_values(messages.select(_bucket()), "bucket")
+    merge_partitions(spark, path, "bucket", touched, merge, merge_id)
 
 
-def _history_rows(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.select(*EVENT.names, *MESSAGE_ID, "kafka_ts", "action", _bucket(buckets))
+def _history_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(*EVENT.names, *MESSAGE_ID, "kafka_ts", "action", _bucket())
 
 
-def _bucket(buckets: int) -> Column:
-    """Neighbouring offsets share a bucket, which keeps them together and compresses well."""
-    return bucket_of(*TOPIC_PARTITION, block_of("offset"), buckets=buckets)
+def _bucket() -> Column:
+    return bucket_of(*TOPIC_PARTITION, F.shiftright("offset", _RANGE_BITS), buckets=_BUCKETS)

@@ -13,6 +13,7 @@ from quayside.operators.envelope import is_tombstone, message_key
 from quayside.operators.history import first_copies
 from quayside.operators.skew import look_up
 from quayside.schemas import MESSAGE_ID
+from quayside.sinks.ownership import reserve_table
 from quayside.sinks.tables import create_table, overwrite_partitions, read_partitions
 
 logger = logging.getLogger(__name__)
@@ -30,9 +31,10 @@ def compact_by_day(landed: DataFrame, output: str, *, rows_per_file: int = 5_000
 
     A day gets one file for every full ``rows_per_file``. Rows are dealt to the files by their
     place in the input, which spreads a heavy day or message evenly and survives task retries.
-    Running it again replaces the same days.
+    Running it again replaces the same days; a folder with any other data is refused.
     """
     spark = landed.sparkSession
+    reserve_table(spark, output, "compaction")
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     dated = landed.withColumns({"day": day_of("kafka_ts"), "_place": place})
     sizes = storage.materialize(dated.groupBy("day").agg(F.count("*").alias("_rows")), "day-sizes")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.ordered import block_of, with_neighbours, with_running_sum
-from quayside.operators.skew import fits_broadcast
+from quayside.operators.skew import broadcast_if_small
 from quayside.schemas import TOPIC_PARTITION
 
 _WORD_SHIFT = 6
@@ -33,10 +33,8 @@ def from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
     A partition without a position is kept whole.
     """
-    if fits_broadcast(positions):
-        positions = F.broadcast(positions)
     return (
-        messages.join(positions, list(TOPIC_PARTITION), "left")
+        messages.join(broadcast_if_small(positions), list(TOPIC_PARTITION), "left")
         .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
         .select(*messages.columns)
     )

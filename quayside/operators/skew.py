@@ -34,6 +34,11 @@ def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for a broadcast join only if it is measured to fit."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.codecs import AVRO, JSON
 from quayside.plans.run import Run
 from quayside.schemas import MESSAGE_ID
-from quayside.streaming import monitors, totals, upserts, users
+from quayside.streaming import daily, monitors, totals, upserts, users
 
 
 def upsert_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def upsert_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per day and event type, following the landed table and ignoring its replays."""
     run = Run(spark, data_dir, "daily-totals")
-    job = totals.daily_totals(run.stream("landed_events"), run.output, run.checkpoint)
+    job = daily.daily_totals(run.stream("landed_events"), run.output, run.checkpoint)
     return run.finish(job).select("day", "event", "events", "users", "amount_sum")
 
 

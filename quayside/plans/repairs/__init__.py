@@ -24,7 +24,7 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed history after merging in the JSON topics, with what happened to each row."""
     run = Run(spark, data_dir, "backfill")
     backfill.create_history(run.table("landed_events"), run.output)
-    backfill.merge_into_history(JSON.events(run.table("json_messages")), run.output, "retained")
+    backfill.merge_into_history(run.table("json_messages"), JSON, run.output, "retained")
     return read_table(spark, run.output).drop("bucket")
 
 

@@ -1,6 +1,7 @@
-"""Tying a table to the one checkpoint whose batch ids it holds.
+"""Tying a table to the one writer that may replace its partitions.
 
-Under a new checkpoint, batch ids start again at 0, and those batches would replace old ones.
+Under a new checkpoint, batch ids start again at 0, and those batches would replace old ones. A
+batch job pointed at the wrong folder would do the same to somebody else's partitions.
 """
 
 from __future__ import annotations
@@ -18,22 +19,27 @@ class ForeignTableError(RuntimeError):
     """A job was about to write to a table that holds another writer's data."""
 
 
+def reserve_table(spark: SparkSession, path: str, writer: str) -> None:
+    """Reserve an empty table for ``writer``, or check that it already belongs to it."""
+    owner = storage.read_text(spark, f"{path}/{_TOKEN_FILE}")
+    if owner == writer:
+        return
+    if owner or any(not name.startswith(("_", ".")) for name in storage.children(spark, path)):
+        raise ForeignTableError(f"{path} was written by another job or under another checkpoint")
+    storage.create_text(spark, f"{path}/{_TOKEN_FILE}", writer)
+
+
 def claim_table(spark: SparkSession, path: str, checkpoint: str) -> None:
-    """Reserve an empty table for ``checkpoint``, or check that it already belongs to it.
+    """Reserve a table for the stream that keeps its progress in ``checkpoint``.
 
     Both hold the same random token, so a checkpoint that was lost and made again at the same
     path counts as another one.
     """
     token = storage.settle_text(spark, f"{checkpoint}/{_TOKEN_FILE}", uuid.uuid4().hex)
-    owner = storage.read_text(spark, f"{path}/{_TOKEN_FILE}")
-    if owner == token:
-        return
-    if owner or any(not name.startswith(("_", ".")) for name in storage.children(spark, path)):
-        raise ForeignTableError(f"{path} was not written under the checkpoint {checkpoint}")
-    storage.create_text(spark, f"{path}/{_TOKEN_FILE}", token)
+    reserve_table(spark, path, token)
 
 
 def require_unclaimed(spark: SparkSession, path: str) -> None:
-    """Raise if a stream numbers the batches of this table."""
+    """Raise if a stream numbers the batches of this table, or another job has reserved it."""
     if storage.exists(spark, f"{path}/{_TOKEN_FILE}"):
-        raise ForeignTableError(f"{path} is written by a stream")
+        raise ForeignTableError(f"{path} is reserved for another writer")

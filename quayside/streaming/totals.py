@@ -1,4 +1,4 @@
-"""Jobs that keep totals by event time, in which late events correct earlier hours and days."""
+"""Jobs that keep totals by event time, in which late events correct earlier windows."""
 
 from __future__ import annotations
 
@@ -9,11 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.functions.clock import HOUR_MS, day_of_millis, floor_to, is_plausible
 from quayside.functions.events import finite_amount, is_purchase
 from quayside.operators.codecs import WireFormat
-from quayside.operators.history import WRITE_ORDER, first_copies
-from quayside.operators.offsets import from_offsets
-from quayside.schemas import EVENT, MESSAGE_ID, TOPIC_PARTITION
-from quayside.sinks.tables import read_table
-from quayside.streaming.incremental import day_log_path, keep_merged, keep_recomputed
+from quayside.streaming.incremental import keep_merged, keep_recomputed
 
 
 def hourly_totals(
@@ -74,48 +70,3 @@ def sliding_revenue(
         )
     )
     return keep_merged(windowed, combine, output, checkpoint, by="day")
-
-
-def daily_totals(landed: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Follow a stream of landed rows and keep totals per day and event type, each message once.
-
-    A copy written later than the logged one is ignored. If files are read out of order, an earlier
-    copy displaces the logged one, which may have counted on another day.
-    """
-    fields = [*WRITE_ORDER, *EVENT.names]
-    day = day_of_millis(F.when(is_plausible(F.col("ts")), F.col("ts")).otherwise(0))
-
-    def entries(rows: DataFrame, name: str, displaced: bool) -> DataFrame:
-        entry = F.struct(*fields, F.lit(displaced).alias("displaced"))
-        return first_copies(rows, *EVENT.names).select(
-            *MESSAGE_ID, F.struct(*WRITE_ORDER).alias(f"{name}_order"), entry.alias(name)
-        )
-
-    def logged_rivals(batch: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier entries that this batch could repeat, which are usually none."""
-        log = read_table(batch.sparkSession, day_log_path(checkpoint))
-        lowest = batch.groupBy(*TOPIC_PARTITION).agg(F.min("offset").alias("next_offset"))
-        return from_offsets(log.where(F.col("log_batch") < batch_id), lowest)
-
-    def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrivals, changes = entries(batch, "new", displaced=False), F.array("new")
-        if batch_id > 0:
-            rivals = entries(logged_rivals(batch, batch_id), "old", displaced=True)
-            arrivals = arrivals.join(rivals, list(MESSAGE_ID), "left").where(
-                F.col("old").isNull() | (F.col("new_order") < F.col("old_order"))
-            )
-            changes = F.array_compact(F.array("new", "old"))
-        return arrivals.select(*MESSAGE_ID, F.inline(changes)).withColumn("day", day)
-
-    def finish(log: DataFrame) -> DataFrame:
-        dated = log.where(is_plausible(F.col("ts")))
-        copy = [*MESSAGE_ID, *WRITE_ORDER]
-        counted = dated.where(~F.col("displaced")).join(dated.where("displaced"), copy, "anti")
-        return counted.groupBy("day", "event").agg(
-            F.count("*").alias("events"),
-            F.count_distinct("user").alias("users"),
-            F.zeroifnull(F.sum(finite_amount())).alias("amount_sum"),
-        )
-
-    rows = landed.select(*MESSAGE_ID, *fields)
-    return keep_recomputed(rows, summarise, finish, output, checkpoint)

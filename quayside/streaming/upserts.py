@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.functions.clock import day_of_millis, is_plausible
-from quayside.functions.events import is_complete, is_purchase, revenue
+from quayside.functions.events import event_day, is_complete, is_purchase, revenue
 from quayside.operators.codecs import WireFormat
 from quayside.operators.envelope import is_tombstone
 from quayside.schemas import EVENT, MESSAGE_ID
@@ -97,17 +96,15 @@ def distinct_events(
     """Keep each complete event once, with its copies per format, while producers send several.
 
     Copies share their ``ts``, so they meet in the folder of its day however far apart they arrive.
-    Events with an implausible ``ts`` share the folder of 1 January 1970.
     """
     copies = {wire: f"{wire.name}_copies" for wire in streams}
-    day = day_of_millis(F.when(is_plausible(F.col("ts")), F.col("ts")).otherwise(0))
 
     def combine(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*EVENT.names).agg(
             *(F.sum(name).alias(name) for name in copies.values()),
             F.min("first_kafka_ts").alias("first_kafka_ts"),
         )
-        return totals.withColumn("day", day)
+        return totals.withColumn("day", event_day())
 
     def single_copies(wire: WireFormat) -> DataFrame:
         complete = wire.events(streams[wire]).where(is_complete())

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run a query with every ``<name>.parquet`` file of a folder as a view."""
+    """Run a query with every ``<name>.parquet`` file or folder in ``data_dir`` as a view."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for file in Path(data_dir).glob("*.parquet"):
-            database.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.sql(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
