@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.clock import day_of
+from quayside.functions.clock import SECOND_MS, day_of
 from quayside.operators.codecs import WireFormat
 from quayside.operators.offsets import committed_offsets, count_below, offset_words
 from quayside.operators.skew import look_up
@@ -32,6 +32,26 @@ def consumer_lag(messages: DataFrame, batch_ranges: DataFrame) -> DataFrame:
     return partitions.fillna(0, ["waiting", "waiting_bytes"])
 
 
+def throughput(batch_ranges: DataFrame) -> DataFrame:
+    """Per topic and day of planning: a consumer's batches, and how fast it committed them."""
+    took = F.unix_millis(F.max("commit_ts")) - F.unix_millis(F.min("planned_ts"))
+    batches = batch_ranges.groupBy("topic", "batch_id").agg(
+        day_of(F.min("planned_ts")).alias("day"),
+        F.sum(F.greatest(F.col("end_offset") - F.col("start_offset"), F.lit(0))).alias("offsets"),
+        F.when(F.bool_and(F.col("commit_ts").isNotNull()), took).alias("took"),
+    )
+    is_committed = F.col("took").isNotNull()
+    days = batches.groupBy("topic", "day").agg(
+        F.count("*").alias("batches"),
+        F.count_if(~is_committed).alias("uncommitted"),
+        F.sum(F.when(is_committed, F.col("offsets")).otherwise(0)).alias("committed_offsets"),
+        F.zeroifnull(F.sum("took")).alias("busy_ms"),
+        F.max("took").alias("slowest_ms"),
+    )
+    pace = F.try_divide("committed_offsets", "busy_ms") * SECOND_MS
+    return days.withColumn("offsets_per_second", pace)
+
+
 def replay_counts(batch_ranges: DataFrame, messages: DataFrame, wire: WireFormat) -> DataFrame:
     """How many messages and decodable records a replay of each planned batch would give now."""
     decoded = wire.decode(messages, EVENT)

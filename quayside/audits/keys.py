@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.codecs import WireFormat
@@ -44,3 +44,31 @@ def misrouted_keys(messages: DataFrame, wire: WireFormat) -> DataFrame:
         .where((F.col("partitions") > 1) | (F.col("mismatched") > 0))
         .select("topic", F.hex("key").alias("key_hex"), "messages", "partitions", "mismatched")
     )
+
+
+def compaction_savings(messages: DataFrame) -> DataFrame:
+    """What each partition would hold if the broker kept only the last message of every key.
+
+    A key whose last message is a tombstone goes altogether. Unkeyed messages are counted as kept,
+    and also on their own, since a compacted topic refuses them.
+    """
+    per_key = (
+        messages.withColumn("size", F.octet_length("value"))
+        .groupBy(*TOPIC_PARTITION, "key")
+        .agg(
+            F.count("*").alias("messages"),
+            F.zeroifnull(F.sum("size")).alias("value_bytes"),
+            F.max_by("size", "offset").alias("last_size"),
+        )
+    )
+
+    def kept(all_unkeyed: str, last_keyed: Column) -> Column:
+        return F.sum(F.when(F.col("key").isNull(), F.col(all_unkeyed)).otherwise(last_keyed))
+
+    return per_key.groupBy(*TOPIC_PARTITION).agg(
+        F.sum("messages").alias("messages"),
+        kept("messages", F.lit(0)).alias("unkeyed"),
+        F.sum("value_bytes").alias("value_bytes"),
+        kept("messages", F.col("last_size").isNotNull().cast("int")).alias("kept_messages"),
+        kept("value_bytes", F.zeroifnull("last_size")).alias("kept_bytes"),
+    )

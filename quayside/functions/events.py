@@ -58,15 +58,26 @@ def cents() -> Column:
     return F.when(F.abs("amount") <= _MAX_MONEY, F.round(F.col("amount") * 100).cast("long"))
 
 
+def is_user_id(text: Column) -> Column:
+    """Whether a text is ``u_`` and six of a-z and 0-9, with nothing around it."""
+    return text.rlike(r"\Au_[a-z0-9]{6}\z")
+
+
+def is_near_message_time(millis: Column) -> Column:
+    """Whether a clock lies at most a week before and a minute after the row's ``kafka_ts``."""
+    sent = F.unix_micros("kafka_ts")
+    return F.try_multiply(millis, F.lit(MICROS_PER_MS)).between(
+        sent - WEEK_MS * MICROS_PER_MS, sent + MINUTE_MS * MICROS_PER_MS
+    )
+
+
 def producer_rules() -> dict[str, Column]:
     """A flag per field that tells whether a producer could have sent it; a null field fails."""
-    amount, sent = finite_amount(), F.unix_micros("kafka_ts")
+    amount = finite_amount()
     rules = (
-        F.col("user").rlike(r"\Au_[a-z0-9]{6}\z"),
+        is_user_id(F.col("user")),
         has_known_label(),
         (amount >= 0) & (F.round(amount, 2) == amount),
-        F.try_multiply("ts", F.lit(MICROS_PER_MS)).between(
-            sent - WEEK_MS * MICROS_PER_MS, sent + MINUTE_MS * MICROS_PER_MS
-        ),
+        is_near_message_time(F.col("ts")),
     )
     return {name: F.coalesce(rule, F.lit(False)) for name, rule in zip(RULE_NAMES, rules)}

@@ -44,6 +44,7 @@ def rank_abnormal_users(landed: DataFrame) -> DataFrame:
         F.round(distance, _SCORE_DECIMALS).alias("score"),
         F.greatest(*departures)["trait"].alias("main_trait"),
     )
+    scored = materialize(scored, "user-scores")
     ranked = look_up(scored, materialize(_ranks(scored), "score-ranks"), ["score"])
     return ranked.select("rank", *scored.columns)
 
@@ -92,7 +93,8 @@ def _usual_behaviour(users: DataFrame, traits: list[str]) -> tuple[np.ndarray, .
 
 
 def _weighted_sum(names: list[str], weights: list[float]) -> Column:
-    return F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in zip(names, weights)))
+    terms = (f"{name} * {weight!r}D" for name, weight in zip(names, weights) if weight)
+    return F.expr(" + ".join(terms))
 
 
 def _ranks(scored: DataFrame) -> DataFrame:

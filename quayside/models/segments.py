@@ -58,8 +58,11 @@ def _with_features(rows: DataFrame) -> DataFrame:
 def _best_model(users: DataFrame, segments: int, starts: int) -> KMeansModel | None:
     mixes = users.groupBy(*SHARES).count()
     distinct_mixes = mixes.count()
-    if not distinct_mixes:
+    if distinct_mixes < 2:
         return None
+    # The fit fails unless its seeding finds k centres, and a step may find just one.
+    k = min(segments, distinct_mixes)
+    settings = {"k": k, "initSteps": k - 1, "weightCol": "count", "predictionCol": "segment"}
     # Starting centres are drawn by position, so the layout must follow from the values alone.
     tasks = 1 + distinct_mixes // _MIXES_PER_TASK
     laid_out = mixes.repartition(tasks, *SHARES).sortWithinPartitions(*SHARES)
@@ -67,8 +70,7 @@ def _best_model(users: DataFrame, segments: int, starts: int) -> KMeansModel | N
     with cached(_with_features(laid_out)) as points, ThreadPoolExecutor(starts) as pool:
 
         def fit(seed: int) -> KMeansModel:
-            means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment")
-            return means.fit(points)
+            return KMeans(seed=seed, **settings).fit(points)
 
         in_session = inheritable_thread_target(users.sparkSession)
         fits = [pool.submit(in_session(fit), seed) for seed in range(starts)]

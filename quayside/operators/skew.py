@@ -12,17 +12,19 @@ BROADCAST_BYTES = 64 * 2**20
 
 _FIELD_BYTES = 16
 _MAX_HOT_KEYS = 10_000
+_SAMPLES_PER_HOT_KEY = 500
 
 
 def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The values of ``key_hash`` that would each fill half of an average shuffle partition.
 
-    They come from a frequent-items sketch: one pass, with no count kept per key.
+    They are counted in a sample just large enough to show them. Missing one costs time, not rows.
     """
     most = min(2 * _shuffle_partitions(rows), _MAX_HOT_KEYS)
-    top = F.call_function("approx_top_k", key_hash, F.lit(most), F.lit(20 * most))
-    total, candidates = rows.agg(F.count("*"), top).first()
-    return [found["item"] for found in candidates if found["count"] * most >= total]
+    total = max(rows.count(), 1)
+    sampled = min(most * _SAMPLES_PER_HOT_KEY, total)
+    counts = rows.select(key_hash.alias("hash")).sample(sampled / total, 0).groupBy("hash").count()
+    return [row.hash for row in counts.where(F.col("count") * most >= sampled).collect()]
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:

@@ -48,6 +48,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.consumer_lag(messages, read_input(spark, data_dir, "batch_ranges"))
 
 
+def consumer_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many batches and offsets the Avro consumer committed each day, and how fast."""
+    return consumers.throughput(read_input(spark, data_dir, "batch_ranges"))
+
+
 def planned_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a replay of each batch in the Avro consumer's progress log would give today."""
     messages = read_input(spark, data_dir, "avro_messages")
@@ -69,6 +74,11 @@ def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.misrouted_keys(read_input(spark, data_dir, "json_messages"), JSON)
 
 
+def log_compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages and bytes that each JSON partition would keep if it were compacted by key."""
+    return keys.compaction_savings(read_input(spark, data_dir, "json_messages"))
+
+
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and types that JSON producers really send, and since when."""
     return payloads.json_schema_drift(read_input(spark, data_dir, "json_messages"))
@@ -110,3 +120,8 @@ def hourly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many JSON events a watermark of a given length would call late."""
     return timing.lateness_profile(JSON.events(read_input(spark, data_dir, "json_messages")))
+
+
+def resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many resends in the Avro topics a deduplication with a given memory would miss."""
+    return timing.resend_profile(read_input(spark, data_dir, "avro_messages"))

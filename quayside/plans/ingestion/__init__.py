@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.events import RULE_NAMES
 from quayside.operators.codecs import AVRO, JSON, WireFormat
-from quayside.operators.offsets import committed_offsets
+from quayside.operators.offsets import committed_offsets, end_offsets
 from quayside.plans.run import Run
 from quayside.schemas import MESSAGE_ID
 from quayside.sinks.tables import read_table
@@ -52,6 +52,13 @@ def ingest_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.finish(ingest.ingest(messages, AVRO, run.output, run.checkpoint)).drop(*_STAMPS)
 
 
+def ingest_after_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go on after a lost checkpoint: land the JSON topics from where the landed history ends."""
+    run = Run(spark, data_dir, "ingest-after-history")
+    messages = run.messages("json_messages", start=end_offsets(run.table("landed_events")))
+    return run.finish(ingest.ingest(messages, JSON, run.output, run.checkpoint)).drop(*_STAMPS)
+
+
 def ingest_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topics that both kinds of producer share, with the format each message showed."""
     run = Run(spark, data_dir, "ingest-mixed")

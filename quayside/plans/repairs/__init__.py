@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.maintenance import backfill, recovery, rewrite
+from quayside.maintenance import backfill, fields, recovery, rewrite
 from quayside.operators.codecs import JSON
 from quayside.plans.run import Run
-from quayside.sinks.tables import read_table
+from quayside.sinks.tables import create_table, read_table
 
 _SAMPLE = {"share": 0.1, "seed": 42}
 
@@ -50,6 +50,13 @@ def recover_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, run.output)
 
 
+def repair_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed history with users and labels tidied and clocks in milliseconds, where certain."""
+    run = Run(spark, data_dir, "repair-fields")
+    create_table(fields.repair_fields(run.table("landed_events")), run.output)
+    return read_table(spark, run.output)
+
+
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a repeatable tenth of the users; list every user's rows in the input and the sample."""
     run = Run(spark, data_dir, "sample")

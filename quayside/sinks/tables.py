@@ -64,6 +64,11 @@ def replace_partitions(rows: DataFrame, path: str, *by: str, covering: Iterable
     return written
 
 
+def declare_landing(rows: DataFrame, path: str) -> None:
+    """Make the table in which ``rows`` will land readable before its first batch."""
+    declare_table(rows.sparkSession, path, stamp_batch(rows, 0).schema)
+
+
 def land_batch(
     rows: DataFrame, batch_id: int, path: str, *under: str, idempotent: bool = True
 ) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.sinks.ownership import claim_table
+from quayside.sinks.tables import declare_landing, land_batch
 
 
 def each_batch(
@@ -24,6 +25,17 @@ def each_batch(
     return writer.foreachBatch(write)
 
 
+def land_stream(rows: DataFrame, output: str, checkpoint: str, *under: str) -> DataStreamWriter:
+    """A job that lands ``rows`` as they are, by ``batch_id`` below any folders ``under``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, output, *under)
+
+    job = each_batch(rows, write, checkpoint, output)
+    declare_landing(rows, output)
+    return job
+
+
 def drain(job: DataStreamWriter) -> None:
     """Run a job until it has processed what its source holds now."""
     query = job.trigger(availableNow=True).start()

@@ -19,9 +19,9 @@ from quayside.operators.codecs import MALFORMED, NULL_VALUE, WireFormat, decode_
 from quayside.operators.envelope import flatten_with_lineage, rejected, require_field
 from quayside.schemas import EVENT, MESSAGE, MESSAGE_ID
 from quayside.sinks.ownership import claim_table
-from quayside.sinks.tables import land_batch
+from quayside.sinks.tables import declare_landing, declare_table, land_batch
 from quayside.storage import cached
-from quayside.streaming.batches import each_batch
+from quayside.streaming.batches import each_batch, land_stream
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,9 @@ def ingest(
         report(_land_counted(batch, lands, batch_id, output, idempotent))
 
     decoded = wire.decode(messages, schema).select("data", "error", *MESSAGE_ID, "timestamp")
-    return each_batch(decoded, write, checkpoint, *([output] if idempotent else []))
+    job = each_batch(decoded, write, checkpoint, *([output] if idempotent else []))
+    declare_landing(flatten_with_lineage(decoded), output)
+    return job
 
 
 def ingest_with_quarantine(
@@ -101,12 +103,8 @@ def ingest_mixed(
     messages: DataFrame, output: str, checkpoint: str, *, schema: StructType = EVENT
 ) -> DataStreamWriter:
     """Land every message of topics that JSON and Avro producers share, with its ``format``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, output)
-
     events = flatten_with_lineage(decode_mixed(messages, schema), "format")
-    return each_batch(events, write, checkpoint, output)
+    return land_stream(events, output, checkpoint)
 
 
 def ingest_validated(
@@ -131,23 +129,18 @@ def route_by_event(
 
     Folder names never come from the data, where a label may hold any character.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, output, "route")
-
     route = F.when(has_known_label(), F.col("event")).otherwise(OTHER_ROUTE)
-    return each_batch(wire.events(messages).withColumn("route", route), write, checkpoint, output)
+    routed = wire.events(messages).withColumn("route", route)
+    return land_stream(routed, output, checkpoint, "route")
 
 
 def archive_messages(messages: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Copy messages undecoded into folders by day, which a ``FolderSource`` can replay."""
+    dated = messages.select(*MESSAGE.names, day_of("timestamp").alias("day"))
     claim_table(messages.sparkSession, output, checkpoint)
-    return (
-        messages.select(*MESSAGE.names, day_of("timestamp").alias("day"))
-        .writeStream.format("parquet")
-        .partitionBy("day")
-        .options(path=output, checkpointLocation=checkpoint)
-    )
+    declare_table(messages.sparkSession, output, dated.schema)
+    writer = dated.writeStream.format("parquet").partitionBy("day")
+    return writer.options(path=output, checkpointLocation=checkpoint)
 
 
 def _land_counted(

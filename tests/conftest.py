@@ -1,9 +1,10 @@
-"""The shared session and tables. ``TEST_DATA_DIR`` must hold ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+"""The shared session and tables. ``TEST_DATA_DIR`` names the folder of the sample tables."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,11 @@ from quayside.session import build_session
 from tests.odd_tables import odd_tables
 from tests.samples import Folders, write_tables
 
+# The tests run thousands of tiny jobs, for which the JVM's quick compiler is the better one.
+_SHORT_JOB_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+_OUTCOMES = pytest.StashKey[dict]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _SHORT_JOB_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
@@ -79,3 +86,24 @@ def every_batch_twice(monkeypatch: pytest.MonkeyPatch) -> None:
         return attach(job, write_twice)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", attach_twice)
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, name: str) -> Callable[[Callable], None]:
+    """Run ``check(name)`` for a test that is parametrized by ``name``.
+
+    Small jobs leave most cores idle, so the first case runs the checks of all selected cases at
+    once. Each case then passes or fails by its own check.
+    """
+    test = request.function
+    outcomes = request.session.stash.setdefault(_OUTCOMES, {})
+
+    def run(check: Callable[[str], None]) -> None:
+        if test not in outcomes:
+            cases = (item for item in request.session.items if item.function is test)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+                outcomes[test] = {other: pool.submit(check, other) for other in names}
+        outcomes[test][name].result()
+
+    return run

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from quayside.plans import run
@@ -43,33 +45,51 @@ STREAMED = {
 }
 
 
+def assert_plan_matches_sql(spark, data_dir: str, name: str) -> None:
+    result = PLANS[name](spark, data_dir)
+    # Which micro-batch takes a message is not part of the result.
+    free = ["batch_id"] if name in STREAMED and "batch_id" in result.columns else []
+    assert_matches_sql(result, expected_sql(PLANS[name]), data_dir, ignoring=free)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_plan_matches_its_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(PLANS[name](spark, data_dir), expected_sql(PLANS[name]), data_dir)
+def test_plan_matches_its_sql(spark, data_root, side_by_side):
+    side_by_side(partial(assert_plan_matches_sql, spark, str(data_root / "sf0.001")))
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT if name not in STREAMED])
-def test_plan_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(PLANS[name](spark, odd_dir), expected_sql(PLANS[name]), odd_dir)
+def test_plan_matches_its_sql_on_odd_rows(spark, odd_dir, side_by_side):
+    side_by_side(partial(assert_plan_matches_sql, spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", STREAMED)
 @pytest.mark.usefixtures("every_batch_twice")
 def test_stream_survives_late_odd_rows_replays_and_a_restart(
-    spark, tmp_path, monkeypatch, set_conf, name
+    spark, tmp_path, monkeypatch, set_conf, side_by_side
 ):
     """A random third of the rows comes before the restart, the rest in two batches after it."""
-    monkeypatch.setattr(run, "work_folder", lambda *_: str(tmp_path / "work"))
+    monkeypatch.setattr(run, "work_folder", lambda spark, job: str(tmp_path / "work" / job))
     set_conf(BATCH_BYTES_SETTING, "1")
     tables = odd_tables()
-    first, *later = ({table: tables[table][n::3] for table in STREAMED[name]} for n in range(3))
 
-    data_dir = write_tables(tmp_path, {**tables, **first})
-    PLANS[name](spark, data_dir)
-    for arrivals in later:
-        write_tables(tmp_path, arrivals)
-    result = PLANS[name](spark, data_dir)
+    def check(name: str) -> None:
+        first, *later = ({table: tables[table][n::3] for table in STREAMED[name]} for n in range(3))
+        data_dir = write_tables(tmp_path / name, {**tables, **first})
+        PLANS[name](spark, data_dir)
+        for arrivals in later:
+            write_tables(tmp_path / name, arrivals)
+        assert_plan_matches_sql(spark, data_dir, name)
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_runs_on_empty_tables(spark, tmp_path, side_by_side):
+    data_dir = write_tables(tmp_path, dict.fromkeys(run.INPUT_SCHEMAS, ()))
+    # Every pair of sources is compared, and a generated stream never runs below one event a second.
+    always = {"approx_user_overlap": 3, "publish_generated_stream": 4}
+
+    def check(name: str) -> None:
+        assert len(PLANS[name](spark, data_dir).collect()) == always.get(name, 0)
 
-    open_columns = [column for column in result.columns if column == "batch_id"]
-    assert_matches_sql(result, expected_sql(PLANS[name]), data_dir, ignoring=open_columns)
+    side_by_side(check)
