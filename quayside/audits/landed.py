@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.clock import MICROS_PER_MS, MINUTE_MS, day_of, floor_to
 from quayside.functions.events import finite_amount
+from quayside.operators.codecs import WireFormat
 from quayside.operators.components import connected_components
 from quayside.operators.history import WRITE_ORDER, first_copies
-from quayside.operators.offsets import end_offsets
+from quayside.operators.offsets import offset_counts
 from quayside.operators.ordered import with_neighbours, with_running_sum
 from quayside.operators.skew import look_up
 from quayside.schemas import EVENT, MESSAGE_ID, TOPIC_PARTITION
@@ -47,30 +48,56 @@ def column_profile(landed: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(landed: DataFrame, retained: DataFrame) -> DataFrame:
-    """Compare, per partition, what landed with the decoded messages that are still ``retained``.
+def reconcile(landed: DataFrame, messages: DataFrame, wire: WireFormat) -> DataFrame:
+    """Compare, per partition, what landed with the ``messages`` that the topics still retain.
 
-    A message that never landed is ``lost`` if a later one did, and ``pending`` otherwise.
+    A message that never landed is ``lost`` if a later one did, and ``pending`` otherwise. Only the
+    offsets at which both sides overlap are decoded and joined; the others are merely counted.
     """
-    fields = F.struct(*EVENT.names)
-    first = first_copies(landed, *EVENT.names).select(*MESSAGE_ID, "copies", fields.alias("landed"))
-    sent = retained.select(*MESSAGE_ID, fields.alias("sent"))
-    sent = look_up(sent, materialize(end_offsets(landed), "landed-ends"), TOPIC_PARTITION)
+    extents = materialize(_extents(landed, messages), "extents")
 
-    never_landed = F.col("landed").isNull()
-    passed = F.coalesce(F.col("offset") < F.col("next_offset"), F.lit(False))
-    return (
-        first.join(sent, list(reversed(MESSAGE_ID)), "full")
+    def in_overlap(rows: DataFrame) -> DataFrame:
+        overlaps = F.col("offset").between(F.col("first_retained"), F.col("last_landed"))
+        return look_up(rows, extents, TOPIC_PARTITION).where(overlaps).select(*rows.columns)
+
+    def content(events: DataFrame, name: str) -> DataFrame:
+        return events.select(*MESSAGE_ID, F.struct(*EVENT.names).alias(name))
+
+    first = content(first_copies(in_overlap(landed), *EVENT.names), "landed")
+    compared = (
+        content(wire.events(in_overlap(messages)), "sent")
+        .join(first, list(reversed(MESSAGE_ID)), "left")
         .groupBy(*TOPIC_PARTITION)
         .agg(
             F.count_if(F.col("landed") == F.col("sent")).alias("matched"),
             F.count_if(F.col("landed") != F.col("sent")).alias("differing"),
-            F.count_if(never_landed & passed).alias("lost"),
-            F.count_if(never_landed & ~passed).alias("pending"),
-            F.count_if(F.col("sent").isNull()).alias("expired"),
-            F.zeroifnull(F.sum(F.col("copies") - 1)).alias("surplus_rows"),
+            F.count_if(F.col("landed").isNull()).alias("lost"),
         )
     )
+    outcomes, in_both = ["matched", "differing", "lost"], F.col("matched") + F.col("differing")
+    return (
+        extents.join(compared, list(TOPIC_PARTITION), "left")
+        .fillna(0, outcomes)
+        .select(
+            *TOPIC_PARTITION,
+            *outcomes,
+            (F.col("retained") - in_both - F.col("lost")).alias("pending"),
+            (F.col("landed_messages") - in_both).alias("expired"),
+            (F.col("landed_rows") - F.col("landed_messages")).alias("surplus_rows"),
+        )
+    )
+
+
+def _extents(landed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per partition, how much has landed and up to where, and what is retained and from where."""
+    retained = messages.groupBy(*TOPIC_PARTITION).agg(
+        F.count("*").alias("retained"), F.min("offset").alias("first_retained")
+    )
+    written = offset_counts(landed).toDF(
+        *TOPIC_PARTITION, "landed_rows", "landed_messages", "last_landed"
+    )
+    both = retained.join(written, list(TOPIC_PARTITION), "full")
+    return both.fillna(0, ["retained", "landed_rows", "landed_messages"])
 
 
 def consumer_runs(landed: DataFrame) -> DataFrame:

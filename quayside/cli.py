@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import inspect
 import logging
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -237,7 +239,14 @@ def _publish_stream(events: DataFrame, options: Namespace) -> None:
 
 
 def _start(job: DataStreamWriter, options: Namespace) -> None:
+    """Run a job until it has caught up, or else until it fails or the process is told to stop."""
     if options.drain:
         drain(job)
-    else:
-        job.start().awaitTermination()
+        return
+    stopping = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stopping.set())
+    query = job.start()
+    while not query.awaitTermination(timeout=1):
+        if stopping.is_set():
+            query.stop()

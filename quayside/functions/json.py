@@ -1,13 +1,25 @@
-"""Columns to and from JSON objects, using only Spark's built-in parser and generator."""
+"""Columns to and from JSON objects, using only Spark's built-in functions."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 UNPARSED = "_unparsed"
 
+# How producers nearly always write each type: ASCII without escapes, and numbers in plain digits.
+_INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
+_PLAIN_VALUES = {
+    StringType(): r'"[ !#-\[\]-~]*+"',
+    DoubleType(): _INTEGER + r"\.[0-9]{1,18}",
+    LongType(): _INTEGER,
+}
+_PLAIN_NAME = "[A-Za-z0-9_]+"
+_MAX_PLAIN_EXTRAS = 16
+
 # Read as text, the string "1" and the number 1 look alike. Starting every string, names included,
 # with a letter that starts no other JSON value keeps them apart.
 _TAG = "s"
@@ -22,9 +34,17 @@ def to_object(schema: StructType) -> Column:
 
 
 def from_object(value: Column, schema: StructType) -> Column:
-    """The fields of ``schema`` in a JSON value, with ``UNPARSED`` set if anything went wrong."""
-    flagged = StructType([*schema, StructField(UNPARSED, StringType())])
-    return F.from_json(value.cast("string"), flagged, {"columnNameOfCorruptRecord": UNPARSED})
+    """The fields of ``schema`` in a JSON value, with ``UNPARSED`` set if anything went wrong.
+
+    Spark sets up a parser with kilobytes of buffer for every value, which costs more than a short
+    message does. So values in the producers' usual layout are read by pattern, to the same result.
+    """
+    text = value.cast("string")
+    if not all(f.dataType in _PLAIN_VALUES and re.fullmatch(_PLAIN_NAME, f.name) for f in schema):
+        return _parsed(text, schema)
+    fields = (_plain_field(text, field) for field in schema)
+    plain = F.struct(*fields, F.lit(None).cast("string").alias(UNPARSED))
+    return F.when(text.rlike(_plain_layout(schema)), plain).otherwise(_parsed(text, schema))
 
 
 def members(value: Column) -> Column:
@@ -43,7 +63,7 @@ def named_members(value: Column, schema: StructType) -> Column:
     """
     tagged = StructType([StructField(_TAG + name, StringType()) for name in schema.names])
     plain = StructType([StructField(name, StringType()) for name in [*schema.names, UNPARSED]])
-    return from_object(_tagged(value), tagged).cast(plain)
+    return _parsed(_tagged(value), tagged).cast(plain)
 
 
 def member_name(key: Column) -> Column:
@@ -67,5 +87,24 @@ def member_fits(member: Column, field: StructField) -> Column:
     return F.lit(True)
 
 
+def _parsed(text: Column, schema: StructType) -> Column:
+    flagged = StructType([*schema, StructField(UNPARSED, StringType())])
+    return F.from_json(text, flagged, {"columnNameOfCorruptRecord": UNPARSED})
+
+
+def _plain_layout(schema: StructType) -> str:
+    """A pattern for compact objects of the schema's fields in order, then other plain members."""
+    known = ",".join(f'"{field.name}":{_PLAIN_VALUES[field.dataType]}' for field in schema)
+    names, values = "|".join(schema.names), "|".join(_PLAIN_VALUES.values())
+    extra = f',(?!"(?:{names})")"{_PLAIN_NAME}":(?:{values}|true|false|null)'
+    return rf"\A\{{{known}(?:{extra}){{0,{_MAX_PLAIN_EXTRAS}}}\}}"
+
+
+def _plain_field(text: Column, field: StructField) -> Column:
+    content = '"([^"]*+)' if field.dataType == StringType() else "([^,}]*+)"
+    found = F.regexp_extract(text, f'"{field.name}":{content}', 1)
+    return found.try_cast(field.dataType).alias(field.name)
+
+
 def _tagged(value: Column) -> Column:
     return F.regexp_replace(value.cast("string"), _STRING_TOKEN, f"$1$3{_TAG}$2$4")

@@ -6,7 +6,7 @@ moves one row for up to 64 messages and never sorts a whole partition in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.operators.ordered import block_of, with_neighbours, with_running_sum
@@ -41,10 +41,22 @@ def from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def offset_words(rows: DataFrame, **members: Column) -> DataFrame:
-    """One row per partition and ``word``, with a mask of the offsets for each ``name=condition``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_word(F.col("offset")))
-    return rows.groupBy(*TOPIC_PARTITION, F.shiftright("offset", _WORD_SHIFT).alias("word")).agg(
-        *(F.bit_or(F.when(keep, bit).otherwise(0)).alias(name) for name, keep in members.items())
+    """A row per partition and ``word``, with a mask of the offsets for each ``name=condition``."""
+    return _by_word(rows).agg(
+        *(F.bit_or(F.when(keep, _bit()).otherwise(0)).alias(name) for name, keep in members.items())
+    )
+
+
+def offset_counts(rows: DataFrame) -> DataFrame:
+    """The ``rows``, distinct ``offsets`` and ``last_offset`` of each partition."""
+    words = _by_word(rows).agg(
+        F.count("*").alias("rows"),
+        F.bit_count(F.bit_or(_bit())).alias("offsets"),
+        F.max("offset").alias("last_offset"),
+    )
+    return words.groupBy(*TOPIC_PARTITION).agg(
+        *(F.sum(name).alias(name) for name in ("rows", "offsets")),
+        F.max("last_offset").alias("last_offset"),
     )
 
 
@@ -98,5 +110,13 @@ def offset_gaps(rows: DataFrame) -> DataFrame:
     )
 
 
+def _by_word(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(*TOPIC_PARTITION, F.shiftright("offset", _WORD_SHIFT).alias("word"))
+
+
+def _bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_word(F.col("offset")))
+
+
 def _place_in_word(offset: Column) -> Column:
     return offset.bitwiseAND(_WORD_BITS - 1).cast("int")

@@ -38,8 +38,8 @@ def linked_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_landed_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per JSON partition, the messages that landed intact, differently, twice or not at all."""
-    retained = JSON.events(read_input(spark, data_dir, "json_messages"))
-    return landed.reconcile(read_input(spark, data_dir, "landed_events"), retained)
+    messages = read_input(spark, data_dir, "json_messages")
+    return landed.reconcile(read_input(spark, data_dir, "landed_events"), messages, JSON)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,28 +94,32 @@ def transcode(
 
     Messages that do not decode, or lack a field that the target requires, go to ``rejects``.
     """
-    converts = F.col("data").isNotNull() & target.can_encode(schema)
-    fails = ~converts & ~is_tombstone()
-    # Only the rejects need their raw value, so the others do not carry it into the cache.
-    outcome = {
-        "_converts": converts,
-        "error": F.when(fails, F.coalesce("error", F.lit(INCOMPLETE))),
-        "value": F.when(fails, F.col("value")),
-    }
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        topic, origin = _renamed_topic(f".{target.name}"), F.struct(*lineage()).alias("origin")
         with cached(batch):
             land_batch(rejected(batch), batch_id, rejects)
-            mirrored = target.encode(batch.where(F.col("error").isNull()), schema).select(
-                _renamed_topic(f".{target.name}"),
-                "key",
-                F.when(F.col("_converts"), F.col("value")).alias("value"),
-                F.struct(*lineage()).alias("origin"),
-            )
-            sink.send(mirrored, batch_id)
-
-    decoded = source.decode(messages, schema).select("*", "data.*").withColumns(outcome)
-    return each_batch(decoded.drop("data"), write, checkpoint, rejects, *sink.tables)
+            converted = batch.where(F.col("error").isNull())
+            sink.send(converted.select(topic, "key", "value", origin), batch_id)
+
+    converts = F.col("data").isNotNull() & target.can_encode(schema)
+    fails = ~converts & ~is_tombstone()
+    envelope = ["key", *MESSAGE_ID, "timestamp"]
+    judged = (
+        source.decode(messages, schema)
+        .select("*", "data.*")
+        .select(
+            *envelope,
+            *schema.names,
+            converts.alias("_converts"),
+            F.when(fails, F.col("value")).alias("_raw"),
+            F.when(fails, F.coalesce("error", F.lit(INCOMPLETE))).alias("error"),
+        )
+    )
+    # A reject keeps its raw value in place of a new one, so the cache holds just one of the two.
+    value = F.when(F.col("_converts"), F.col("value")).otherwise(F.col("_raw"))
+    outgoing = target.encode(judged, schema).select(*envelope, "error", value.alias("value"))
+    return each_batch(outgoing, write, checkpoint, rejects, *sink.tables)
 
 
 def republish(

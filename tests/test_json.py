@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.functions.json import UNPARSED, from_object
 from quayside.operators.codecs import decode_json, decode_mixed, encode_json
 from quayside.schemas import EVENT
 from tests.samples import LONG_MAX, LONG_MIN, Event, as_avro, as_json, frame
@@ -56,6 +59,29 @@ def test_decoding(outcomes, value, event, error):
     assert repr(outcomes[value]) == repr((event, error))
 
 
+def test_the_usual_layout_reads_as_in_sparks_parser_after_any_small_damage(spark):
+    usual = b'{"user":"event","event":"a:b,}","amount":-10.25,"ts":170,"v":"2","tss":3,"on":true}'
+    # Deliberately corrupted copies, made up for the test.
+    pieces = [b"", *map(str.encode, '"\\,:{}0-.e \té'), b"\xff", b"9" * 17, b',"ts":1']
+    values = {
+        usual[:place] + piece + usual[place + removed :]
+        for place in range(len(usual) + 1)
+        for piece in pieces
+        for removed in (0, 1)
+    }
+    flagged = f"{EVENT.toDDL()}, {UNPARSED} string"
+    text = F.col("value").cast("string")
+    parsed = F.from_json(text, flagged, {"columnNameOfCorruptRecord": UNPARSED})
+    rows = frame(spark, "value binary", zip(values)).repartition(2)
+    assert rows.where(~from_object(F.col("value"), EVENT).eqNullSafe(parsed)).collect() == []
+
+
+def test_other_schemas_work_too(spark):
+    schema = StructType.fromDDL("`page id` int, tags array<string>")
+    values = encode_json(frame(spark, schema, [(3, ["a"])]), schema).select("value")
+    assert tuple(decode_json(values, schema).first().data) == (3, ["a"])
+
+
 def test_an_error_shows_although_its_field_is_not_selected(spark):
     values = frame(spark, "value binary", [(b'{"user":"a","ts":"x"}',)]).repartition(1)
     assert tuple(decode_json(values).select("data.user", "error").first()) == ("a", "malformed")
