@@ -147,7 +147,8 @@ def linked_folders(landed: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("parent"), F.max("node").alias("highest"))
         .where(F.col("parent") < F.col("highest"))
     )
-    links = held.join(shared, list(reversed(MESSAGE_ID))).where(F.col("node") > F.col("parent"))
+    placed = look_up(held, materialize(shared.drop("highest"), "shared-messages"), MESSAGE_ID)
+    links = placed.where(F.col("node") > F.col("parent"))
     folders = (
         held.select("topic", "node")
         .distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -18,7 +18,7 @@ _BLOCKS_PER_LOG_UNIT = 1024
 
 
 def json_schema_drift(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """The names and JSON types of each topic's top-level members, and whether ``schema`` has them."""
+    """The names and JSON types of each topic's top-level members, and which ``schema`` expects."""
     expected = F.create_map(
         *(
             F.lit(part)
@@ -35,7 +35,8 @@ def json_schema_drift(messages: DataFrame, schema: StructType = EVENT) -> DataFr
         .withColumn("repeating", repeating)
         .select("*", F.posexplode("members").alias("place", "name", "member"))
         .where(F.col("repeating").isNull() | (F.col("place") == last_place))
-        .withColumns({"field": member_name(F.col("name")), "json_type": member_type(F.col("member"))})
+        .withColumn("field", member_name(F.col("name")))
+        .withColumn("json_type", member_type(F.col("member")))
         .groupBy("topic", "field", "json_type")
         .agg(
             F.count("*").alias("messages"),
@@ -88,9 +89,14 @@ def migration_parity(json_messages: DataFrame, avro_messages: DataFrame) -> Data
         origin = [F.lit(wire.name).alias("format"), "topic", day_of("kafka_ts").alias("day")]
         return wire.events(messages).where(is_complete()).select(*EVENT.names, *origin)
 
-    def in_both_formats(*fields: str) -> Column:
-        same, is_json = Window.partitionBy(*fields), F.col("format") == JSON.name
-        return F.max(is_json).over(same) & ~F.min(is_json).over(same)
+    # Two frames of one window, so that a single sort serves both.
+    by_amount = Window.partitionBy("ts", "user", "event").orderBy("amount")
+    any_amount = by_amount.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_amount = by_amount.rangeBetween(Window.currentRow, Window.currentRow)
+
+    def in_both_formats(frame: WindowSpec) -> Column:
+        is_json = F.col("format") == JSON.name
+        return F.max(is_json).over(frame) & ~F.min(is_json).over(frame)
 
     def messages_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -99,8 +105,7 @@ def migration_parity(json_messages: DataFrame, avro_messages: DataFrame) -> Data
     return (
         events.groupBy(*events.columns)
         .count()
-        .withColumn("paired", in_both_formats("ts", "user", "event"))
-        .withColumn("equal", in_both_formats("ts", "user", "event", "amount"))
+        .withColumns({"paired": in_both_formats(any_amount), "equal": in_both_formats(same_amount)})
         .groupBy("format", "topic", "day")
         .agg(
             F.sum("count").alias("messages"),
@@ -130,14 +135,12 @@ def amount_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         histogram, ["event"], ["amount"], block, **{f"{side}_below": side for side in sides}
     )
     old_share, new_share = (F.try_divide(f"{s}_below", f"{s}_below_overall") for s in sides)
+    means = (F.try_divide(F.sum(F.col(side) * F.col("amount")), F.sum(side)) for side in sides)
     return (
         running.groupBy("event")
         .agg(
             *(F.sum(side).alias(f"{side}_count") for side in sides),
-            *(
-                F.try_divide(F.sum(F.col(side) * F.col("amount")), F.sum(side)).alias(f"{side}_mean")
-                for side in sides
-            ),
+            *(mean.alias(f"{side}_mean") for side, mean in zip(sides, means)),
             F.max(F.abs(old_share - new_share)).alias("distance"),
         )
         .where(F.col("distance").isNotNull())

@@ -106,6 +106,8 @@ def message_source(spark: SparkSession, options: Namespace) -> MessageSource:
     if options.folder:
         if options.topic or options.min_partitions:
             raise SystemExit("--topic and --min-partitions apply only with --bootstrap")
+        if options.max_messages and not options.drain:
+            raise SystemExit("--max-messages covers only what a folder holds now; add --drain")
         return FolderSource(options.folder, **settings)
     if not options.topic:
         raise SystemExit("--bootstrap needs --topic")

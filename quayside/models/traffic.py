@@ -37,7 +37,7 @@ def forecast_traffic(messages: DataFrame, cutoff_ms: int, *, history_weeks: int
 
 
 def _hourly_counts(messages: DataFrame, since_ms: int, cutoff_ms: int) -> DataFrame:
-    """Every hour, empty ones too, from a topic's start or ``since_ms`` to a week past the cutoff."""
+    """Every hour, empty ones too, from a topic's start or ``since_ms`` to the forecast's end."""
     last_hour = cutoff_ms + WEEK_MS - HOUR_MS
     # Messages before the history only show that their topic existed, so they share one hour.
     hour = F.greatest(floor_to(F.unix_millis("timestamp"), HOUR_MS), F.lit(since_ms - HOUR_MS))

@@ -1,7 +1,7 @@
 """Messages to typed rows and back, on tables and streams alike.
 
-Decoders keep every message and add two columns: ``data``, a struct that is null where nothing
-could be read, and ``error``, which is null, ``null_value`` or ``malformed``. Encoders add ``value``.
+Encoders add ``value``. Decoders keep every message and add two columns: ``data``, a struct that is
+null where nothing could be read, and ``error``, which is null, ``null_value`` or ``malformed``.
 """
 
 from __future__ import annotations

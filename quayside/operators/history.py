@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.clock import MINUTE_MS, floor_to
 from quayside.functions.events import VISIT_GAP_MS, is_user_activity
 from quayside.operators.ordered import block_of, with_neighbours
-from quayside.operators.skew import hot_hashes
+from quayside.operators.skew import hot_shares
 from quayside.schemas import MESSAGE_ID
 
 WRITE_ORDER = ("ingest_ts", "batch_id")
@@ -42,7 +42,7 @@ def visit_steps(landed: DataFrame, keep: Column, gap_ms: int = VISIT_GAP_MS) ->
     """
     minute = floor_to(F.col("ts"), MINUTE_MS)
     user_minute = F.xxhash64("user", minute)
-    is_hot = user_minute.isin(hot_hashes(landed, user_minute))
+    is_hot = user_minute.isin(list(hot_shares(landed, user_minute)))
     position = F.struct("ts", "topic", "partition", block_of("offset"))
     steps = with_neighbours(
         user_activity(landed, "event").where(keep).select("user", "event", "ts", *MESSAGE_ID),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,12 @@ _FIELD_BYTES = 16
 _MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 500
 
+# Salts are hashed to partitions, so it takes many small portions to fill those evenly.
+_SALTS_PER_PARTITION = 64
 
-def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The values of ``key_hash`` that would each fill half of an average shuffle partition.
+
+def hot_shares(rows: DataFrame, key_hash: Column) -> dict[int, float]:
+    """The share of each value of ``key_hash`` that would fill half of a shuffle partition.
 
     They are counted in a sample just large enough to show them. Missing one costs time, not rows.
     """
@@ -24,7 +28,8 @@ def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     total = max(rows.count(), 1)
     sampled = min(most * _SAMPLES_PER_HOT_KEY, total)
     counts = rows.select(key_hash.alias("hash")).sample(sampled / total, 0).groupBy("hash").count()
-    return [row.hash for row in counts.where(F.col("count") * most >= sampled).collect()]
+    hot = counts.where(F.col("count") * most >= sampled)
+    return {value: count / sampled for value, count in hot.collect()}
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -46,18 +51,27 @@ def look_up(
 ) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key.
 
-    A table measured to be small is broadcast. Otherwise the rows of hot keys are salted over all
-    shuffle partitions, and only those keys' table rows are repeated to meet them.
+    A table measured to be small is broadcast. Otherwise each hot key is salted in proportion to
+    its share of the rows, and only those keys' table rows are repeated to meet them.
     """
     if fits_broadcast(table, max_bytes):
         return rows.join(F.broadcast(table), list(on), "left")
-    key_hash = F.xxhash64(*on)
-    salts = F.when(key_hash.isin(hot_hashes(rows, key_hash)), _shuffle_partitions(rows))
-    salts = salts.otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salts = _salt_count(rows, F.xxhash64(*on))
+    # The task's number also spreads identical rows and, unlike a random salt, survives a retry.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
+def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
+    shares = hot_shares(rows, key_hash)
+    if not shares:
+        return F.lit(1)
+    in_all = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    counts = [math.ceil(share * in_all) for share in shares.values()]
+    by_hash = F.map_from_arrays(F.lit(list(shares)).cast("array<bigint>"), F.lit(counts))
+    return F.when(key_hash.isin(*shares), by_hash[key_hash]).otherwise(1)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

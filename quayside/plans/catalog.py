@@ -32,7 +32,7 @@ def all_plans() -> dict[str, Plan]:
 def expected_sql(plan: Plan) -> str | None:
     """The DuckDB query beside a plan's code, or ``None`` if its result is not fixed exactly.
 
-    ``{{name(x)}}`` in a query stands for the shared fragment of that name, with x as its ``$input``.
+    ``{{name(x)}}`` stands for the shared fragment of that name, with x as its ``$input``.
     """
     file = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
     return _expanded(file.read_text()) if file.exists() else None

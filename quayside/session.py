@@ -12,6 +12,8 @@ def build_session(name: str = "quayside", conf: dict[str, str] | None = None) ->
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Jobs build their plans anew for every batch, and recording call sites slows that down.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         **(conf or {}),

@@ -39,7 +39,8 @@ def event_stream(
     spark: SparkSession, rate: int = DEFAULT_RATE, seed: int | None = None
 ) -> DataFrame:
     """An endless stream of ``rate`` events a second by the wall clock, random without a seed."""
-    return _from_ticks(spark.readStream.load(format="rate", rowsPerSecond=_at_least_one(rate)), seed)
+    ticks = spark.readStream.load(format="rate", rowsPerSecond=_at_least_one(rate))
+    return _from_ticks(ticks, seed)
 
 
 def stepped_event_stream(spark: SparkSession, rate: int, seed: int, start_ms: int) -> DataFrame:

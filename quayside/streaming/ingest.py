@@ -18,7 +18,7 @@ from quayside.functions.events import RULE_NAMES, has_known_label, producer_rule
 from quayside.operators.codecs import MALFORMED, NULL_VALUE, WireFormat, decode_mixed
 from quayside.operators.envelope import flatten_with_lineage, rejected, require_field
 from quayside.schemas import EVENT, MESSAGE, MESSAGE_ID
-from quayside.sinks.ownership import claim_table
+from quayside.sinks.ownership import claim_table, require_unclaimed
 from quayside.sinks.tables import declare_landing, declare_table, land_batch
 from quayside.storage import cached
 from quayside.streaming.batches import each_batch, land_stream
@@ -58,6 +58,8 @@ def ingest(
 
     By default a JSON message that does not decode lands with null fields and an Avro one is
     dropped; ``keep_undecoded`` overrides that. ``report`` gets the counts of every batch.
+    With ``idempotent=False`` batches are appended: any checkpoint may then write to the table, but
+    a replayed batch lands twice.
     """
     keeps_all = wire.keeps_undecoded if keep_undecoded is None else keep_undecoded
     lands = F.lit(keeps_all) | F.col("data").isNotNull()
@@ -65,6 +67,8 @@ def ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         report(_land_counted(batch, lands, batch_id, output, idempotent))
 
+    if not idempotent:
+        require_unclaimed(messages.sparkSession, output)
     decoded = wire.decode(messages, schema).select("data", "error", *MESSAGE_ID, "timestamp")
     job = each_batch(decoded, write, checkpoint, *([output] if idempotent else []))
     declare_landing(flatten_with_lineage(decoded), output)

@@ -17,13 +17,17 @@ from quayside.functions.events import (
 )
 from quayside.operators.codecs import WireFormat
 from quayside.operators.history import first_copies
+from quayside.operators.ordered import block_of
 from quayside.operators.periods import join_periods
 from quayside.operators.skew import look_up
-from quayside.schemas import MESSAGE_ID
+from quayside.schemas import MESSAGE_ID, TOPIC_PARTITION
 from quayside.sinks.tables import land_batch, read_table
 from quayside.streaming.batches import each_batch
 from quayside.streaming.incremental import keep_merged, keep_recomputed
 
+# A stuck clock gives any number of events one time, so an instant is cut into blocks of offsets.
+_INSTANT = ["ts", "user", *TOPIC_PARTITION, "block"]
+
 
 def sessions(
     messages: DataFrame,
@@ -84,7 +88,8 @@ def cart_outcomes(
         return batch.withColumn("day", day_of_millis(F.col("ts")))
 
     def finish(log: DataFrame) -> DataFrame:
-        matched = log.where(is_cart).join(_next_purchases(log, wait_ms), ["user", "ts"], "left")
+        placed = log.withColumn("block", block_of("offset"))
+        matched = placed.where(is_cart).join(_next_purchases(placed, wait_ms), _INSTANT, "left")
         return matched.select(
             *MESSAGE_ID,
             "user",
@@ -104,11 +109,11 @@ def cart_outcomes(
 
 
 def _next_purchases(events: DataFrame, wait_ms: int) -> DataFrame:
-    """The ``purchase_ts`` of each distinct ``user`` and ``ts`` that a purchase follows in time.
+    """The ``purchase_ts`` of each of a user's instants that a purchase follows in time.
 
     A purchase is also shown to the slot before its own, so no window spans more than two slots.
     """
-    instants = events.groupBy("user", "ts").agg(F.bool_or(is_purchase()).alias("bought"))
+    instants = events.groupBy(*_INSTANT).agg(F.bool_or(is_purchase()).alias("bought"))
     own = floor_to(F.col("ts"), wait_ms)
     slots = F.when(F.col("bought"), F.array(own, own - wait_ms)).otherwise(F.array(own))
     from_then_on = Window.partitionBy("user", "slot").orderBy(F.desc("ts"))
@@ -116,7 +121,7 @@ def _next_purchases(events: DataFrame, wait_ms: int) -> DataFrame:
         instants.withColumn("slot", F.explode(slots))
         .withColumn("purchase_ts", F.min(F.when(F.col("bought"), F.col("ts"))).over(from_then_on))
         .where((F.col("slot") == own) & (F.col("purchase_ts") - F.col("ts") <= wait_ms))
-        .select("user", "ts", "purchase_ts")
+        .select(*_INSTANT, "purchase_ts")
     )
 
 
@@ -164,8 +169,9 @@ def enrich_purchases(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        enriched = look_up(batch, buyers, ["user"])
-        land_batch(enriched.fillna(0, ["history_events", "history_purchases"]), batch_id, output)
+        with storage.cached(batch):
+            known = look_up(batch, buyers, ["user"])
+            land_batch(known.fillna(0, ["history_events", "history_purchases"]), batch_id, output)
 
     purchases = wire.events(messages).where(is_purchase()).select(*MESSAGE_ID, "user", "amount")
     return each_batch(purchases, write, checkpoint, output)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import shlex
+import signal
+import threading
+import time
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +38,24 @@ def test_published_events_land_unchanged(spark, quayside, tmp_path, folders, mod
     assert stored(spark, folders.output, *EVENT.names) == [Event("a"), Event("b")]
 
 
+def test_the_generator_runs_until_it_is_told_to_stop(spark, quayside, folders, monkeypatch):
+    handlers = {}
+    monkeypatch.setattr(signal, "signal", handlers.__setitem__)
+
+    def terminate_after_two_batches() -> None:
+        deadline = time.monotonic() + 60
+        while not Path(folders.checkpoint, "commits", "1").exists() and time.monotonic() < deadline:
+            time.sleep(0.05)
+        handlers[signal.SIGTERM]()
+
+    threading.Thread(target=terminate_after_two_batches).start()
+    quayside("generate --to-folder @topic --topic shop --key-by-user --checkpoint @checkpoint")
+
+    messages = stored(spark, folders.topic, "key", "value")
+    assert len(messages) >= 20
+    assert all(json.loads(value)["user"] == key.decode() for key, value in messages)
+
+
 def test_strict_ingestion_keeps_rejects(spark, quayside, folders):
     add_file(folders.topic, numbered([as_json(Event()), b"{}"]))
     quayside("ingest --folder @topic --output @output --rejects @rejects --checkpoint @c --drain")
@@ -76,7 +99,14 @@ def test_broker_options_reach_the_source_and_the_sink(spark):
     assert (producer.rps, producer.seed, producer.key_by) == (20, None, "user")
 
 
-@pytest.mark.parametrize("origin", ["--bootstrap host:1", "--folder f --topic shop"])
-def test_a_topic_goes_with_a_broker(spark, origin):
-    with pytest.raises(SystemExit, match="--topic"):
+@pytest.mark.parametrize(
+    ("origin", "complaint"),
+    [
+        ("--bootstrap host:1", "needs --topic"),
+        ("--folder f --topic shop", "only with --bootstrap"),
+        ("--folder f --max-messages 5", "add --drain"),
+    ],
+)
+def test_options_that_do_not_fit_the_source_are_refused(spark, origin, complaint):
+    with pytest.raises(SystemExit, match=complaint):
         cli.message_source(spark, parse(f"ingest {origin} --output o --checkpoint c"))

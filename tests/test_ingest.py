@@ -105,8 +105,9 @@ def test_a_crash_before_the_commit_doubles_rows_only_when_appending(
 def test_another_checkpoint_may_not_write_to_the_table(spark, folders, tmp_path):
     add_file(folders.topic, numbered([GOOD_JSON]))
     land(spark, folders)
-    with pytest.raises(ForeignTableError):
-        land(spark, folders._replace(checkpoint=str(tmp_path / "new")))
+    for idempotent in (True, False):
+        with pytest.raises(ForeignTableError):
+            land(spark, folders._replace(checkpoint=str(tmp_path / "new")), idempotent=idempotent)
 
 
 def test_a_folder_with_other_data_is_not_taken_over(spark, folders):

@@ -54,7 +54,7 @@ def test_a_backfill_needs_a_history(spark, folders):
         backfill.merge_into_history(frame(spark, MESSAGE, []), JSON, folders.output, "first")
 
 
-def test_compaction_splits_a_heavy_day_keeps_every_row_and_can_be_repeated(spark, folders, set_conf):
+def test_compaction_splits_a_heavy_day_loses_no_row_and_can_be_repeated(spark, folders, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     add_file(folders.topic, [landed_row(0)] * 450 + [landed_row(1, sent=MIDNIGHT + DAY_MS)], LANDED)
     landed = spark.read.parquet(folders.topic)

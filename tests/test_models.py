@@ -46,12 +46,13 @@ def test_segments_recover_planted_mixes(spark, folders):
 
 
 def test_segments_repeat_and_cope_with_fewer_mixes_than_segments(spark, tmp_path):
+    def segments(name: str, events: list[Event]) -> dict[str, int]:
+        rows = segment_users(history(spark, events), str(tmp_path / name), starts=2)
+        return dict(rows.select("user", "segment").collect())
+
     events = [Event("a")] * 10 + [Event("b")] * 20 + [Event("c", "view")] * 10
-    first, second = (
-        dict(segment_users(rows, str(tmp_path / name), starts=2).select("user", "segment").collect())
-        for name, rows in (("one", history(spark, events)), ("two", history(spark, events[::-1])))
-    )
-    assert first == second
+    first = segments("forwards", events)
+    assert first == segments("backwards", events[::-1])
     assert first["a"] == first["b"] != first["c"]
 
 
@@ -129,6 +130,15 @@ def test_the_forecast_learns_a_daily_rhythm_from_the_past_alone(spark):
     assert [row.forecast for row in blind] == pytest.approx([row.forecast for row in rows])
 
 
+def test_the_forecast_beats_the_mean_of_the_week_before(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    week_before = learning.traffic_forecast(spark, data_dir, cutoff="2025-03-17")
+    levels = dict(week_before.groupBy("topic").avg("actual").collect())
+    rows = learning.traffic_forecast(spark, data_dir, cutoff="2025-03-24").collect()
+    error = fmean(abs(row.forecast - row.actual) for row in rows)
+    assert error <= 0.75 * fmean(abs(levels[row.topic] - row.actual) for row in rows)
+
+
 def test_planted_abnormal_users_rank_first(spark):
     random, events = Random(4), list(UNUSABLE)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import accumulate, groupby
 from operator import itemgetter
 from random import Random
@@ -18,7 +19,7 @@ from quayside.operators.offsets import count_below, offset_gaps, offset_words
 from quayside.operators.ordered import with_neighbours, with_running_max, with_running_sum
 from quayside.operators.percentiles import exact_percentiles
 from quayside.operators.periods import join_periods
-from quayside.operators.skew import fits_broadcast, hot_hashes, look_up
+from quayside.operators.skew import fits_broadcast, hot_shares, look_up
 from tests.compare import assert_same_rows
 from tests.samples import LONG_MAX, LONG_MIN, MIDNIGHT, Event, frame, history, moment
 
@@ -31,7 +32,7 @@ def series() -> list[list[tuple]]:
     """Rows of key, place and number for three keys of very different size, each in order."""
     random = Random(1)
     return [
-        [(key, place, random.randint(-9, 9)) for place in sorted(random.sample(range(-300, 300), n))]
+        [(key, at, random.randint(-9, 9)) for at in sorted(random.sample(range(-300, 300), n))]
         for key, n in (("hot", 400), ("few", 12), ("one", 1))
     ]
 
@@ -45,7 +46,7 @@ def test_neighbours_reach_across_blocks(spark, series):
     expected = []
     for rows in series:
         numbers = [None, *map(itemgetter(2), rows), None]
-        expected += [(*row, before, after) for row, before, after in zip(rows, numbers, numbers[2:])]
+        expected += [(*row, *around) for row, *around in zip(rows, numbers, numbers[2:])]
     found = with_neighbours(value=F.col("number"), **in_blocks(spark, series))
     assert_same_rows(found.collect(), expected)
 
@@ -84,7 +85,7 @@ def test_a_stuck_clock_is_ordered_by_position(spark):
 
 
 def test_offset_gaps_span_words_and_blocks(spark):
-    rows = frame(spark, POSITION, [("shop", 0, offset) for offset in OFFSETS * 2] + [("shop", 1, 5)])
+    rows = frame(spark, POSITION, [("shop", 0, n) for n in OFFSETS * 2] + [("shop", 1, 5)])
     gaps = [("shop", 0, a + 1, b - 1, b - a - 1) for a, b in zip(OFFSETS, OFFSETS[1:]) if b > a + 1]
     assert_same_rows(offset_gaps(rows).collect(), gaps)
 
@@ -137,13 +138,23 @@ def test_a_hot_key_is_salted_when_the_table_is_too_large_to_broadcast(spark, set
     rows = frame(spark, "id bigint, key bigint", enumerate(keys))
     table = frame(spark, "key bigint, name string", names.items())
 
-    assert hot_hashes(rows, F.col("key")) == [7]
+    assert hot_shares(rows, F.col("key")) == {7: 401 / len(keys)}
     joined = look_up(rows, table, ["key"], max_bytes=0).select("id", "name", F.spark_partition_id())
     found = joined.collect()
     assert_same_rows([row[:2] for row in found], enumerate(map(names.get, keys)))
     assert max(len(list(task)) for _, task in groupby(found, itemgetter(2))) < 400
 
 
+def test_salting_also_spreads_identical_rows(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = spark.range(0, 3200, 1, 32).select(F.shiftright("id", 20).alias("id"))
+    joined = look_up(copies, spark.range(5).withColumn("known", F.lit(True)), ["id"], max_bytes=0)
+    sizes = Counter(joined.select("known", F.spark_partition_id()).collect())
+    assert sum(size for (known, _), size in sizes.items() if known) == 3200
+    assert max(sizes.values()) < 3200 / 3
+
+
 def test_days_weeks_and_slots_are_utc_and_round_down(spark):
     moments = frame(spark, "millis bigint", [(MIDNIGHT - 1,), (MIDNIGHT,), (-1,)])
     day = day_of_millis(F.col("millis"))
@@ -158,4 +169,4 @@ def test_days_weeks_and_slots_are_utc_and_round_down(spark):
 
 def test_a_batch_can_be_stamped_with_a_given_clock(spark):
     stamped = stamp_batch(spark.range(1), 2**31, now=moment(MIDNIGHT))
-    assert tuple(stamped.select(F.unix_millis("ingest_ts"), "batch_id").first()) == (MIDNIGHT, 2**31)
+    assert stamped.select(F.unix_millis("ingest_ts"), "batch_id").first() == (MIDNIGHT, 2**31)

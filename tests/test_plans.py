@@ -5,7 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from quayside.operators import skew
 from quayside.plans import run
 from quayside.plans.catalog import all_plans, expected_sql
 from quayside.sources.files import BATCH_BYTES_SETTING
@@ -44,6 +47,38 @@ STREAMED = {
     "upsert_user_totals": ["json_messages"],
 }
 
+# The plans that broadcast a table if it is small, and must take another way if it is not.
+WITH_LOOKUPS = [
+    "checkpoint_resets",
+    "compact_landed_by_day",
+    "consumer_lag",
+    "erase_tombstoned_users",
+    "incremental_daily_totals",
+    "ingest_from_offsets",
+    "ingest_latency",
+    "linked_batch_folders",
+    "reconcile_landed_with_topic",
+    "resend_profile",
+    "stream_enrich_purchases",
+]
+
+# One plan for each way in which a batch is written in several steps.
+MULTI_STEP = [
+    "incremental_daily_totals",
+    "quarantine_avro",
+    "stream_cart_outcomes",
+    "stream_sessions",
+    "upsert_latest_per_key",
+    "upsert_user_totals",
+]
+
+
+@pytest.fixture
+def resumable_file_by_file(tmp_path, monkeypatch, set_conf) -> None:
+    """Let a plan that is called again go on from its checkpoint, and take one file per batch."""
+    monkeypatch.setattr(run, "work_folder", lambda spark, job: str(tmp_path / "work" / job))
+    set_conf(BATCH_BYTES_SETTING, "1")
+
 
 def assert_plan_matches_sql(spark, data_dir: str, name: str) -> None:
     result = PLANS[name](spark, data_dir)
@@ -62,14 +97,25 @@ def test_plan_matches_its_sql_on_odd_rows(spark, odd_dir, side_by_side):
     side_by_side(partial(assert_plan_matches_sql, spark, odd_dir))
 
 
-@pytest.mark.parametrize("name", STREAMED)
-@pytest.mark.usefixtures("every_batch_twice")
-def test_stream_survives_late_odd_rows_replays_and_a_restart(
-    spark, tmp_path, monkeypatch, set_conf, side_by_side
+@pytest.mark.parametrize("name", EXACT)
+def test_plan_matches_its_sql_on_a_few_scattered_rows(spark, tmp_path, side_by_side):
+    data_dir = write_tables(tmp_path, {table: rows[::20] for table, rows in odd_tables().items()})
+    side_by_side(partial(assert_plan_matches_sql, spark, data_dir))
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_plan_matches_its_sql_when_nothing_fits_a_broadcast(
+    spark, odd_dir, monkeypatch, set_conf, side_by_side
 ):
+    monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    side_by_side(partial(assert_plan_matches_sql, spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", STREAMED)
+@pytest.mark.usefixtures("resumable_file_by_file", "every_batch_twice")
+def test_stream_survives_late_odd_rows_replays_and_a_restart(spark, tmp_path, side_by_side):
     """A random third of the rows comes before the restart, the rest in two batches after it."""
-    monkeypatch.setattr(run, "work_folder", lambda spark, job: str(tmp_path / "work" / job))
-    set_conf(BATCH_BYTES_SETTING, "1")
     tables = odd_tables()
 
     def check(name: str) -> None:
@@ -83,6 +129,32 @@ def test_stream_survives_late_odd_rows_replays_and_a_restart(
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", MULTI_STEP)
+@pytest.mark.usefixtures("resumable_file_by_file")
+def test_stream_survives_a_crash_after_every_write(spark, tmp_path, monkeypatch, side_by_side):
+    write, crashed = DataFrameWriter.parquet, set()
+
+    def write_and_crash_once(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        step = path, spark.sparkContext.getLocalProperty("streaming.sql.batchId")
+        if step not in crashed:
+            crashed.add(step)
+            raise OSError("staged crash")
+
+    def check(name: str) -> None:
+        for _ in range(20):
+            try:
+                return assert_plan_matches_sql(spark, str(tmp_path), name)
+            except StreamingQueryException as failure:
+                assert "staged crash" in str(failure)
+        pytest.fail("the job never got through")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_crash_once)
+    for half in range(2):
+        write_tables(tmp_path, {table: rows[half::2] for table, rows in odd_tables().items()})
+    side_by_side(check)
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_runs_on_empty_tables(spark, tmp_path, side_by_side):
     data_dir = write_tables(tmp_path, dict.fromkeys(run.INPUT_SCHEMAS, ()))

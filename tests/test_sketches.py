@@ -33,8 +33,9 @@ def test_distinct_users_per_day_week_and_overall(spark, tmp_path):
     first_day, users = min(row.kafka_ts for row in rows).date(), defaultdict(set)
     for row in rows:
         day = row.kafka_ts.date()
+        periods = {"day": day, "week": day - timedelta(day.weekday()), "all": first_day}
         if row.user is not None:
-            for period in ("day", day), ("week", day - timedelta(day.weekday())), ("all", first_day):
+            for period in periods.items():
                 users[period].add(row.user)
 
     found = insights.approx_distinct_users(spark, write_tables(tmp_path, {"landed_events": rows}))
