@@ -9,46 +9,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import look_up
 from quayside.storage import materialize
 
 
-def connected_components(links: DataFrame, scope: str) -> DataFrame:
+def connected_components(links: DataFrame, *scope: str) -> DataFrame:
     """Turn links from a ``node`` to a lower ``parent`` into links to each component's lowest node.
 
-    Nodes are told apart within ``scope``. The lowest nodes themselves get no row.
+    Nodes are told apart within the ``scope`` columns. The lowest nodes themselves get no row.
     """
-    links = materialize(links.select(scope, "node", "parent").distinct(), "links")
+    links = materialize(links.select(*scope, "node", "parent").distinct(), "links")
     while not _only_stars(links, scope):
         links = materialize(_small_star(_large_star(links, scope), scope), "links")
     return links
 
 
-def _large_star(links: DataFrame, scope: str) -> DataFrame:
-    """Move every link on to the lowest parent of its parent."""
+def _large_star(links: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """Move every link on to the lowest parent of its parent, which many links may share."""
     lowest = _lowest_parents(links, scope).withColumnRenamed("node", "parent")
-    return links.join(lowest, [scope, "parent"], "left").select(
-        scope, "node", F.coalesce("lowest", "parent").alias("parent")
+    return look_up(links, lowest, [*scope, "parent"]).select(
+        *scope, "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
 
-def _small_star(links: DataFrame, scope: str) -> DataFrame:
+def _small_star(links: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     """Link every node, and each of its other parents, to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        links.join(_lowest_parents(links, scope), [scope, "node"])
-        .select(scope, moved.alias("node"), F.col("lowest").alias("parent"))
+        links.join(_lowest_parents(links, scope), [*scope, "node"])
+        .select(*scope, moved.alias("node"), F.col("lowest").alias("parent"))
         .distinct()
     )
 
 
-def _lowest_parents(links: DataFrame, scope: str) -> DataFrame:
-    return links.groupBy(scope, "node").agg(F.min("parent").alias("lowest"))
+def _lowest_parents(links: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    return links.groupBy(*scope, "node").agg(F.min("parent").alias("lowest"))
 
 
-def _only_stars(links: DataFrame, scope: str) -> bool:
+def _only_stars(links: DataFrame, scope: tuple[str, ...]) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
-    ends = links.select(scope, F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
-    roles = ends.groupBy(scope, "end").agg(
+    ends = links.select(*scope, F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
+    roles = ends.groupBy(*scope, "end").agg(
         (F.count_if(F.col("is_parent") == 0) + F.max("is_parent")).alias("roles")
     )
     return roles.where(F.col("roles") > 1).isEmpty()

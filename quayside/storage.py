@@ -34,6 +34,38 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one job, in a new shared folder that goes when the block ends.
+
+    Whatever must outlive the block has to be written elsewhere, as by :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._folder = work_folder(spark, name)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, location = _locate(self._spark, self._folder)
+        files.delete(location, True)
+        release_shuffles(self._spark)
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` and read them back, which cuts their lineage."""
+        path = f"{self._folder}/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(
+            path, compression="zstd"
+        )
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished jobs now; it does so on garbage collection."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. A lost executor's share is computed again."""
