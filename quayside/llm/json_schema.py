@@ -33,7 +33,7 @@ def violations(value: Column, schema: Column) -> Column:
         return state(F.flatten(F.transform(walk["pending"], _children)), found)
 
     root = _node(F.lit("$"), F.try_parse_json(value), F.try_parse_json(schema))
-    levels = F.array_repeat(F.lit(0), F.regexp_count(schema, F.lit(r"\{")))
+    levels = F.array_repeat(F.lit(0), F.regexp_count(schema, F.lit(r"\{")) + 1)
     start = state(F.array(root), F.array().cast("array<string>"))
     return F.aggregate(levels, start, descend, lambda walk: walk["found"])
 
