@@ -12,47 +12,52 @@ _PRIOR_MESSAGES = 20
 _WEEKLY_DECAY = 0.8
 
 
-def forecast_traffic(messages: DataFrame, cutoff_ms: int, *, history_weeks: int = 8) -> DataFrame:
+def forecast_traffic(messages: DataFrame, cutoff_ms: int) -> DataFrame:
     """The ``forecast`` for each topic and hour of the week from the cutoff, beside the ``actual``.
 
-    Factors are fitted by proportional scaling, as for a Poisson model, to the hours before the
-    cutoff, with older weeks weighing less. A window holds one topic's hours of those weeks.
+    Factors are fitted by proportional scaling, as for a Poisson model, to all hours from a topic's
+    first message to the cutoff, with older weeks weighing less. A window holds 168 rows.
     """
     if cutoff_ms % HOUR_MS:
         raise ValueError("the cutoff must be the start of an hour")
-    hour = F.col("hour_start")
-    weeks_ago = F.floor((cutoff_ms - 1 - hour) / WEEK_MS)
-    weight = F.when(hour < cutoff_ms, F.pow(_WEEKLY_DECAY, weeks_ago))
 
-    def past_sum(value: Column, *within: Column) -> Column:
-        return F.zeroifnull(F.sum(weight * value).over(Window.partitionBy("topic", *within)))
+    def total(value: Column, *within: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("topic", *within))
 
-    actual, forecast = F.col("actual"), F.col("forecast")
-    hours = _hourly_counts(messages, cutoff_ms - history_weeks * WEEK_MS, cutoff_ms)
-    fitted = hours.withColumn("forecast", past_sum(actual) / past_sum(F.lit(1)))
+    hour, past, weight, forecast = map(F.col, ("hour_start", "past", "weight", "forecast"))
+    fitted = _week(messages, cutoff_ms).withColumn("forecast", total(past) / total(weight))
     for season in (F.pmod(hour, F.lit(DAY_MS)), floor_to(F.pmod(hour, F.lit(WEEK_MS)), DAY_MS)):
-        seen, expected = (past_sum(n, season) + _PRIOR_MESSAGES for n in (actual, forecast))
+        seen, expected = (total(n, season) + _PRIOR_MESSAGES for n in (past, weight * forecast))
         fitted = fitted.withColumn("forecast", forecast * seen / expected)
-    return fitted.where(hour >= cutoff_ms)
+    return fitted.drop("past", "weight")
 
 
-def _hourly_counts(messages: DataFrame, since_ms: int, cutoff_ms: int) -> DataFrame:
-    """Every hour, empty ones too, from a topic's start or ``since_ms`` to the forecast's end."""
-    last_hour = cutoff_ms + WEEK_MS - HOUR_MS
-    # Messages before the history only show that their topic existed, so they share one hour.
-    hour = F.greatest(floor_to(F.unix_millis("timestamp"), HOUR_MS), F.lit(since_ms - HOUR_MS))
+def _week(messages: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Each hour to forecast, with the weighted ``past`` count and total ``weight`` of its like.
+
+    The weight of the same hour in all earlier weeks, empty or not, is a geometric sum.
+    """
+    hour = floor_to(F.unix_millis("timestamp"), HOUR_MS)
+    coming = cutoff_ms + F.pmod(hour - cutoff_ms, F.lit(WEEK_MS))
+    decayed = F.when(hour < cutoff_ms, F.pow(_WEEKLY_DECAY, (coming - hour) / WEEK_MS - 1))
+    counts = F.struct(F.count_if(hour >= cutoff_ms).alias("actual"), F.sum(decayed).alias("past"))
     topics = (
-        messages.where(hour <= last_hour)
-        .groupBy("topic", hour.alias("hour"))
-        .count()
+        messages.where(hour < cutoff_ms + WEEK_MS)
+        .groupBy("topic", coming.alias("hour"))
+        .agg(F.min(hour).alias("first_hour"), counts.alias("counts"))
         .groupBy("topic")
         .agg(
-            F.greatest(F.min("hour"), F.lit(since_ms)).alias("first_hour"),
-            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),
+            F.min("first_hour").alias("first_hour"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "counts"))).alias("counts"),
         )
         .where(F.col("first_hour") < cutoff_ms)
     )
-    every_hour = F.sequence("first_hour", F.lit(last_hour), F.lit(HOUR_MS))
-    return topics.withColumn("hour_start", F.explode(every_hour)).select(
-        "topic", "hour_start", F.zeroifnull(F.col("counts")[F.col("hour_start")]).alias("actual")
+    ends = (F.lit(millis).cast("long") for millis in (cutoff_ms, cutoff_ms + WEEK_MS - 1, HOUR_MS))
+    own = F.col("counts")[F.col("hour_start")]
+    weeks = F.floor((F.col("hour_start") - F.col("first_hour")) / WEEK_MS)
+    return topics.withColumn("hour_start", F.explode(F.sequence(*ends))).select(
+        "topic",
+        "hour_start",
+        *(F.zeroifnull(own[name]).alias(name) for name in ("actual", "past")),
+        ((1 - F.pow(_WEEKLY_DECAY, weeks)) / (1 - _WEEKLY_DECAY)).alias("weight"),
     )

@@ -139,6 +139,35 @@ def test_the_forecast_beats_the_mean_of_the_week_before(spark, data_root):
     assert error <= 0.75 * fmean(abs(levels[row.topic] - row.actual) for row in rows)
 
 
+def test_messages_of_any_age_count_for_the_forecast(spark):
+    old = [message(n, b"", sent=CUTOFF - 12 * WEEK_MS + n * HOUR_MS) for n in range(168)]
+    stray = message(0, b"", topic="stray", sent=-1000 * WEEK_MS)
+    rows = forecast_traffic(frame(spark, MESSAGE, [*old, stray]), CUTOFF).collect()
+    share = 0.8**11 / sum(0.8**weeks for weeks in range(12))
+    assert [row.forecast for row in rows if row.topic == "shop"] == pytest.approx([share] * 168)
+    assert len(rows) == 2 * 168
+
+
+def test_segments_are_within_a_quarter_of_the_best_of_many_starts(spark, data_root):
+    users = learning.user_segments(spark, str(data_root / "sf0.01")).toPandas()
+    shares, random = users.filter(like="_share").to_numpy(), np.random.default_rng(0)
+
+    def means(segments: np.ndarray) -> np.ndarray:
+        return np.array([shares[segments == n].mean(axis=0) for n in np.unique(segments)])
+
+    def spread(segments: np.ndarray) -> float:
+        return ((shares - means(segments)[np.unique(segments, return_inverse=True)[1]]) ** 2).sum()
+
+    def from_random_start() -> float:
+        centres = random.choice(shares, 4, replace=False)
+        for _ in range(30):
+            segments = ((shares[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = means(segments)
+        return spread(segments)
+
+    assert spread(users.segment.to_numpy()) <= 1.25 * min(from_random_start() for _ in range(40))
+
+
 def test_planted_abnormal_users_rank_first(spark):
     random, events = Random(4), list(UNUSABLE)
 
