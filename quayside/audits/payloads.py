@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -12,7 +12,9 @@ from quayside.functions.events import finite_amount, has_known_label, is_complet
 from quayside.functions.json import member_name, member_type, members
 from quayside.operators.codecs import AVRO, JSON, WireFormat, decode_avro
 from quayside.operators.ordered import with_running_sum
+from quayside.operators.skew import look_up
 from quayside.schemas import EVENT, MESSAGE_ID
+from quayside.storage import materialize
 
 _BLOCKS_PER_LOG_UNIT = 1024
 
@@ -89,23 +91,20 @@ def migration_parity(json_messages: DataFrame, avro_messages: DataFrame) -> Data
         origin = [F.lit(wire.name).alias("format"), "topic", day_of("kafka_ts").alias("day")]
         return wire.events(messages).where(is_complete()).select(*EVENT.names, *origin)
 
-    # Two frames of one window, so that a single sort serves both.
-    by_amount = Window.partitionBy("ts", "user", "event").orderBy("amount")
-    any_amount = by_amount.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_amount = by_amount.rangeBetween(Window.currentRow, Window.currentRow)
-
-    def in_both_formats(frame: WindowSpec) -> Column:
-        is_json = F.col("format") == JSON.name
-        return F.max(is_json).over(frame) & ~F.min(is_json).over(frame)
+    def in_both_formats(name: str, *columns: str) -> DataFrame:
+        both = (F.min("format") != F.max("format")).alias(name)
+        return materialize(counted.groupBy(*columns).agg(both).where(name), name)
 
     def messages_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     events = complete_events(JSON, json_messages).union(complete_events(AVRO, avro_messages))
+    counted = materialize(events.groupBy(*events.columns).count(), "event-copies")
+    moment = ("ts", "user", "event")
+    paired = look_up(counted, in_both_formats("paired", *moment), moment)
     return (
-        events.groupBy(*events.columns)
-        .count()
-        .withColumns({"paired": in_both_formats(any_amount), "equal": in_both_formats(same_amount)})
+        paired.join(in_both_formats("equal", *EVENT.names), EVENT.names, "left")
+        .fillna(False, ["paired", "equal"])
         .groupBy("format", "topic", "day")
         .agg(
             F.sum("count").alias("messages"),

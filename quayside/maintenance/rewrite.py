@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -37,13 +37,18 @@ def compact_by_day(landed: DataFrame, output: str, *, rows_per_file: int = 5_000
     reserve_table(spark, output, "compaction")
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     dated = landed.withColumns({"day": day_of("kafka_ts"), "_place": place})
-    sizes = storage.materialize(dated.groupBy("day").agg(F.count("*").alias("_rows")), "day-sizes")
-
     files = F.greatest(F.floor(F.col("_rows") / rows_per_file), F.lit(1))
-    dealt = look_up(dated, sizes, ["day"]).repartition("day", F.pmod("_place", files))
+    counted = dated.groupBy("day").agg(F.count("*").alias("_rows")).withColumn("_files", files)
+    numbered = counted.withColumn("_end", F.sum("_files").over(Window.orderBy("day")))
+    sizes = storage.materialize(numbered, "day-sizes")
+    days = sizes.collect()
+
+    file = (F.col("_end") - 1 - F.pmod("_place", "_files")).cast("int")
+    tasks = max((day["_end"] for day in days), default=1)
+    dealt = look_up(dated, sizes, ["day"]).repartitionById(tasks, file)
     overwrite_partitions(dealt.select(*landed.columns, "day"), output, "day")
 
-    rows_by_day = dict(sizes.collect())
+    rows_by_day = {day["day"]: day["_rows"] for day in days}
     expected = sum(rows_by_day.values())
     written = read_partitions(spark, output, "day", rows_by_day).count()
     if written != expected:

@@ -37,18 +37,20 @@ def visit_steps(landed: DataFrame, keep: Column, gap_ms: int = VISIT_GAP_MS) ->
     """The user activity that passes ``keep``, with each event's ``previous`` and ``next`` one.
 
     Both are structs of ``event`` and ``ts``, null where the user paused for longer than ``gap_ms``.
-    A timeline is split by minute, and a minute that is hot by itself, as under a stuck clock, is
-    split again by position in the topic.
+    The timeline of a hot user is split by minute, and a minute that is hot by itself, as under a
+    stuck clock, is split again by position in the topic.
     """
     minute = floor_to(F.col("ts"), MINUTE_MS)
-    user_minute = F.xxhash64("user", minute)
-    is_hot = user_minute.isin(list(hot_shares(landed, user_minute)))
+    hot_user, hot_minute = (
+        key.isin(list(hot_shares(landed, key)))
+        for key in (F.xxhash64("user"), F.xxhash64("user", minute))
+    )
     position = F.struct("ts", "topic", "partition", block_of("offset"))
     steps = with_neighbours(
         user_activity(landed, "event").where(keep).select("user", "event", "ts", *MESSAGE_ID),
         keys=["user"],
         order=["ts", *MESSAGE_ID],
-        block=F.struct(minute, F.when(is_hot, position)),
+        block=F.struct(F.when(hot_user, minute), F.when(hot_user & hot_minute, position)),
         value=F.struct("event", "ts"),
     )
     return steps.withColumns(

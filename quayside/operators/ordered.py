@@ -33,19 +33,16 @@ def with_neighbours(
     paired = rows.withColumns({_BLOCK: block, "_value": value}).withColumns(
         {"previous": F.lag("_value").over(inside), "next": F.lead("_value").over(inside)}
     )
-    # The first and last rows of a key's blocks meet in one partition; the others stay apart.
+    # Only the first and last rows of a key's blocks are shuffled again, to meet each other.
     settled = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    across = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    return (
-        paired.withColumn(_BLOCK, F.when(settled, F.col(_BLOCK)))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag("_value").over(across)),
-                "next": F.coalesce("next", F.lead("_value").over(across)),
-            }
-        )
-        .drop(_BLOCK, "_value")
+    across = Window.partitionBy(*keys).orderBy(*order)
+    edges = paired.where(~settled).withColumns(
+        {
+            "previous": F.coalesce("previous", F.lag("_value").over(across)),
+            "next": F.coalesce("next", F.lead("_value").over(across)),
+        }
     )
+    return paired.where(settled).union(edges).drop(_BLOCK, "_value")
 
 
 def with_running_sum(

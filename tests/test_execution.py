@@ -58,7 +58,6 @@ def test_reading_one_batch_skips_the_folders_of_the_others(spark, folders):
         (audits.amount_drift, 2),
         (audits.landed_offset_gaps, 1),
         (audits.lateness_profile, 1),
-        (audits.migration_parity, 2),
     ],
 )
 def test_reports_scan_each_of_their_tables_once(spark, odd_dir, report, tables):
@@ -67,6 +66,11 @@ def test_reports_scan_each_of_their_tables_once(spark, odd_dir, report, tables):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_parity_decodes_no_message_again_and_has_no_window_for_a_hot_user(spark, odd_dir):
+    plan = executed_plan(audits.migration_parity(spark, odd_dir))
+    assert not re.search("_messages|Window|SinglePartition|Cartesian|NestedLoop", plan)
+
+
 def test_percentiles_do_not_read_the_history_again_or_shuffle_its_delays(spark, odd_dir):
     plan = executed_plan(audits.ingest_latency(spark, odd_dir))
     assert "BroadcastHashJoin" in plan

@@ -54,15 +54,14 @@ def test_a_backfill_needs_a_history(spark, folders):
         backfill.merge_into_history(frame(spark, MESSAGE, []), JSON, folders.output, "first")
 
 
-def test_compaction_splits_a_heavy_day_loses_no_row_and_can_be_repeated(spark, folders, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_compaction_splits_a_heavy_day_loses_no_row_and_can_be_repeated(spark, folders):
     add_file(folders.topic, [landed_row(0)] * 450 + [landed_row(1, sent=MIDNIGHT + DAY_MS)], LANDED)
     landed = spark.read.parquet(folders.topic)
     for _ in range(2):
-        assert rewrite.compact_by_day(landed, folders.output, rows_per_file=100) == 451
+        assert rewrite.compact_by_day(landed, folders.output, rows_per_file=40) == 451
 
     heavy, light = sorted(Path(folders.output).glob("day=*"))
-    assert 1 < len(list(heavy.glob("*.parquet"))) <= 4
+    assert len(list(heavy.glob("*.parquet"))) == 11
     assert len(list(light.glob("*.parquet"))) == 1
     before, after = (stored(spark, path, *LANDED.names) for path in (folders.topic, folders.output))
     assert after == before
