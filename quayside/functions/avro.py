@@ -2,7 +2,7 @@
 
 A datum is a record's fields in order, with no header. A ``long`` is a zigzag integer in groups of
 seven bits, a ``string`` is its byte length as a ``long`` followed by UTF-8, and a ``double`` is
-eight little-endian bytes.
+eight little-endian bytes. An optional field begins with the ``long`` 0 for null or 1 for a value.
 
 Spark's own ``from_avro`` needs an extra package, lets invalid UTF-8 through and cannot tell where
 a datum ends, so the conversion runs on Arrow batches, a field at a time for all rows at once.
@@ -18,11 +18,15 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from quayside.avro_schemas import is_optional
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CAUSES = ["null_value", "cut_off", "negative_length", "overlong_integer", "invalid_utf8", "bad_union"]
+
 _MAX_LONG_BYTES = 10
 _DOUBLE_BYTES = 8
 
@@ -37,34 +41,39 @@ _UTF8 = (
 def from_datum(value: Column, schema: StructType) -> Column:
     """A struct of the ``data`` at the start of ``value`` and the ``trailing_bytes`` after it.
 
-    It is null if the value is null, ends early, or holds a negative length, an integer of over
-    ten bytes or invalid UTF-8. Select it as a column before using its fields.
+    Where there is no datum, both are null and ``detail`` has the ``field`` with the first fault and
+    its ``cause``, one of :data:`CAUSES`. Select the struct as a column before using its fields.
     """
-    kinds, names = _kinds(schema), schema.names
+    layout, names = list(zip(_kinds(schema), map(is_optional, schema))), schema.names
 
     def decode(values: pa.Array) -> pa.Array:
         reader = _Reader(values)
-        fields = [getattr(reader, f"read_{kind}")() for kind in kinds]
-        return pa.StructArray.from_arrays(
-            [pa.StructArray.from_arrays(fields, names), pa.array(reader.remaining)],
-            ["data", "trailing_bytes"],
-            mask=pa.array(~reader.ok),
+        fields = [reader.read_field(kind, optional) for kind, optional in layout]
+        data = pa.StructArray.from_arrays(fields, names, mask=pa.array(~reader.ok))
+        fault = (
+            pa.array(labels).take(pa.array(numbers, mask=reader.ok))
+            for labels, numbers in [(["value", *names], reader.fields), (CAUSES, reader.causes)]
         )
-
-    result = StructType().add("data", schema.toNullable()).add("trailing_bytes", LongType())
+        detail = pa.StructArray.from_arrays([*fault], ["field", "cause"], mask=pa.array(reader.ok))
+        trailing = pa.array(reader.remaining, mask=~reader.ok)
+        return pa.StructArray.from_arrays([data, trailing, detail], result.names)
+
+    result = (
+        StructType()
+        .add("data", StructType([StructField(field.name, field.dataType) for field in schema]))
+        .add("trailing_bytes", LongType())
+        .add("detail", StructType().add("field", "string").add("cause", "string"))
+    )
     # A deterministic function would be copied into every filter on its result and run again.
     return F.arrow_udf(decode, result).asNondeterministic()(value)
 
 
 def to_datum(schema: StructType) -> Column:
-    """The datum of the columns that ``schema`` names, or null if one of them is null."""
-    writers = [_WRITERS[kind] for kind in _kinds(schema)]
+    """The datum of the columns that ``schema`` names, or null if a required one is null."""
+    layout = list(zip(_kinds(schema), map(is_optional, schema)))
 
     def encode(*columns: pa.Array) -> pa.Array:
-        parts = [
-            pc.if_else(column.is_valid(), write(column), None)
-            for write, column in zip(writers, columns)
-        ]
+        parts = (_write_field(column, *field) for column, field in zip(columns, layout))
         return pc.binary_join_element_wise(*parts, b"")
 
     return F.arrow_udf(encode, "binary").asNondeterministic()(*schema.names)
@@ -82,7 +91,8 @@ def datum_size(schema: StructType) -> Column:
         "double": lambda number: F.when(number.isNotNull(), _DOUBLE_BYTES),
         "string": lambda text: long_size(F.octet_length(text)) + F.octet_length(text),
     }
-    parts = (sizes[kind](F.col(name)) for kind, name in zip(_kinds(schema), schema.names))
+    plain = (sizes[kind](F.col(name)) for kind, name in zip(_kinds(schema), schema.names))
+    parts = (1 + F.zeroifnull(n) if is_optional(field) else n for field, n in zip(schema, plain))
     return sum(parts, F.lit(0).cast("long"))
 
 
@@ -94,7 +104,10 @@ def _kinds(schema: StructType) -> list[str]:
 
 
 class _Reader:
-    """A read position in each value of a batch. A row that fails stops moving and stays failed."""
+    """A read position in each value of a batch. A row that fails stops moving and stays failed.
+
+    For such a row, ``fields`` counts the fields that it began and ``causes`` numbers its fault.
+    """
 
     def __init__(self, values: pa.Array) -> None:
         values = values.cast(pa.large_binary())
@@ -102,15 +115,27 @@ class _Reader:
         bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
         self._bytes = np.frombuffer(data or b"\0", np.uint8)
         self._position, self._end = bounds[:-1], bounds[1:]
+        self._present: np.ndarray | bool = True
         self.ok = values.is_valid().to_numpy(zero_copy_only=False)
+        self.fields, self.causes = np.zeros((2, len(values)), np.int32)
 
     @property
     def remaining(self) -> np.ndarray:
         return self._end - self._position
 
+    def read_field(self, kind: str, optional: bool) -> pa.Array:
+        self.fields += self.ok
+        self._present = True
+        if optional:
+            branch = self.read_long().to_numpy()
+            self._require((branch == 0) | (branch == 1), "bad_union")
+            self._present = branch == 1
+        column = getattr(self, f"read_{kind}")()
+        return pc.if_else(self._present, column, None) if optional else column
+
     def read_long(self) -> pa.Array:
         zigzag = np.zeros(len(self.ok), np.uint64)
-        unfinished = self.ok.copy()
+        unfinished = self.ok & self._present
         for shift in range(0, 7 * _MAX_LONG_BYTES, 7):
             start, taken = self._advance(unfinished)
             byte = np.where(taken, self._bytes.take(start, mode="clip"), 0).astype(np.uint64)
@@ -118,30 +143,36 @@ class _Reader:
             unfinished = byte > 0x7F
             if not unfinished.any():
                 break
-        self.ok &= ~unfinished
+        self._require(~unfinished, "overlong_integer")
         return pa.array((zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64))
 
     def read_double(self) -> pa.Array:
-        start, _ = self._advance(_DOUBLE_BYTES)
+        start, _ = self._advance(_DOUBLE_BYTES * self._present)
         raw = self._bytes.take(start[:, None] + np.arange(_DOUBLE_BYTES), mode="clip")
         return pa.array(raw.view("<f8").ravel())
 
     def read_string(self) -> pa.Array:
-        start, length = self._advance(self.read_long().to_numpy())
+        declared = self.read_long().to_numpy()
+        self._require(declared >= 0, "negative_length")
+        start, length = self._advance(declared)
         earlier = np.cumsum(length) - length
         places = np.repeat(start - earlier, length) + np.arange(length.sum())
         raw = _binary_array(self._bytes[places], length)
         is_text = pc.match_substring_regex(raw, _UTF8)
-        self.ok &= is_text.to_numpy(zero_copy_only=False)
+        self._require(is_text.to_numpy(zero_copy_only=False), "invalid_utf8")
         return pc.if_else(is_text, raw, None).view(pa.string())
 
     def _advance(self, count: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Step over ``count`` bytes; return where they start and how many each row could take."""
-        self.ok &= (count >= 0) & (count <= self.remaining)
+        self._require(count <= self.remaining, "cut_off")
         start, taken = self._position, np.where(self.ok, count, 0)
         self._position = start + taken
         return start, taken
 
+    def _require(self, holds: np.ndarray, cause: str) -> None:
+        self.causes[self.ok & ~holds] = CAUSES.index(cause)
+        self.ok &= holds
+
 
 def _binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
@@ -149,6 +180,13 @@ def _binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def _write_field(column: pa.Array, kind: str, optional: bool) -> pa.Array:
+    written = pc.if_else(column.is_valid(), _WRITERS[kind](column), None)
+    if not optional:
+        return written
+    return pc.binary_join_element_wise(b"\x02", written, b"").fill_null(b"\x00")
+
+
 def _write_long(column: pa.Array) -> pa.Array:
     numbers = column.fill_null(0).to_numpy().astype(np.int64)
     zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)

@@ -34,6 +34,12 @@ def floor_to(value: Column, step: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
+def millis_in_utc(moment: Column) -> Column:
+    """A timestamp without a time zone, read as UTC and rounded down to epoch milliseconds."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    return F.call_function("div", floor_to(micros, MICROS_PER_MS), F.lit(MICROS_PER_MS))
+
+
 def day_of_millis(millis: Column) -> Column:
     """The UTC date of epoch milliseconds."""
     return F.date_from_unix_date((floor_to(millis, DAY_MS) / DAY_MS).try_cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.avro_schemas import is_optional
 from quayside.functions import avro, json
 from quayside.functions.events import is_complete
 from quayside.operators.envelope import drop_undecoded, flatten_with_lineage
@@ -48,17 +49,20 @@ def decode_json(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
         .withColumn("_members", F.when(flagged, json.named_members(F.col("value"), schema)))
         # Filters cannot be pushed through a generator, below which they would parse again.
         .select("*", F.inline(F.array(F.when(flagged, reviewed).when(typed.isNotNull(), clean))))
-        .withColumn("error", _error(F.col("data").isNull() | F.col("_mistyped")))
+        .withColumn("error", decode_error(F.col("data").isNull() | F.col("_mistyped")))
         .drop("_typed", "_members", "_mistyped")
     )
 
 
 def decode_avro(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """Read each value as a bare Avro datum, whole or not at all; also adds ``trailing_bytes``."""
+    """Read each value as a bare Avro datum, whole or not at all.
+
+    Also adds its ``trailing_bytes`` or, in ``detail``, the field and cause of its first fault.
+    """
     return (
         messages.withColumn("_datum", avro.from_datum(F.col("value"), schema))
         .select(*messages.columns, "_datum.*")
-        .withColumn("error", _error(F.col("data").isNull()))
+        .withColumn("error", decode_error(F.col("data").isNull()))
     )
 
 
@@ -90,7 +94,7 @@ def encode_json(events: DataFrame, schema: StructType = EVENT) -> DataFrame:
 
 
 def encode_avro(events: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """Write each row as a bare Avro datum. All fields are required, so a null gives no value."""
+    """Write each row as a bare Avro datum. A null in a required field gives no value."""
     require_fields(events, schema)
     return events.withColumn("value", avro.to_datum(schema))
 
@@ -100,7 +104,7 @@ class WireFormat:
     """How events travel in a topic.
 
     ``keeps_undecoded`` tells whether a message that does not decode still lands, as a row of
-    nulls, and ``carries_nulls`` whether an event with a null field can be encoded.
+    nulls, and ``carries_nulls`` whether an event with a null in any field can be encoded.
     """
 
     name: str
@@ -110,7 +114,8 @@ class WireFormat:
     carries_nulls: bool
 
     def can_encode(self, schema: StructType = EVENT) -> Column:
-        return F.lit(True) if self.carries_nulls else is_complete(schema)
+        required = [field for field in schema if not (self.carries_nulls or is_optional(field))]
+        return is_complete(StructType(required)) if required else F.lit(True)
 
     def events(self, messages: DataFrame, *also: str, schema: StructType = EVENT) -> DataFrame:
         """The rows that ingestion would land, followed by the message columns in ``also``."""
@@ -124,5 +129,6 @@ AVRO = WireFormat("avro", decode_avro, encode_avro, keeps_undecoded=False, carri
 WIRE_FORMATS = {wire.name: wire for wire in (JSON, AVRO)}
 
 
-def _error(failed: Column) -> Column:
+def decode_error(failed: Column) -> Column:
+    """The ``error`` of a message, given whether reading its value ``failed``."""
     return F.when(F.col("value").isNull(), NULL_VALUE).when(failed, MALFORMED)

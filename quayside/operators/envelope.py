@@ -37,9 +37,10 @@ def require_field(decoded: DataFrame, field: str) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """The messages with an error: their lineage, the ``reason`` and their raw key and value."""
+    """The messages with an error: lineage, ``reason``, any ``detail``, and raw key and value."""
     failed = decoded.where(F.col("error").isNotNull())
-    return failed.select(*lineage(), F.col("error").alias("reason"), "key", "value")
+    detail = ["detail"] if "detail" in decoded.columns else []
+    return failed.select(*lineage(), F.col("error").alias("reason"), *detail, "key", "value")
 
 
 def stamp_batch(rows: DataFrame, batch_id: int, now: datetime | None = None) -> DataFrame:

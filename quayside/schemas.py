@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -64,6 +65,17 @@ BATCH_RANGE = (
     .add("commit_ts", TimestampType())
 )
 
+# A table that is not made of events, to be published under a schema of its own.
+ORDER = (
+    StructType()
+    .add("o_orderkey", LongType())
+    .add("o_custkey", LongType())
+    .add("o_orderstatus", StringType())
+    .add("o_totalprice", DoubleType())
+    .add("o_orderdate", TimestampNTZType())
+    .add("o_orderpriority", StringType())
+)
+
 
 def require_fields(rows: DataFrame, schema: StructType) -> None:
     """Raise unless ``rows`` has every field of ``schema`` with its type.

@@ -71,6 +71,23 @@ def test_every_nan_is_written_alike(spark):
     assert values == [bytes.fromhex("0000000000000000F87F00")] * 2
 
 
+def test_a_fault_is_named_with_its_field(spark):
+    # Damaged values, made up for the test.
+    faults = {
+        None: ("value", "null_value"),
+        b"": ("user", "cut_off"),
+        b"\xfe\xff\xff\xff\x7f": ("user", "cut_off"),
+        b"\x01": ("user", "negative_length"),
+        b"\x00\x02\xff": ("event", "invalid_utf8"),
+        bytes(9): ("amount", "cut_off"),
+        bytes(10) + b"\x80" * 9: ("ts", "cut_off"),
+        bytes(10) + b"\x80" * 10: ("ts", "overlong_integer"),
+        bytes(11): None,
+    }
+    rows = decode_avro(frame(spark, "value binary", zip(faults))).collect()
+    assert {row.value: row.detail for row in rows} == faults
+
+
 def test_a_datum_cut_at_any_byte_fails_alone(spark):
     whole = as_avro(Event())
     prefixes = [whole[:size] for size in range(len(whole) + 1)]
