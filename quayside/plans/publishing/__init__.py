@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.clock import epoch_millis
 from quayside.operators.codecs import AVRO, JSON, WireFormat, decode_json
+from quayside.operators.skew import broadcast_if_small
 from quayside.plans.run import Run, read_input
 from quayside.schemas import EVENT, MESSAGE_ID
 from quayside.sinks.tables import read_table
 from quayside.sinks.topics import FolderSink
 from quayside.sources import generator
 from quayside.sources.topics import FolderSource
-from quayside.streaming.batches import drain
+from quayside.streaming.batches import run_until
 from quayside.streaming.ingest import ingest
-from quayside.streaming.publish import publish, publish_stream, republish, transcode
+from quayside.streaming.publish import PublishReport, publish, publish_stream, republish, transcode
 
 TOPIC = "events"
 
 _SEED = 42
 _FIRST_EVENT_MS = epoch_millis("2025-01-01")
-_STREAMED_SECONDS = 2
 _ORIGIN = tuple(f"origin.{name}" for name in MESSAGE_ID)
 
 
@@ -77,23 +77,36 @@ def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return generator.generate_events(spark, count, _SEED, _FIRST_EVENT_MS)
 
 
-def publish_generated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the first two seconds of an endless generated stream, once in each format.
+def publish_generated_stream(
+    spark: SparkSession, data_dir: str, rate: int = generator.DEFAULT_RATE, seconds: int = 2
+) -> DataFrame:
+    """Publish an endless generated stream in each format, ``rate`` events a second and at least 1.
 
-    The rate is that at which the outbox would be sent in those seconds.
+    The jobs follow the wall clock and are stopped once each has sent ``seconds`` of events. The
+    result also tells whether an event's user is one of the landed history, whose totals it would
+    distort on a shared topic.
     """
     run = Run(spark, data_dir, "generated-stream")
-    rate = math.ceil(run.table("outbox_events").count() / _STREAMED_SECONDS)
-    events = generator.stepped_event_stream(spark, rate, _SEED, _FIRST_EVENT_MS)
+    events = generator.event_stream(spark, rate, _SEED)
+    reports: dict[WireFormat, list[PublishReport]] = {JSON: [], AVRO: []}
 
-    def published(wire: WireFormat) -> DataFrame:
+    def job(wire: WireFormat) -> DataStreamWriter:
         sink, checkpoint = FolderSink(run.path(wire.name)), f"{run.checkpoint}/{wire.name}"
-        for _ in range(_STREAMED_SECONDS):
-            drain(publish_stream(events, wire, sink, TOPIC, checkpoint, key_by="user"))
-        received = wire.events(read_table(spark, sink.path))
-        return received.select(F.lit(wire.name).alias("format"), "topic", *EVENT.names)
+        report = reports[wire].append
+        return publish_stream(events, wire, sink, TOPIC, checkpoint, key_by="user", report=report)
 
-    return reduce(DataFrame.union, map(published, (JSON, AVRO)))
+    def is_done() -> bool:
+        return all(sum(r.sent for r in own) >= seconds * max(rate, 1) for own in reports.values())
+
+    def received(wire: WireFormat) -> DataFrame:
+        decoded = wire.events(read_table(spark, run.path(wire.name)))
+        return decoded.select(F.lit(wire.name).alias("format"), "topic", *EVENT.names)
+
+    run_until(map(job, reports), is_done)
+    sent = reduce(DataFrame.union, map(received, reports))
+    known = run.table("landed_events").join(broadcast_if_small(sent.select("user")), "user", "semi")
+    flags = known.select("user", F.lit(True).alias("known_user")).distinct()
+    return sent.join(flags, "user", "left").select(*sent.columns, "known_user").fillna(False)
 
 
 def round_trip(events: DataFrame, wire: WireFormat, run: Run) -> DataFrame:

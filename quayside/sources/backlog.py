@@ -1,67 +1,135 @@
-"""A table of waiting messages as a stream that is limited by message count, as a broker's is.
+"""Waiting messages in micro-batches that are limited by message count, as a broker's are.
 
-Spark's file source counts files and takes them by modification time. So the messages are sorted
-into files of a known greatest size, and the files are dated in offset order.
+Spark's file source can only count files and bytes. So the offset ranges of every batch are planned
+from the positions alone and kept with the checkpoint. A stream of one tick per planned batch drives
+the job, and each batch reads its own ranges from the files that hold them.
 """
 
 from __future__ import annotations
 
-import math
-import re
+from bisect import bisect_right
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.operators.offsets import end_offsets, from_offsets
-from quayside.schemas import MESSAGE, MESSAGE_ID
+from quayside.operators.ordered import with_running_sum
+from quayside.operators.skew import look_up
+from quayside.schemas import MESSAGE, TOPIC_PARTITION
 from quayside.sources.files import stream_parquet
 
-_MIN_FILE_ROWS = 5_000
-_MAX_FILE_ROWS = 5_000_000
-_FILES_PER_TASK = 4
-_FILE_NAME = re.compile(r"part-(\d+)-.*c(\d+)\..*parquet")
-_LAST_TIME = "_last_file_time"
-_FILE_SPACING_MS = 1000
+_BLOCKS_PER_BATCH = 64
+_PROGRESS_STEPS = 4096
+_RANGES = "batch_id long, topic string, partition int, first long, last long, files array<string>"
 
 
-def stream_backlog(messages: DataFrame, max_messages: int, folder: str) -> DataFrame:
-    """Stream ``messages`` in offset order, at most ``max_messages`` per batch, through ``folder``.
+@dataclass(frozen=True)
+class Backlog:
+    """Planned micro-batches, which the ingestion jobs take in place of a stream of messages."""
 
-    Each call adds the messages beyond those of earlier calls, and must use the same limit.
+    ticks: DataFrame
+    batch: Callable[[int], DataFrame]
+    template: DataFrame
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        return self.ticks.sparkSession
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Backlog:
+        """Apply ``step`` to every batch, as ``DataFrame.transform`` does to a stream."""
+        return Backlog(self.ticks, lambda number: step(self.batch(number)), step(self.template))
+
+
+def plan_backlog(messages: DataFrame, max_messages: int, folder: str) -> Backlog:
+    """Divide ``messages``, which name their ``file``, into batches of at most ``max_messages``.
+
+    All partitions advance together, each in offset order. Every call plans the files that earlier
+    calls did not see, whatever their offsets, and must use the same limit.
     """
     spark = messages.sparkSession
     if storage.settle_text(spark, f"{folder}/_limit", str(max_messages)) != str(max_messages):
         raise ValueError(f"the backlog in {folder} was cut for another limit than {max_messages}")
-    files_per_batch = max(
-        math.ceil(max_messages / _MAX_FILE_ROWS), min(8, max_messages // _MIN_FILE_ROWS)
+
+    def ranges(*portions: int) -> DataFrame:
+        return spark.read.schema(_RANGES).parquet(*(f"{folder}/ranges/{n}" for n in portions))
+
+    starts = [0]
+    while end := storage.read_text(spark, f"{folder}/ends/{len(starts) - 1}"):
+        starts.append(int(end))
+    portion = len(starts) - 1
+    seen = ranges(*range(portion)).select(F.explode("files").alias("file")).distinct()
+    waiting = messages.join(seen, "file", "anti") if portion else messages
+    planned = _ranges(waiting, max_messages, starts[-1]).orderBy("batch_id")
+    planned.write.parquet(f"{folder}/ranges/{portion}", mode="overwrite")
+
+    last = ranges(portion).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _write_ticks(spark, last + 1 - starts[-1], f"{folder}/ticks/{portion}")
+        starts.append(last + 1)
+        storage.create_text(spark, f"{folder}/ends/{portion}", str(starts[-1]))
+
+    def batch(number: int) -> DataFrame:
+        if number >= starts[-1]:
+            raise ValueError(f"batch {number} is not planned; the checkpoint began without a limit")
+        own = ranges(bisect_right(starts, number) - 1).where(F.col("batch_id") == number).collect()
+        files = list({file for row in own for file in row.files})
+        inside = _any([_in_range(row.topic, row.partition, row.first, row.last) for row in own])
+        return messages.where(F.col("file").isin(files) & inside).select(*MESSAGE.names)
+
+    storage.create_folder(spark, f"{folder}/ticks")
+    clock = stream_parquet(spark, f"{folder}/ticks", spark.range(0).schema, max_files=1)
+    return Backlog(clock, batch, messages.select(*MESSAGE.names))
+
+
+def _write_ticks(spark: SparkSession, count: int, path: str) -> None:
+    """Exactly ``count`` files. No task may be empty, as Spark could write a file for it too."""
+    ticks = spark.range(count, numPartitions=min(count, spark.sparkContext.defaultParallelism))
+    ticks.write.option("maxRecordsPerFile", 1).parquet(path, mode="overwrite")
+
+
+def _ranges(messages: DataFrame, limit: int, first_batch: int) -> DataFrame:
+    """Order blocks of offsets by how far through their partition they lie, and fill the batches."""
+    bits = max(limit // _BLOCKS_PER_BATCH, 1).bit_length() - 1
+    blocks = storage.materialize(
+        messages.groupBy(*TOPIC_PARTITION, F.shiftright("offset", bits).alias("block")).agg(
+            F.count("*").alias("messages"),
+            F.min("offset").alias("first"),
+            F.max("offset").alias("last"),
+            F.collect_set("file").alias("files"),
+        ),
+        "offset-blocks",
+    )
+    block = F.col("block").cast("double")
+    extents = blocks.groupBy(*TOPIC_PARTITION).agg(
+        F.min(block).alias("lowest"), (F.max(block) - F.min(block) + 1).alias("extent")
     )
+    placed = look_up(blocks, extents, TOPIC_PARTITION).withColumn(
+        "progress", (block - F.col("lowest")) / F.col("extent")
+    )
+    order = ["progress", *TOPIC_PARTITION, "block"]
+    step = F.floor(F.col("progress") * _PROGRESS_STEPS)
+    # A batch takes the blocks that start in its share, which leaves room for the last one's end.
+    number = F.expr(f"(through - messages) div {limit - 2**bits + 1}")
+    return (
+        with_running_sum(placed, [], order, step, through="messages")
+        .groupBy((first_batch + number).alias("batch_id"), *TOPIC_PARTITION)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.array_distinct(F.flatten(F.collect_list("files"))).alias("files"),
+        )
+    )
+
+
+def _in_range(topic: str, partition: int, first: int, last: int) -> Column:
+    in_partition = (F.col("topic") == topic) & (F.col("partition") == partition)
+    return in_partition & F.col("offset").between(first, last)
+
 
-    portions, file_time = [], 0
-    while last := storage.read_text(spark, f"{folder}/portion-{len(portions)}/{_LAST_TIME}"):
-        portions.append(f"{folder}/portion-{len(portions)}")
-        file_time = int(last)
-    if portions:
-        taken = end_offsets(spark.read.schema(MESSAGE).parquet(*portions))
-        messages = from_offsets(messages, taken)
-
-    portion = f"{folder}/portion-{len(portions)}"
-    files = _write_in_order(messages, max_messages // files_per_batch, portion)
-    for name in files:
-        file_time += _FILE_SPACING_MS
-        storage.set_modified(spark, f"{portion}/{name}", file_time)
-    if files:
-        storage.create_text(spark, f"{portion}/{_LAST_TIME}", str(file_time))
-    return stream_parquet(spark, folder, MESSAGE, max_files=files_per_batch)
-
-
-def _write_in_order(messages: DataFrame, file_rows: int, path: str) -> list[str]:
-    """Write files of at most ``file_rows`` messages and return their names in offset order."""
-    waiting = messages.count()
-    if not waiting:
-        return []
-    # Only the last file of a task is short, so several files per task keep the batches full.
-    tasks = max(1, waiting // (file_rows * _FILES_PER_TASK))
-    ordered = messages.repartitionByRange(tasks, *MESSAGE_ID).sortWithinPartitions(*MESSAGE_ID)
-    ordered.write.option("maxRecordsPerFile", file_rows).parquet(path, mode="overwrite")
-    names = filter(None, map(_FILE_NAME.fullmatch, storage.children(messages.sparkSession, path)))
-    return [name[0] for name in sorted(names, key=lambda name: (int(name[1]), int(name[2])))]
+def _any(conditions: list[Column]) -> Column:
+    """A balanced disjunction, which stays shallow for thousands of partitions."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])

@@ -13,6 +13,9 @@ BATCH_BYTES_SETTING = "spark.quayside.maxBytesPerBatch"
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# By default Spark skips, without a word, a new file dated a week before the newest that it knows.
+_ANY_AGE = "36500d"
+
 
 def stream_parquet(
     spark: SparkSession,
@@ -32,6 +35,7 @@ def stream_parquet(
     if max_files is not None and max_bytes is not None:
         raise ValueError("limit a batch by files or by bytes, not both")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
+    reader = reader.option("maxFileAge", _ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     else:

@@ -12,11 +12,12 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.operators.offsets import end_offsets, from_offsets
 from quayside.schemas import MESSAGE, TOPIC_PARTITION
-from quayside.sources.backlog import stream_backlog
+from quayside.sources.backlog import Backlog, plan_backlog
 from quayside.sources.files import stream_parquet
 
 EARLIEST = "earliest"
@@ -30,7 +31,7 @@ _KAFKA_EARLIEST = -2
 class MessageSource(Protocol):
     """Where a streaming job gets its messages."""
 
-    def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def read(self, spark: SparkSession, checkpoint: str) -> DataFrame | Backlog:
         """The stream of messages for the job that keeps its progress in ``checkpoint``."""
 
 
@@ -41,6 +42,10 @@ class KafkaSource:
     ``min_partitions`` splits busy partitions over several tasks. The broker wants a start offset
     for every partition: ``partition_counts`` names those that a ``start`` table may lack, and they
     are read in full.
+
+    The job fails if an offset that it should read has expired. With ``skip_lost_offsets`` it goes
+    on at the next one that exists; set that for the one start that needs it, or later losses pass
+    too.
     """
 
     bootstrap: str
@@ -50,6 +55,7 @@ class KafkaSource:
     min_partitions: int | None = None
     partition_counts: Mapping[str, int] = field(default_factory=dict)
     extra_options: Mapping[str, str] = field(default_factory=dict)
+    skip_lost_offsets: bool = False
 
     def __post_init__(self) -> None:
         _check_start(self.start)
@@ -62,12 +68,9 @@ class KafkaSource:
             "kafka.bootstrap.servers": self.bootstrap,
             "subscribe": self.topics,
             "maxOffsetsPerTrigger": str(self.max_messages),
+            "startingOffsets": self.start if isinstance(self.start, str) else self._start_offsets(),
+            "failOnDataLoss": "false" if self.skip_lost_offsets else "true",
         }
-        if isinstance(self.start, str):
-            options["startingOffsets"] = self.start
-        else:
-            # An offset that has expired gives way to the next one that exists.
-            options.update(startingOffsets=self._start_offsets(), failOnDataLoss="false")
         if self.min_partitions is not None:
             options["minPartitions"] = str(self.min_partitions)
         return {**options, **self.extra_options}
@@ -80,6 +83,9 @@ class KafkaSource:
         subscribed = _positions(self.start).where(self.start["topic"].isin(*offsets))
         for topic, partition, offset in subscribed.collect():
             offsets[topic][partition] = _KAFKA_EARLIEST if offset is None else offset
+        for topic, partitions in offsets.items():
+            if not partitions or max(partitions) >= len(partitions):
+                raise ValueError(f"the start table lacks partitions of {topic}; give their count")
         return json.dumps(offsets, sort_keys=True)
 
 
@@ -88,8 +94,8 @@ class FolderSource:
     """A Parquet file or folder of messages, such as an archive or the output of a folder sink.
 
     Batches take whole files, limited by ``max_files`` or ``max_bytes``. With ``max_messages`` they
-    are limited by count and follow offset order, at the price of one sorted copy of the messages
-    that are waiting when the job starts.
+    are limited by count and follow offset order: the files that are there when the job starts are
+    read as a :class:`Backlog`, which jobs that land or transcode messages accept.
     """
 
     path: str
@@ -104,15 +110,16 @@ class FolderSource:
         if len(limits) > 1 or any(limit < 1 for limit in limits):
             raise ValueError("give at most one positive limit: files, bytes or messages")
 
-    def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def read(self, spark: SparkSession, checkpoint: str) -> DataFrame | Backlog:
         positions = self._first_positions(spark, checkpoint)
 
         def from_start(messages: DataFrame) -> DataFrame:
             return messages if positions is None else from_offsets(messages, positions)
 
         if self.max_messages is not None:
-            waiting = from_start(self._table(spark))
-            return stream_backlog(waiting, self.max_messages, f"{checkpoint}/backlog")
+            filed = self._table(spark).withColumn("file", F.col("_metadata.file_path"))
+            waiting = from_start(filed)
+            return plan_backlog(waiting, self.max_messages, f"{checkpoint}/backlog")
         limits = {"max_files": self.max_files, "max_bytes": self.max_bytes}
         return from_start(stream_parquet(spark, self.path, MESSAGE, **limits))
 

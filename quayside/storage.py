@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _SNAPSHOT_COLUMNS = "_columns"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -37,20 +39,29 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 class Scratch:
     """The intermediate tables of one job, in a new shared folder that goes when the block ends.
 
-    Whatever must outlive the block has to be written elsewhere, as by :func:`materialize`.
+    Whatever must outlive the block has to be written elsewhere, as by :func:`materialize`. Inside
+    the block, Spark drops the shuffle files of each step as it ends, and not at some later time.
     """
 
+    _lock = threading.Lock()
+    _earlier_settings: dict[SparkSession, list[str]] = {}
+
     def __init__(self, spark: SparkSession, name: str) -> None:
         self._spark = spark
         self._folder = work_folder(spark, name)
 
     def __enter__(self) -> Scratch:
+        with self._lock:
+            earlier = self._earlier_settings.setdefault(self._spark, [])
+            earlier.append(self._spark.conf.get(_SHUFFLE_CLEANUP))
+            self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_) -> None:
+        with self._lock:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_settings[self._spark].pop())
         files, location = _locate(self._spark, self._folder)
         files.delete(location, True)
-        release_shuffles(self._spark)
 
     def table(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` and read them back, which cuts their lineage."""
@@ -61,11 +72,6 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished jobs now; it does so on garbage collection."""
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. A lost executor's share is computed again."""
@@ -108,6 +114,24 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [listing[index].getPath().getName() for index in range(len(listing))]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob pattern."""
+    files, location = _locate(spark, pattern)
+    found = files.globStatus(location) or []
+    return [found[index].getPath().toString() for index in range(len(found))]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or ``None`` if it does not exist."""
     files, location = _locate(spark, path)
@@ -150,14 +174,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def set_modified(spark: SparkSession, path: str, millis: int) -> None:
-    """Set a file's modification time, or raise where the file system ignores the request."""
-    files, location = _locate(spark, path)
-    files.setTimes(location, millis, -1)
-    if files.getFileStatus(location).getModificationTime() != millis:
-        raise OSError(f"the file system of {path} cannot set modification times")
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.sinks.ownership import claim_table
 from quayside.sinks.tables import declare_landing, land_batch
+from quayside.sources.backlog import Backlog
 
 
 def each_batch(
-    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, *tables: str
+    rows: DataFrame | Backlog,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    *tables: str,
 ) -> DataStreamWriter:
     """A job that calls ``write`` with each micro-batch and its id, after reserving ``tables``.
 
     A batch that was not committed comes again under the same id, so ``write`` must be idempotent.
     Spark prunes no columns inside ``write``; select what it needs beforehand.
     """
+    if isinstance(rows, Backlog):
+        return each_batch(rows.ticks, lambda _, n: write(rows.batch(n), n), checkpoint, *tables)
     for path in tables:
         claim_table(rows.sparkSession, path, checkpoint)
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(write)
 
 
+def template_of(rows: DataFrame | Backlog) -> DataFrame:
+    """A DataFrame with the columns that each micro-batch will have."""
+    return rows.template if isinstance(rows, Backlog) else rows
+
+
 def land_stream(rows: DataFrame, output: str, checkpoint: str, *under: str) -> DataStreamWriter:
     """A job that lands ``rows`` as they are, by ``batch_id`` below any folders ``under``."""
 
@@ -43,3 +55,14 @@ def drain(job: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_until(jobs: Iterable[DataStreamWriter], is_done: Callable[[], bool]) -> None:
+    """Run endless jobs side by side until ``is_done()``, or until one ends or fails."""
+    with ExitStack() as running:
+        queries = []
+        for job in jobs:
+            queries.append(job.start())
+            running.callback(queries[-1].stop)
+        while not (is_done() or any(query.awaitTermination(0.1) for query in queries)):
+            continue

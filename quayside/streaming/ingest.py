@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,8 +20,9 @@ from quayside.operators.envelope import flatten_with_lineage, rejected, require_
 from quayside.schemas import EVENT, MESSAGE, MESSAGE_ID
 from quayside.sinks.ownership import claim_table, require_unclaimed
 from quayside.sinks.tables import declare_landing, declare_table, land_batch
+from quayside.sources.backlog import Backlog
 from quayside.storage import cached
-from quayside.streaming.batches import each_batch, land_stream
+from quayside.streaming.batches import each_batch, land_stream, template_of
 
 logger = logging.getLogger(__name__)
 
@@ -44,17 +45,18 @@ def log_batch(report: BatchReport) -> None:
 
 
 def ingest(
-    messages: DataFrame,
+    messages: DataFrame | Backlog,
     wire: WireFormat,
     output: str,
     checkpoint: str,
     *,
     schema: StructType = EVENT,
+    also: Sequence[str] = (),
     keep_undecoded: bool | None = None,
     idempotent: bool = True,
     report: Callable[[BatchReport], None] = log_batch,
 ) -> DataStreamWriter:
-    """Land events with their lineage, one ``batch_id`` folder per micro-batch.
+    """Land events with their lineage and the message columns in ``also``, a folder per batch.
 
     By default a JSON message that does not decode lands with null fields and an Avro one is
     dropped; ``keep_undecoded`` overrides that. ``report`` gets the counts of every batch.
@@ -65,18 +67,21 @@ def ingest(
     lands = F.lit(keeps_all) | F.col("data").isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        report(_land_counted(batch, lands, batch_id, output, idempotent))
+        report(_land_counted(batch, lands, batch_id, output, also, idempotent))
+
+    def decode(some: DataFrame) -> DataFrame:
+        return wire.decode(some, schema).select("data", "error", *MESSAGE_ID, "timestamp", *also)
 
     if not idempotent:
         require_unclaimed(messages.sparkSession, output)
-    decoded = wire.decode(messages, schema).select("data", "error", *MESSAGE_ID, "timestamp")
+    decoded = messages.transform(decode)
     job = each_batch(decoded, write, checkpoint, *([output] if idempotent else []))
-    declare_landing(flatten_with_lineage(decoded), output)
+    declare_landing(flatten_with_lineage(template_of(decoded), *also), output)
     return job
 
 
 def ingest_with_quarantine(
-    messages: DataFrame,
+    messages: DataFrame | Backlog,
     wire: WireFormat,
     output: str,
     rejects: str,
@@ -96,11 +101,11 @@ def ingest_with_quarantine(
             land_batch(rejected(batch), batch_id, rejects)
             report(_land_counted(batch, F.col("error").isNull(), batch_id, output))
 
-    raw_if_rejected = {
-        name: F.when(F.col("error").isNotNull(), F.col(name)) for name in ("key", "value")
-    }
-    decoded = require_field(wire.decode(messages, schema), required).withColumns(raw_if_rejected)
-    return each_batch(decoded, write, checkpoint, output, rejects)
+    def decode(some: DataFrame) -> DataFrame:
+        raw_if_rejected = {n: F.when(F.isnotnull("error"), F.col(n)) for n in ("key", "value")}
+        return require_field(wire.decode(some, schema), required).withColumns(raw_if_rejected)
+
+    return each_batch(messages.transform(decode), write, checkpoint, output, rejects)
 
 
 def ingest_mixed(
@@ -148,7 +153,12 @@ def archive_messages(messages: DataFrame, output: str, checkpoint: str) -> DataS
 
 
 def _land_counted(
-    decoded: DataFrame, lands: Column, batch_id: int, output: str, idempotent: bool = True
+    decoded: DataFrame,
+    lands: Column,
+    batch_id: int,
+    output: str,
+    also: Sequence[str] = (),
+    idempotent: bool = True,
 ) -> BatchReport:
     """Land a batch and count it in the same pass, where ``count()`` would decode it again."""
     counts = Observation()
@@ -159,5 +169,6 @@ def _land_counted(
         F.count_if(F.col("error") == NULL_VALUE).alias("null_values"),
         F.count_if(F.col("error") == MALFORMED).alias("malformed"),
     )
-    land_batch(flatten_with_lineage(counted.where(lands)), batch_id, output, idempotent=idempotent)
+    rows = flatten_with_lineage(counted.where(lands), *also)
+    land_batch(rows, batch_id, output, idempotent=idempotent)
     return BatchReport(batch_id, **counts.get)

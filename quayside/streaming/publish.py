@@ -17,7 +17,8 @@ from quayside.operators.history import first_copies
 from quayside.schemas import EVENT, MESSAGE_ID, require_fields
 from quayside.sinks.tables import create_table, land_batch
 from quayside.sinks.topics import MessageSink
-from quayside.storage import cached
+from quayside.sources.backlog import Backlog
+from quayside.storage import Scratch, cached
 from quayside.streaming.batches import each_batch
 
 logger = logging.getLogger(__name__)
@@ -80,8 +81,16 @@ def publish_stream(
     return each_batch(events, write, checkpoint, *sink.tables)
 
 
+def forward(
+    events: DataFrame, wire: WireFormat, sink: MessageSink, *, schema: StructType = EVENT
+) -> PublishReport:
+    """Send events that have a lineage to their own topics, without keys and with their origin."""
+    require_fields(events, schema)
+    return _send(events, wire, schema, sink, [F.col("topic"), message_key(None), _origin()])
+
+
 def transcode(
-    messages: DataFrame,
+    messages: DataFrame | Backlog,
     source: WireFormat,
     target: WireFormat,
     sink: MessageSink,
@@ -105,21 +114,21 @@ def transcode(
     converts = F.col("data").isNotNull() & target.can_encode(schema)
     fails = ~converts & ~is_tombstone()
     envelope = ["key", *MESSAGE_ID, "timestamp"]
-    judged = (
-        source.decode(messages, schema)
-        .select("*", "data.*")
-        .select(
+    # A reject keeps its raw value in place of a new one, so the cache holds just one of the two.
+    value = F.when(F.col("_converts"), F.col("value")).otherwise(F.col("_raw"))
+
+    def convert(some: DataFrame) -> DataFrame:
+        fields = source.decode(some, schema).select("*", "data.*")
+        judged = fields.select(
             *envelope,
             *schema.names,
             converts.alias("_converts"),
             F.when(fails, F.col("value")).alias("_raw"),
             F.when(fails, F.coalesce("error", F.lit(INCOMPLETE))).alias("error"),
         )
-    )
-    # A reject keeps its raw value in place of a new one, so the cache holds just one of the two.
-    value = F.when(F.col("_converts"), F.col("value")).otherwise(F.col("_raw"))
-    outgoing = target.encode(judged, schema).select(*envelope, "error", value.alias("value"))
-    return each_batch(outgoing, write, checkpoint, rejects, *sink.tables)
+        return target.encode(judged, schema).select(*envelope, "error", value.alias("value"))
+
+    return each_batch(messages.transform(convert), write, checkpoint, rejects, *sink.tables)
 
 
 def republish(
@@ -127,18 +136,26 @@ def republish(
 ) -> PublishReport:
     """Refill ``<topic><suffix>`` from a landed history: each message once, keyed by user.
 
-    Messages keep their original time and each partition's order. Rows that cannot be encoded are
-    kept in a new table at ``rejects``.
+    Messages keep their original time and each partition's order. They are encoded in parallel and
+    staged in the shared folder, so only the sending follows that order. Rows that cannot be encoded
+    are kept in a new table at ``rejects``.
     """
-    origin = F.struct(*MESSAGE_ID, "kafka_ts").alias("origin")
-    address = [_renamed_topic(suffix), message_key("user"), origin]
-    with cached(first_copies(landed).select(*EVENT.names, *MESSAGE_ID, "kafka_ts")) as history:
-        create_table(history.where(~wire.can_encode(EVENT)), rejects)
-        report = _send(sink.in_offset_order(history), wire, EVENT, sink, address)
+    history = first_copies(landed).select(*EVENT.names, *MESSAGE_ID, "kafka_ts")
+    fits = wire.can_encode(EVENT)
+    with Scratch(landed.sparkSession, "republish") as scratch:
+        staged = scratch.table(wire.encode(history, EVENT), "messages")
+        create_table(staged.where(~fits).drop("value"), rejects)
+        ordered = sink.in_offset_order(staged.where(fits))
+        sink.send(ordered.select(_renamed_topic(suffix), message_key("user"), _origin(), "value"))
+        report = PublishReport(*staged.agg(F.count_if(fits), F.count_if(~fits)).first())
     log_published(report)
     return report
 
 
+def _origin() -> Column:
+    return F.struct(*MESSAGE_ID, "kafka_ts").alias("origin")
+
+
 def _renamed_topic(suffix: str) -> Column:
     return F.concat("topic", F.lit(suffix)).alias("topic")
 

@@ -71,10 +71,19 @@ def test_the_paced_stream_draws_the_same_events_at_its_rate(spark, folders, even
     assert rows[20].ts - rows[0].ts == 1000
 
 
-def test_the_generated_load_is_as_large_as_the_outbox_in_every_form(spark, odd_dir):
+def test_the_generated_load_is_as_large_as_the_outbox(spark, odd_dir):
     table = publishing.generate_events(spark, odd_dir).collect()
     assert len(table) == len(odd_tables()["outbox_events"])
 
-    streamed = publishing.publish_generated_stream(spark, odd_dir).collect()
-    as_json, as_avro = ({row[2:5] for row in streamed if row.format == f} for f in ("json", "avro"))
-    assert as_json == as_avro >= {row[1:4] for row in table}
+
+@pytest.mark.parametrize(("asked", "rate"), [({}, 20), ({"rate": 0}, 1)])
+def test_both_formats_follow_the_wall_clock_at_the_rate(spark, odd_dir, events, asked, rate):
+    started = time.time() * 1000
+    streamed = publishing.publish_generated_stream(spark, odd_dir, **asked).orderBy("ts").collect()
+    for wire in ("json", "avro"):
+        own = [row for row in streamed if row.format == wire]
+        per_second = Counter((row.ts - own[0].ts) // 1000 for row in own)
+        assert len(per_second) >= 2 and set(per_second.values()) == {rate}
+        assert started <= own[0].ts and own[-1].ts <= time.time() * 1000
+        assert [row[2:5] for row in own] == [row[1:4] for row in events[: len(own)]]
+        assert not any(row.known_user for row in own)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -19,7 +20,17 @@ from quayside.sources.topics import FolderSource
 from quayside.streaming.batches import drain
 from quayside.streaming.ingest import BatchReport, archive_messages, ingest
 from tests.odd_tables import odd_tables
-from tests.samples import Event, add_file, as_avro, as_json, frame, numbered, stored, topic_stream
+from tests.samples import (
+    Event,
+    add_file,
+    as_avro,
+    as_json,
+    frame,
+    message,
+    numbered,
+    stored,
+    topic_stream,
+)
 
 GOOD_JSON, GOOD_AVRO = as_json(Event()), as_avro(Event())
 
@@ -154,6 +165,42 @@ def test_a_message_limit_holds_over_all_partitions_and_across_restarts(spark, fo
         land(spark, folders, source={"max_messages": 8})
 
 
+def test_a_file_dated_a_month_back_is_still_read(spark, folders):
+    for offset, age_in_days in enumerate([0, 30]):
+        add_file(folders.topic, numbered([GOOD_JSON], first=offset))
+        seconds = (100 - age_in_days) * 86_400
+        os.utime(f"{folders.topic}/arrival-{offset + 1}.parquet", (seconds, seconds))
+        land(spark, folders)
+    assert stored(spark, folders.output, "offset") == [(0,), (1,)]
+
+
+def test_lower_offsets_that_arrive_after_a_restart_are_landed_under_a_limit(spark, folders):
+    for offsets in ([10, 12, 14], [0, 1, 11, 13, 15], []):
+        add_file(folders.topic, [message(offset, GOOD_JSON) for offset in offsets])
+        land(spark, folders, source={"max_messages": 4})
+    assert stored(spark, folders.output, "offset") == list(zip([0, 1, *range(10, 16)]))
+
+
+def test_a_limited_batch_reads_only_the_files_and_offsets_of_its_ranges(spark, folders, set_conf):
+    for first in (0, 5):
+        both = [row for n in (0, 1) for row in numbered([b""] * 5, first, partition=n)]
+        add_file(folders.topic, both)
+    second = topic_stream(spark, folders, max_messages=10).batch(1)
+    # Made up for the test: the other file is damaged, so that reading it would fail.
+    Path(folders.topic, "arrival-1.parquet").write_bytes(b"")
+    assert sorted(row.offset for row in second.collect()) == sorted([*range(5, 10)] * 2)
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    pushed = second._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(offset,5)" in pushed
+
+
+def test_a_new_checkpoint_can_go_on_in_an_appended_table(spark, folders, tmp_path):
+    add_file(folders.topic, numbered([GOOD_JSON]))
+    for checkpoint in ("old", "new"):
+        land(spark, folders._replace(checkpoint=str(tmp_path / checkpoint)), idempotent=False)
+    assert stored(spark, folders.output, "offset", "batch_id") == [(0, 0), (0, 0)]
+
+
 def test_the_backlog_plan_lands_every_message_in_bounded_batches(spark, odd_dir):
     sent = sorted(row[2:5] for row in odd_tables()["json_messages"])
     rows = sorted(map(tuple, ingest_bounded_batches(spark, odd_dir).collect()))

@@ -23,6 +23,7 @@ def test_a_consumer_starts_at_the_end_and_takes_a_hundred_messages():
         "subscribe": "shop",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "100",
+        "failOnDataLoss": "true",
     }
 
 
@@ -38,6 +39,19 @@ def test_start_offsets_name_every_partition_of_the_subscribed_topics(spark):
     start = frame(spark, "topic string, partition int, next_offset bigint", rows)
     options = KafkaSource(BROKER, "shop", start, partition_counts={"shop": 3}).options()
     assert json.loads(options["startingOffsets"]) == {"shop": {"0": 2**40, "1": -2, "2": -2}}
+    assert options["failOnDataLoss"] == "true"
+
+
+def test_lost_offsets_are_skipped_only_on_request():
+    options = KafkaSource(BROKER, "shop", skip_lost_offsets=True).options()
+    assert options["failOnDataLoss"] == "false"
+
+
+@pytest.mark.parametrize("topic", ["shop", "absent"])
+def test_a_start_table_that_plainly_lacks_partitions_is_refused(spark, topic):
+    start = frame(spark, "topic string, partition int, next_offset bigint", [("shop", 1, 5)])
+    with pytest.raises(ValueError, match=f"lacks partitions of {topic}"):
+        KafkaSource(BROKER, topic, start).options()
 
 
 def test_an_unknown_start_is_refused():
