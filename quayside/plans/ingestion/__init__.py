@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from quayside.functions.events import RULE_NAMES
 from quayside.operators.codecs import AVRO, JSON, WireFormat
 from quayside.operators.offsets import committed_offsets, end_offsets
-from quayside.plans.run import Run
-from quayside.schemas import MESSAGE_ID
+from quayside.plans.run import Run, input_path
+from quayside.schemas import EVENT, MESSAGE_ID
 from quayside.sinks.tables import read_table
-from quayside.sources.topics import DEFAULT_MAX_MESSAGES
+from quayside.sources.topics import DEFAULT_MAX_MESSAGES, FolderSource
 from quayside.streaming import ingest, resends, upserts
 from quayside.streaming.batches import drain
 
@@ -59,6 +59,18 @@ def ingest_after_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.finish(ingest.ingest(messages, JSON, run.output, run.checkpoint)).drop(*_STAMPS)
 
 
+def ingest_appending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the JSON topics and then, under a new checkpoint, the Avro topics to one table."""
+    run = Run(spark, data_dir, "ingest-appending")
+    for number, wire in enumerate((JSON, AVRO), 1):
+        checkpoint = run.path(f"checkpoint-{number}")
+        source = FolderSource(input_path(data_dir, f"{wire.name}_messages"))
+        marked = source.read(spark, checkpoint).withColumn("run", F.lit(number))
+        drain(ingest.ingest(marked, wire, run.output, checkpoint, also=["run"], idempotent=False))
+    landed = read_table(spark, run.output)
+    return landed.select(*EVENT.names, *MESSAGE_ID, "kafka_ts", "batch_id", "run")
+
+
 def ingest_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topics that both kinds of producer share, with the format each message showed."""
     run = Run(spark, data_dir, "ingest-mixed")
@@ -70,7 +82,8 @@ def ingest_dual_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the JSON and Avro topics in one table, each event once with its copies per format."""
     run = Run(spark, data_dir, "ingest-dual")
     streams = {JSON: run.messages("json_messages"), AVRO: run.messages("avro_messages")}
-    return run.finish(upserts.distinct_events(streams, run.output, run.checkpoint)).drop("day")
+    job = upserts.distinct_events(streams, run.output, run.checkpoint)
+    return run.finish(job, upserts.read_distinct_events)
 
 
 def ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +117,7 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the Avro topics without the copies that were sent again within ten minutes."""
     run = Run(spark, data_dir, "drop-resends")
     job = resends.drop_resends(run.messages("avro_messages"), AVRO, run.output, run.checkpoint)
-    return run.finish(job).drop("day")
+    return run.finish(job, resends.read_originals)
 
 
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:

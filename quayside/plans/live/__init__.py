@@ -15,16 +15,15 @@ def upsert_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest event of each key of the Avro topics, without the keys that tombstones deleted."""
     run = Run(spark, data_dir, "latest-per-key")
     job = upserts.latest_per_key(run.messages("avro_messages"), AVRO, run.output, run.checkpoint)
-    latest = run.finish(job).withColumn("key", F.hex("key"))
-    return latest.withColumnRenamed("key", "key_hex").drop("bucket")
+    latest = run.finish(job, upserts.read_latest_per_key)
+    return latest.withColumn("key", F.hex("key")).withColumnRenamed("key", "key_hex")
 
 
 def upsert_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's running totals and last event, from the JSON topics."""
     run = Run(spark, data_dir, "user-totals")
     job = upserts.user_totals(run.messages("json_messages"), JSON, run.output, run.checkpoint)
-    last = {"last_ts": F.col("last.ts"), "last_event": F.col("last.event")}
-    return run.finish(job).withColumns(last).drop("last", "bucket")
+    return run.finish(job, upserts.read_user_totals)
 
 
 def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,21 +51,21 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the JSON topics' users, each ending after 30 idle minutes."""
     run = Run(spark, data_dir, "sessions")
     job = users.sessions(run.messages("json_messages"), JSON, run.output, run.checkpoint)
-    return run.finish(job).drop("day")
+    return run.finish(job, users.read_sessions)
 
 
 def stream_cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each add-to-cart of the JSON topics with its purchase within 30 minutes, or as abandoned."""
     run = Run(spark, data_dir, "cart-outcomes")
     job = users.cart_outcomes(run.messages("json_messages"), JSON, run.output, run.checkpoint)
-    return run.finish(job).drop("day")
+    return run.finish(job, users.read_cart_outcomes)
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a user of the Avro topics sent 20 or more events within a minute."""
     run = Run(spark, data_dir, "burst-alerts")
     job = users.burst_alerts(run.messages("avro_messages"), AVRO, run.output, run.checkpoint)
-    return run.finish(job).drop("day")
+    return run.finish(job, users.read_burst_alerts)
 
 
 def stream_enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.schemas import BATCH_RANGE, EVENT, LANDED, MESSAGE
+from quayside.schemas import BATCH_RANGE, EVENT, LANDED, MESSAGE, ORDER
 from quayside.sinks.tables import read_table
+from quayside.sources.backlog import Backlog
 from quayside.sources.files import stream_parquet
 from quayside.sources.topics import FolderSource
 from quayside.storage import work_folder
@@ -19,6 +22,7 @@ INPUT_SCHEMAS = {
     "outbox_events": EVENT,
     "landed_events": LANDED,
     "batch_ranges": BATCH_RANGE,
+    "orders": ORDER,
 }
 
 
@@ -57,7 +61,7 @@ class Run:
     def table(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
-    def messages(self, name: str, **settings) -> DataFrame:
+    def messages(self, name: str, **settings) -> DataFrame | Backlog:
         """A table of messages as a stream; ``settings`` are those of :class:`FolderSource`."""
         source = FolderSource(input_path(self._data_dir, name), **settings)
         return source.read(self._spark, self.checkpoint)
@@ -67,7 +71,7 @@ class Run:
         path = input_path(self._data_dir, name)
         return stream_parquet(self._spark, path, INPUT_SCHEMAS[name], partitioned=True)
 
-    def finish(self, job: DataStreamWriter) -> DataFrame:
-        """Let a streaming job catch up, and read what it wrote to :attr:`output`."""
+    def finish(self, job: DataStreamWriter, read: Callable = read_table) -> DataFrame:
+        """Let a streaming job catch up, and ``read`` what it wrote to :attr:`output`."""
         drain(job)
-        return read_table(self._spark, self.output)
+        return read(self._spark, self.output)

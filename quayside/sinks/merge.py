@@ -43,12 +43,28 @@ def merge_partitions(
     merge_id: str,
 ) -> None:
     """Replace the partitions in ``values`` by ``merge`` of their rows, once per ``merge_id``."""
+    values = list(values)
+
+    def merged() -> DataFrame:
+        return merge(read_partitions(spark, path, by, values))
+
+    replace_once(spark, path, by, values, merged, merge_id)
+
+
+def replace_once(
+    spark: SparkSession,
+    path: str,
+    by: str,
+    values: Iterable,
+    build: Callable[[], DataFrame],
+    merge_id: str,
+) -> None:
+    """Replace the partitions in ``values`` by rows that may be built from them."""
     finish_pending_merge(spark, path)
     if is_merged(spark, path, merge_id):
         return
     partitions = sorted(map(str, values))
-    merged = merge(read_partitions(spark, path, by, partitions))
-    merged.write.parquet(f"{path}/_merge/rows", mode="overwrite")
+    build().write.parquet(f"{path}/_merge/rows", mode="overwrite")
     pending = {"id": merge_id, "by": by, "partitions": partitions}
     storage.create_text(spark, f"{path}/_merge/pending", json.dumps(pending))
     finish_pending_merge(spark, path)

@@ -21,13 +21,13 @@ _SCHEMA_FILE = "_schema.json"
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that one of the jobs wrote."""
-    return _reader(spark, path).parquet(path)
+    return table_reader(spark, path).parquet(path)
 
 
 def read_partitions(spark: SparkSession, path: str, by: str, values: Iterable) -> DataFrame:
     """Read some partitions of a table without listing the files of the others."""
-    folders = _existing_folders(spark, path, by, values)
-    return _reader(spark, path).option("basePath", path).parquet(*folders)
+    folders = existing_folders(spark, path, by, values)
+    return table_reader(spark, path).option("basePath", path).parquet(*folders)
 
 
 def declare_table(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -59,7 +59,7 @@ def replace_partitions(rows: DataFrame, path: str, *by: str, covering: Iterable
     overwrite_partitions(clustered, path, *by)
     written = set(seen.get["values"])
     emptied = set(map(str, covering)) - set(map(str, written))
-    for folder in _existing_folders(rows.sparkSession, path, by[0], emptied):
+    for folder in existing_folders(rows.sparkSession, path, by[0], emptied):
         rows.drop(*by).limit(0).write.parquet(folder, mode="overwrite")
     return written
 
@@ -84,14 +84,16 @@ def land_batch(
         stamped.write.parquet(path, mode="append", partitionBy=[*under, "batch_id"])
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+def table_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader with the declared schema of a table, if it has one."""
     declared = storage.read_text(spark, f"{path}/{_SCHEMA_FILE}")
     if declared is None:
         return spark.read
     return spark.read.schema(StructType.fromJson(json.loads(declared)))
 
 
-def _existing_folders(spark: SparkSession, path: str, by: str, values: Iterable) -> list[str]:
+def existing_folders(spark: SparkSession, path: str, by: str, values: Iterable) -> list[str]:
+    """The folders of those partitions in ``values`` that a table has."""
     wanted = {f"{by}={value}" for value in values}
     found = wanted and wanted.intersection(storage.children(spark, path))
     return [f"{path}/{name}" for name in sorted(found)]

@@ -1,23 +1,25 @@
 """Daily totals that follow a growing landed table, in which a message may be written twice.
 
-Every counted copy is logged under the day of its event. A batch is compared only with the earlier
-batches whose offsets it overlaps, so its cost does not grow with the length of the history.
+Every counted copy is logged under the day of its event, and a small table has the span of offsets
+that each day holds of each partition. A batch looks for its own messages only in the days whose
+spans it overlaps, which in an orderly stream are none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.functions.clock import is_plausible
+from quayside.functions.clock import DAY_MS, is_plausible
 from quayside.functions.events import event_day, finite_amount
 from quayside.operators.history import WRITE_ORDER, first_copies
 from quayside.operators.skew import broadcast_if_small
 from quayside.schemas import EVENT, MESSAGE_ID, TOPIC_PARTITION
+from quayside.sinks.deltas import DeltaTable
 from quayside.sinks.merge import partition_values
-from quayside.sinks.tables import land_batch, read_table
-from quayside.streaming.incremental import day_log_path, keep_recomputed
+from quayside.streaming.incremental import keep_merged
+from quayside.streaming.totals import added_totals
 
 _FIELDS = (*WRITE_ORDER, *EVENT.names)
 
@@ -28,20 +30,54 @@ def daily_totals(landed: DataFrame, output: str, checkpoint: str) -> DataStreamW
     A copy written later than the logged one is ignored. If files are read out of order, an earlier
     copy displaces the logged one, which may have counted on another day.
     """
+    copies = DeltaTable(f"{checkpoint}/copies", "day")
+    spans = DeltaTable(f"{checkpoint}/offset_spans", "bucket", _widest)
 
     def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrivals, changes = _entries(batch, "new", displaced=False), F.array("new")
-        if overlapped := _overlapped_batches(batch, batch_id, f"{checkpoint}/offset_spans"):
-            log = read_table(batch.sparkSession, day_log_path(checkpoint))
-            rivals = _entries(log.where(F.col("log_batch").isin(overlapped)), "old", displaced=True)
-            arrivals = arrivals.join(rivals, list(reversed(MESSAGE_ID)), "left").where(
-                F.col("old").isNull() | (F.col("new_order") < F.col("old_order"))
-            )
-            changes = F.array_compact(F.array("new", "old"))
-        return arrivals.select(*MESSAGE_ID, F.inline(changes)).withColumn("day", event_day())
+        spark = batch.sparkSession
+        for table in (copies, spans):
+            table.fold(spark, batch_id)
+        days = _overlapped_days(batch, spans.read(spark)) if batch_id else set()
+        logged = copies.stored(spark, days).where(F.col("log_batch") < batch_id) if days else None
+        changes = _changes(batch, logged).withColumn("log_batch", F.lit(batch_id).cast("long"))
+        copies.add(changes, batch_id)
+
+        own = copies.added(spark, batch_id)
+        points = own.withColumns({"first": F.col("offset"), "last": F.col("offset")})
+        spans.add(_widest(points), batch_id)
+        signed = own.withColumn("events", F.when(F.col("displaced"), -1).otherwise(1))
+        added = added_totals(signed, DAY_MS, f"{checkpoint}/users", batch_id).drop("slot")
+        if days and (restated := partition_values(own.where("displaced"), "day")):
+            sums = _exact_sums(copies.stored(spark, restated))
+            return added.unionByName(sums, allowMissingColumns=True)
+        return added
 
     rows = landed.select(*MESSAGE_ID, *_FIELDS)
-    return keep_recomputed(rows, summarise, _totals, output, checkpoint)
+    return keep_merged(rows, _combine, output, checkpoint, by="day", summarise=summarise)
+
+
+def _widest(spans: DataFrame) -> DataFrame:
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    return spans.groupBy(*TOPIC_PARTITION, "day").agg(*ends).withColumn("bucket", F.lit(0))
+
+
+def _overlapped_days(batch: DataFrame, spans: DataFrame) -> set:
+    ends = F.min("offset").alias("lowest"), F.max("offset").alias("highest")
+    met = spans.join(batch.groupBy(*TOPIC_PARTITION).agg(*ends), list(TOPIC_PARTITION))
+    return partition_values(met.where("first <= highest AND lowest <= last"), "day")
+
+
+def _changes(batch: DataFrame, logged: DataFrame | None) -> DataFrame:
+    """The copies of a batch that count, and the ``displaced`` ones among those ``logged``."""
+    arrivals, changes = _entries(batch, "new", displaced=False), F.array("new")
+    if logged is not None:
+        own = logged.join(broadcast_if_small(batch.select(*MESSAGE_ID)), list(MESSAGE_ID), "semi")
+        rivals = _entries(own, "old", displaced=True)
+        arrivals = arrivals.join(rivals, list(reversed(MESSAGE_ID)), "left").where(
+            F.col("old").isNull() | (F.col("new_order") < F.col("old_order"))
+        )
+        changes = F.array_compact(F.array("new", "old"))
+    return arrivals.select(*MESSAGE_ID, F.inline(changes)).withColumn("day", event_day())
 
 
 def _entries(rows: DataFrame, name: str, displaced: bool) -> DataFrame:
@@ -51,34 +87,25 @@ def _entries(rows: DataFrame, name: str, displaced: bool) -> DataFrame:
     )
 
 
-def _overlapped_batches(batch: DataFrame, batch_id: int, spans: str) -> set[int]:
-    """Add the batch's offset spans to the table ``spans``; find the earlier batches they meet."""
-    own = batch.groupBy(*TOPIC_PARTITION).agg(
-        F.struct(F.min("offset").alias("first"), F.max("offset").alias("last")).alias("span")
-    )
-    land_batch(own, batch_id, spans)
-    if batch_id == 0:
-        return set()
-    own_span = F.when(F.col("batch_id") == batch_id, F.col("span"))
-    met = (
-        read_table(batch.sparkSession, spans)
-        .withColumn("own", F.max(own_span).over(Window.partitionBy(*TOPIC_PARTITION)))
-        .where(F.col("batch_id") < batch_id)
-        .where(F.greatest("span.first", "own.first") <= F.least("span.last", "own.last"))
+def _exact_sums(log: DataFrame) -> DataFrame:
+    """Sum whole days again, since subtracting a huge amount would not give the small ones back."""
+    displaced = broadcast_if_small(log.where("displaced").select(*MESSAGE_ID, *WRITE_ORDER))
+    return (
+        log.where(is_plausible(F.col("ts")))
+        .join(displaced, displaced.columns, "anti")
+        .groupBy("day", "event")
+        .agg(F.zeroifnull(F.sum(finite_amount())).alias("exact_sum"))
     )
-    return partition_values(met, "batch_id")
 
 
-def _totals(log: DataFrame) -> DataFrame:
-    copy = [*MESSAGE_ID, *WRITE_ORDER]
-    displaced = broadcast_if_small(log.where("displaced").select(*copy))
+def _combine(totals: DataFrame) -> DataFrame:
+    exact = [F.max("exact_sum")] if "exact_sum" in totals.columns else []
     return (
-        log.where(is_plausible(F.col("ts")))
-        .join(displaced, copy, "anti")
-        .groupBy("day", "event")
+        totals.groupBy("day", "event")
         .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("user").alias("users"),
-            F.zeroifnull(F.sum(finite_amount())).alias("amount_sum"),
+            F.sum("events").alias("events"),
+            F.sum("users").alias("users"),
+            F.coalesce(*exact, F.sum("amount_sum")).alias("amount_sum"),
         )
+        .where(F.col("events") > 0)
     )

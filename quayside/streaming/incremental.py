@@ -1,18 +1,23 @@
-"""Two ways to keep a Parquet table current from a stream, however late its rows arrive.
+"""Three ways to keep a Parquet table current from a stream, however late its rows arrive.
 
 A watermark would drop late rows, and without one Spark's state store would grow for ever. So the
-state lives in partitioned Parquet, and a micro-batch rewrites only the partitions it touches.
+state lives in partitioned Parquet. Small totals are merged in place, large tables get each batch's
+changes beside them, and what cannot be merged is worked out again for the batch's own keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.functions.clock import DAY_MS, day_of_millis
+from quayside.operators.skew import broadcast_if_small
+from quayside.sinks.deltas import DeltaTable
 from quayside.sinks.merge import merge_partitions, partition_values
 from quayside.sinks.tables import read_partitions, replace_partitions
 from quayside.storage import cached
@@ -28,15 +33,14 @@ def keep_merged(
     checkpoint: str,
     *,
     by: str,
-    summarise: Step | None = None,
+    summarise: Callable[[DataFrame, int], DataFrame] | None = None,
     present: Step | None = None,
-    reopen: Callable[[DataFrame], set] | None = None,
 ) -> DataStreamWriter:
-    """Merge each micro-batch into a table partitioned ``by`` a column that ``combine`` yields.
+    """Merge each micro-batch into a small table in folders ``by`` a column that ``combine`` yields.
 
     ``combine`` must accept its own output. It also reduces each batch before the merge, unless
     ``summarise`` does. With ``present`` the merged rows stay beside the checkpoint, and the output
-    is what it makes of each partition. ``reopen`` names further partitions that changes affect.
+    is what it makes of each partition.
     """
     state = output if present is None else f"{checkpoint}/merged"
 
@@ -44,19 +48,19 @@ def keep_merged(
         if batch_id == 0:
             return replace_partitions(changes, state, by)
         with cached(changes):
-            touched = partition_values(changes, by) | (reopen(changes) if reopen else set())
+            touched = partition_values(changes, by)
             merge_partitions(
                 changes.sparkSession,
                 state,
                 by,
                 touched,
-                lambda stored: combine(stored.unionByName(changes)),
+                lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)),
                 merge_id=f"batch-{batch_id}",
             )
         return touched
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = merge((summarise or combine)(batch), batch_id)
+        touched = merge(summarise(batch, batch_id) if summarise else combine(batch), batch_id)
         if present is not None:
             merged = read_partitions(batch.sparkSession, state, by, touched)
             replace_partitions(present(merged), output, by, covering=touched)
@@ -64,40 +68,78 @@ def keep_merged(
     return each_batch(rows, write, checkpoint, output)
 
 
-def keep_recomputed(
-    rows: DataFrame,
-    summarise: Callable[[DataFrame, int], DataFrame],
-    finish: Step,
-    output: str,
-    checkpoint: str,
-    *,
-    days_back: int = 0,
-    days_ahead: int = 0,
-) -> DataStreamWriter:
-    """Log a summary of each micro-batch by ``day``, then ``finish`` the affected days anew.
+def keep_changes(rows: DataFrame, table: DeltaTable, checkpoint: str) -> DataStreamWriter:
+    """Add each micro-batch to a large table, reduced by the table's own way of combining rows."""
 
-    This suits results that cannot be merged, such as distinct counts. A day's result may depend on
-    the log of ``days_back`` days before it and ``days_ahead`` days after it.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.add(table.combine(batch), batch_id)
+
+    return each_batch(rows, write, checkpoint, table.path)
+
+
+@dataclass(frozen=True)
+class KeyLog:
+    """A log of summaries by ``keys`` and time ``slot``, from which a batch recalls its own keys.
+
+    A slot is the start of ``slot_ms`` milliseconds. The result for a key and slot may depend on
+    that key's rows of ``back`` slots before it and ``ahead`` slots after it.
     """
-    log = day_log_path(checkpoint)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summary = summarise(batch, batch_id).withColumn("log_batch", F.lit(batch_id).cast("long"))
-        logged = replace_partitions(summary, log, "day", "log_batch")
-        affected = _widened(logged, days_ahead, days_back)
-        needed = _widened(affected, days_back, days_ahead)
-        results = finish(read_partitions(batch.sparkSession, log, "day", needed))
-        if needed != affected:
-            results = results.where(F.col("day").isin(*affected))
-        replace_partitions(results, output, "day", covering=affected)
+    path: str
+    keys: Sequence[str]
+    slot_ms: int
+    back: int = 0
+    ahead: int = 0
+
+    @property
+    def _table(self) -> DeltaTable:
+        return DeltaTable(self.path, "day")
+
+    def recall(self, summary: DataFrame, batch_id: int) -> DataFrame:
+        """Log a summary; return it and the earlier rows in reach, each with its ``log_batch``."""
+        stamps = {"day": day_of_millis(F.col("slot")), "log_batch": F.lit(batch_id).cast("long")}
+        logged = self._table.add(summary.withColumns(stamps), batch_id)
+        reach = self.back + self.ahead
+        more = -(-reach * self.slot_ms // DAY_MS)
+        days = {day + timedelta(shift) for day in logged for shift in range(-more, more + 1)}
+        return self._near(self._table.stored(summary.sparkSession, days), batch_id, reach, reach)
+
+    def affected(self, results: DataFrame, batch_id: int) -> DataFrame:
+        """The results that a batch can have changed; only for those has it recalled all rows."""
+        return self._near(results, batch_id, self.ahead, self.back)
+
+    def _near(self, rows: DataFrame, batch_id: int, before: int, after: int) -> DataFrame:
+        def cell(shift: int) -> Column:
+            return F.xxhash64(*self.keys, F.col("slot") + shift * self.slot_ms)
+
+        if batch_id == 0:
+            return rows
+        cells = F.explode(F.array(*map(cell, range(-before, after + 1)))).alias("_cell")
+        own = self._table.added(rows.sparkSession, batch_id).select(cells)
+        return rows.join(broadcast_if_small(own), cell(0) == F.col("_cell"), "semi")
 
-    return each_batch(rows, write, checkpoint, output)
 
+def revised_table(path: str, *ids: str) -> DeltaTable:
+    """A table by ``day`` in which, of rows with equal ``ids``, the highest ``version`` counts."""
 
-def day_log_path(checkpoint: str) -> str:
-    """Where :func:`keep_recomputed` keeps its log, in folders by ``day`` and ``log_batch``."""
-    return f"{checkpoint}/day_log"
+    def latest(rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*(name for name in rows.columns if name not in ids)), "version")
+        return rows.groupBy(*ids).agg(row.alias("_row")).select("*", "_row.*").select(*rows.columns)
 
+    return DeltaTable(path, "day", latest)
+
+
+def keep_recomputed(
+    rows: DataFrame, summarise: Step, finish: Step, log: KeyLog, table: DeltaTable, checkpoint: str
+) -> DataStreamWriter:
+    """Log a summary of each micro-batch, and ``finish`` anew the keys and slots that it touches.
+
+    Both steps yield the log's keys and ``slot``. The results go to a :func:`revised_table`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        results = log.affected(finish(log.recall(summarise(batch), batch_id)), batch_id)
+        stamps = {"day": day_of_millis(F.col("slot")), "version": F.lit(batch_id).cast("long")}
+        table.add(results.withColumns(stamps), batch_id)
 
-def _widened(days: Iterable[date], before: int, after: int) -> set[date]:
-    return {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
+    return each_batch(rows, write, checkpoint, table.path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,6 +17,7 @@ from quayside.streaming.incremental import keep_merged
 
 # A frequent-items sketch of n counters errs by under 3.5 / n of the stream.
 _COUNTERS_PER_HOT_KEY = 20
+_SKETCHES_PER_MERGE = 256
 
 
 def topic_health(
@@ -97,11 +98,21 @@ def hot_keys(
     counters = math.ceil(_COUNTERS_PER_HOT_KEY / min_share)
     cutoff = 0.75 * min_share
 
-    def sketched(rows: DataFrame, function: str, column: str) -> DataFrame:
+    def sketched(rows: GroupedData, function: str, column: str) -> DataFrame:
         return rows.agg(
             F.call_function(function, F.col(column), F.lit(counters)).alias("sketch"),
             F.sum("messages").alias("messages"),
-        ).withColumn("bucket", F.lit(0))
+        )
+
+    def combine(states: DataFrame) -> DataFrame:
+        merged = sketched(states.groupBy("bucket"), "approx_top_k_combine", "sketch")
+        return merged.select("sketch", "messages", "bucket")
+
+    def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
+        # The tasks' sketches are merged in groups first, so that no task gets them all.
+        grouped = batch.withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        groups = sketched(grouped.groupBy("group"), "approx_top_k_accumulate", "key_hex")
+        return combine(groups.withColumn("bucket", F.lit(0)))
 
     def present(state: DataFrame) -> DataFrame:
         top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(counters))
@@ -114,10 +125,10 @@ def hot_keys(
     keyed = messages.where(F.col("key").isNotNull())
     return keep_merged(
         keyed.select(F.hex("key").alias("key_hex"), F.lit(1).alias("messages")),
-        lambda states: sketched(states, "approx_top_k_combine", "sketch"),
+        combine,
         output,
         checkpoint,
         by="bucket",
-        summarise=lambda batch: sketched(batch, "approx_top_k_accumulate", "key_hex"),
+        summarise=summarise,
         present=present,
     )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.functions.clock import DAY_MS, MICROS_PER_MS, MINUTE_MS, day_of, floor_to
+from quayside.functions.clock import MICROS_PER_MS, MINUTE_MS, floor_to
 from quayside.operators.codecs import WireFormat
 from quayside.schemas import EVENT, MESSAGE_ID
-from quayside.streaming.incremental import keep_recomputed
+from quayside.streaming.incremental import KeyLog, keep_recomputed, revised_table
 
-_CONTENT = ("value", "key", "topic")
+_CELL = ("digest", "slot")
 
 
 def drop_resends(
@@ -24,35 +24,38 @@ def drop_resends(
 ) -> DataStreamWriter:
     """Land, by day, every message that does not follow a copy of itself within ``within_ms``.
 
-    Copies have the same topic, key and value. An original that arrives after its resend takes the
-    resend's place. In a time slot of ``within_ms`` only the first copy can be an original, so a
-    looping producer is reduced to one row per slot before the shuffle.
+    Copies have the same digest of topic, key and value. An original that arrives after its resend
+    takes the resend's place. In a time slot of ``within_ms`` only the first copy can be an
+    original, so a looping producer is reduced to one row per slot before the shuffle.
     """
-    within = within_ms * MICROS_PER_MS
 
-    def per_slot(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("slot", *_CONTENT).agg(
-            F.min("first").alias("first"), F.max("last_sent").alias("last_sent")
-        )
-
-    def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
-        return per_slot(batch).withColumn("day", day_of("first.kafka_ts"))
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*_CELL).agg(F.min("first").alias("first"), F.max("sent").alias("sent"))
 
     def finish(log: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*_CONTENT).orderBy("first")
-        latest_copy = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = Window.partitionBy("digest").orderBy("first")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        pause = F.unix_micros("first.kafka_ts") - F.max("sent").over(earlier)
         return (
-            log.withColumn("pause", F.unix_micros("first.kafka_ts") - latest_copy)
-            .where(F.col("pause").isNull() | (F.col("pause") > within))
-            .select("topic", "first.*", "day")
-            .select(*EVENT.names, *MESSAGE_ID, "kafka_ts", "day")
+            log.withColumn("resent", F.coalesce(pause <= within_ms * MICROS_PER_MS, F.lit(False)))
+            .withColumn("opens_slot", ~F.max("slot").over(earlier).eqNullSafe(F.col("slot")))
+            .where("opens_slot")
+            .select(*_CELL, "first.*", "resent")
         )
 
+    content = F.concat_ws(":", F.isnull("key"), F.sha2("key", 256), F.sha2("value", 256), "topic")
     copies = wire.events(messages, "key", "value").select(
-        *_CONTENT,
-        floor_to(F.unix_micros("kafka_ts"), within).alias("slot"),
-        F.struct("kafka_ts", "partition", "offset", *EVENT.names).alias("first"),
-        F.unix_micros("kafka_ts").alias("last_sent"),
+        F.substring(F.unhex(F.sha2(content, 256)), 1, 16).alias("digest"),
+        floor_to(F.unix_millis("kafka_ts"), within_ms).alias("slot"),
+        F.struct("kafka_ts", *MESSAGE_ID, *EVENT.names).alias("first"),
+        F.unix_micros("kafka_ts").alias("sent"),
     )
-    days_back = -(-within_ms // DAY_MS)
-    return keep_recomputed(copies, summarise, finish, output, checkpoint, days_back=days_back)
+    log = KeyLog(f"{checkpoint}/log", ["digest"], within_ms, back=1)
+    table = revised_table(output, *_CELL)
+    return keep_recomputed(copies, summarise, finish, log, table, checkpoint)
+
+
+def read_originals(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`drop_resends` keeps."""
+    firsts = revised_table(path, *_CELL).read(spark)
+    return firsts.where(~F.col("resent")).select(*EVENT.names, *MESSAGE_ID, "kafka_ts")

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.functions.clock import HOUR_MS, day_of_millis, floor_to, is_plausible
 from quayside.functions.events import finite_amount, is_purchase
 from quayside.operators.codecs import WireFormat
-from quayside.streaming.incremental import keep_merged, keep_recomputed
+from quayside.schemas import EVENT
+from quayside.streaming.incremental import KeyLog, keep_merged
 
 
 def hourly_totals(
@@ -18,24 +19,46 @@ def hourly_totals(
     """Keep the events, exact distinct users and amount of each UTC hour and event type."""
 
     def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
-        per_user = batch.groupBy("hour_start", "event", "user").agg(
-            F.count("*").alias("events"), F.sum(finite_amount()).alias("amount_sum")
-        )
-        return per_user.withColumn("day", day_of_millis(F.col("hour_start")))
+        added = added_totals(batch, HOUR_MS, f"{checkpoint}/users", batch_id)
+        return added.withColumnRenamed("slot", "hour_start")
 
-    def finish(log: DataFrame) -> DataFrame:
-        return log.groupBy("day", "hour_start", "event").agg(
-            F.sum("events").alias("events"),
-            F.count_distinct("user").alias("users"),
-            F.zeroifnull(F.sum("amount_sum")).alias("amount_sum"),
-        )
+    def combine(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("events", "users", "amount_sum"))
+        return totals.groupBy("day", "hour_start", "event").agg(*sums)
 
-    events = (
-        wire.events(messages)
-        .where(is_plausible(F.col("ts")))
-        .select(floor_to(F.col("ts"), HOUR_MS).alias("hour_start"), "event", "user", "amount")
+    events = wire.events(messages).select(*EVENT.names, F.lit(1).alias("events"))
+    return keep_merged(events, combine, output, checkpoint, by="day", summarise=summarise)
+
+
+def added_totals(batch: DataFrame, slot_ms: int, log_path: str, batch_id: int) -> DataFrame:
+    """What a batch adds to the events, distinct users and amount of each ``slot`` and event type.
+
+    A row counts as its number of ``events``, which is -1 for one that is taken back. Whether a user
+    is new in a slot is looked up in a log, for the batch's own users only.
+    """
+    per_user = (
+        batch.where(is_plausible(F.col("ts")))
+        .groupBy(floor_to(F.col("ts"), slot_ms).alias("slot"), "event", "user")
+        .agg(F.sum("events").alias("events"), F.sum(finite_amount() * F.col("events")).alias("sum"))
+    )
+    is_own = F.col("log_batch") == batch_id
+    was_there, is_there = ((n > 0).cast("int") for n in (F.col("before"), F.col("after")))
+    return (
+        KeyLog(log_path, ["user", "event"], slot_ms)
+        .recall(per_user, batch_id)
+        .groupBy("day", "slot", "event", "user")
+        .agg(
+            F.sum(F.when(is_own, 0).otherwise(F.col("events"))).alias("before"),
+            F.sum("events").alias("after"),
+            F.sum(F.when(is_own, F.col("sum"))).alias("sum"),
+        )
+        .groupBy("day", "slot", "event")
+        .agg(
+            F.sum(F.col("after") - F.col("before")).alias("events"),
+            F.sum(F.when(F.isnotnull("user"), is_there - was_there).otherwise(0)).alias("users"),
+            F.zeroifnull(F.sum("sum")).alias("amount_sum"),
+        )
     )
-    return keep_recomputed(events, summarise, finish, output, checkpoint)
 
 
 def sliding_revenue(

@@ -1,11 +1,14 @@
-"""Jobs that keep one row per key up to date from a stream of messages."""
+"""Jobs that keep one row per key up to date from a stream of messages.
+
+A micro-batch writes only its own changes. Read each table with the ``read_`` function of its job.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,8 +16,9 @@ from quayside.functions.events import event_day, is_complete, is_purchase, reven
 from quayside.operators.codecs import WireFormat
 from quayside.operators.envelope import is_tombstone
 from quayside.schemas import EVENT, MESSAGE_ID
+from quayside.sinks.deltas import DeltaTable
 from quayside.sinks.merge import DEFAULT_BUCKETS, bucket_of, settle_buckets
-from quayside.streaming.incremental import keep_merged
+from quayside.streaming.incremental import keep_changes
 
 
 def latest_per_key(
@@ -27,33 +31,25 @@ def latest_per_key(
 ) -> DataStreamWriter:
     """Keep the latest event of each topic and message key; a tombstone deletes its key.
 
-    Tombstones are remembered beside the checkpoint, so an older message that arrives afterwards
-    cannot revive a key.
+    Tombstones are remembered, so an older message that arrives afterwards cannot revive a key.
     """
     buckets = settle_buckets(messages.sparkSession, checkpoint, buckets)
     bucket = bucket_of("topic", "key", buckets=buckets)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key", "topic").agg(F.max("latest").alias("latest")).select("*", bucket)
-
-    def present(state: DataFrame) -> DataFrame:
-        return state.where(F.col("latest.data").isNotNull()).select(
-            "topic",
-            "key",
-            "latest.data.*",
-            "latest.partition",
-            "latest.offset",
-            "latest.kafka_ts",
-            "bucket",
-        )
-
     version = F.struct(F.col("timestamp").alias("kafka_ts"), "partition", "offset", "data")
     versions = (
         wire.decode(messages.where(F.col("key").isNotNull()), EVENT)
         .where(F.col("data").isNotNull() | is_tombstone())
-        .select("topic", "key", version.alias("latest"))
+        .select("topic", "key", bucket, version.alias("latest"))
+    )
+    return keep_changes(versions, DeltaTable(output, "bucket", _latest), checkpoint)
+
+
+def read_latest_per_key(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`latest_per_key` keeps."""
+    versions = DeltaTable(path, "bucket", _latest).read(spark)
+    return versions.where(F.col("latest.data").isNotNull()).select(
+        "topic", "key", "latest.data.*", "latest.partition", "latest.offset", "latest.kafka_ts"
     )
-    return keep_merged(versions, combine, output, checkpoint, by="bucket", present=present)
 
 
 def user_totals(
@@ -64,22 +60,14 @@ def user_totals(
     *,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
-    """Keep each user's events, purchases, revenue, first time and ``last`` message."""
+    """Keep each user's events, purchases, revenue, first and last time and last event."""
     bucket = bucket_of("user", buckets=settle_buckets(messages.sparkSession, checkpoint, buckets))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("user").agg(
-            *(F.sum(name).alias(name) for name in ("events", "purchases", "revenue")),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last").alias("last"),
-        )
-        return totals.select("*", bucket)
-
     single = (
         wire.events(messages)
         .where(F.col("user").isNotNull() & F.col("ts").isNotNull())
         .select(
             "user",
+            bucket,
             F.lit(1).alias("events"),
             is_purchase().cast("int").alias("purchases"),
             revenue().alias("revenue"),
@@ -87,7 +75,13 @@ def user_totals(
             F.struct("ts", *MESSAGE_ID, "event").alias("last"),
         )
     )
-    return keep_merged(single, combine, output, checkpoint, by="bucket")
+    return keep_changes(single, DeltaTable(output, "bucket", _totals), checkpoint)
+
+
+def read_user_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`user_totals` keeps."""
+    last = {"last_ts": F.col("last.ts"), "last_event": F.col("last.event")}
+    return DeltaTable(path, "bucket", _totals).read(spark).withColumns(last).drop("last", "bucket")
 
 
 def distinct_events(
@@ -99,13 +93,6 @@ def distinct_events(
     """
     copies = {wire: f"{wire.name}_copies" for wire in streams}
 
-    def combine(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*EVENT.names).agg(
-            *(F.sum(name).alias(name) for name in copies.values()),
-            F.min("first_kafka_ts").alias("first_kafka_ts"),
-        )
-        return totals.withColumn("day", event_day())
-
     def single_copies(wire: WireFormat) -> DataFrame:
         complete = wire.events(streams[wire]).where(is_complete())
         return complete.select(
@@ -115,4 +102,33 @@ def distinct_events(
         )
 
     arrivals = reduce(DataFrame.unionByName, map(single_copies, streams))
-    return keep_merged(arrivals, combine, output, checkpoint, by="day")
+    return keep_changes(arrivals, DeltaTable(output, "day", _copies), checkpoint)
+
+
+def read_distinct_events(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`distinct_events` keeps."""
+    return DeltaTable(path, "day", _copies).read(spark).drop("day")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key", "topic", "bucket").agg(F.max("latest").alias("latest"))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user", "bucket").agg(
+        *map(_summed, ("events", "purchases", "revenue")),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last").alias("last"),
+    )
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy(*EVENT.names).agg(
+        *(_summed(name) for name in rows.columns if name.endswith("_copies")),
+        F.min("first_kafka_ts").alias("first_kafka_ts"),
+    )
+    return totals.withColumn("day", event_day())
+
+
+def _summed(name: str) -> Column:
+    return F.sum(name).alias(name)

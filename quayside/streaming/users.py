@@ -1,13 +1,16 @@
-"""Jobs that follow what each user does. All split a user's events by time before any window."""
+"""Jobs that follow what each user does. All split a user's events by time before any window.
+
+Sessions, carts and alerts are kept as changes. Read each with the ``read_`` function of its job.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside import storage
-from quayside.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, day_of_millis, floor_to
+from quayside.functions.clock import HOUR_MS, MINUTE_MS, day_of_millis, floor_to
 from quayside.functions.events import (
     VISIT_GAP_MS,
     finite_amount,
@@ -15,15 +18,16 @@ from quayside.functions.events import (
     is_user_activity,
     revenue,
 )
+from quayside.operators import skew
 from quayside.operators.codecs import WireFormat
 from quayside.operators.history import first_copies
 from quayside.operators.ordered import block_of
 from quayside.operators.periods import join_periods
-from quayside.operators.skew import look_up
 from quayside.schemas import MESSAGE_ID, TOPIC_PARTITION
-from quayside.sinks.tables import land_batch, read_table
+from quayside.sinks.deltas import DeltaTable
+from quayside.sinks.tables import land_batch
 from quayside.streaming.batches import each_batch
-from quayside.streaming.incremental import keep_merged, keep_recomputed
+from quayside.streaming.incremental import KeyLog, keep_changes, keep_recomputed, revised_table
 
 # A stuck clock gives any number of events one time, so an instant is cut into blocks of offsets.
 _INSTANT = ["ts", "user", *TOPIC_PARTITION, "block"]
@@ -38,26 +42,6 @@ def sessions(
     gap_ms: int = VISIT_GAP_MS,
 ) -> DataStreamWriter:
     """Keep each user's sessions, in folders by the day they end. A late event may join two."""
-
-    def combine(periods: DataFrame) -> DataFrame:
-        joined = join_periods(periods, "user", gap_ms, "events", "purchases", "revenue")
-        return joined.withColumn("day", day_of_millis(F.col("end_ts")))
-
-    def spans_by_day(periods: DataFrame) -> list[Row]:
-        return periods.groupBy("day").agg(F.min("start_ts"), F.max("end_ts")).collect()
-
-    def days_in_reach(changes: DataFrame) -> set:
-        reach = [(start - gap_ms, end + gap_ms) for _, start, end in spans_by_day(changes)]
-        if not reach:
-            return set()
-        stored = read_table(changes.sparkSession, output)
-        recent = stored.where(F.col("day") >= day_of_millis(F.lit(min(reach)[0])))
-        return {
-            day
-            for day, start, end in spans_by_day(recent)
-            if any(start <= until and since <= end for since, until in reach)
-        }
-
     moments = (
         wire.events(messages)
         .where(is_user_activity())
@@ -70,7 +54,24 @@ def sessions(
             revenue().alias("revenue"),
         )
     )
-    return keep_merged(moments, combine, output, checkpoint, by="day", reopen=days_in_reach)
+    job = keep_changes(moments, _session_table(output, gap_ms), checkpoint)
+    if storage.settle_text(messages.sparkSession, f"{output}/_gap", str(gap_ms)) != str(gap_ms):
+        raise ValueError(f"the sessions in {output} were made with another gap than {gap_ms} ms")
+    return job
+
+
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`sessions` keeps."""
+    gap_ms = int(storage.read_text(spark, f"{path}/_gap"))
+    return _session_table(path, gap_ms).read(spark).drop("day")
+
+
+def _session_table(path: str, gap_ms: int) -> DeltaTable:
+    def combine(periods: DataFrame) -> DataFrame:
+        joined = join_periods(periods, "user", gap_ms, "events", "purchases", "revenue")
+        return joined.withColumn("day", day_of_millis(F.col("end_ts")))
+
+    return DeltaTable(path, "day", combine)
 
 
 def cart_outcomes(
@@ -84,8 +85,8 @@ def cart_outcomes(
     """Keep every add-to-cart with the user's next purchase within ``wait_ms``, or as abandoned."""
     is_cart = F.col("event") == "add_to_cart"
 
-    def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("day", day_of_millis(F.col("ts")))
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("slot", floor_to(F.col("ts"), wait_ms))
 
     def finish(log: DataFrame) -> DataFrame:
         placed = log.withColumn("block", block_of("offset"))
@@ -96,7 +97,7 @@ def cart_outcomes(
             F.col("ts").alias("cart_ts"),
             "purchase_ts",
             F.col("purchase_ts").isNull().alias("abandoned"),
-            "day",
+            "slot",
         )
 
     events = (
@@ -104,8 +105,14 @@ def cart_outcomes(
         .where(is_user_activity() & (is_cart | is_purchase()))
         .select(*MESSAGE_ID, "user", "event", "ts")
     )
-    days_ahead = -(-wait_ms // DAY_MS)
-    return keep_recomputed(events, summarise, finish, output, checkpoint, days_ahead=days_ahead)
+    log = KeyLog(f"{checkpoint}/log", ["user"], wait_ms, ahead=1)
+    table = revised_table(output, *reversed(MESSAGE_ID))
+    return keep_recomputed(events, summarise, finish, log, table, checkpoint)
+
+
+def read_cart_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`cart_outcomes` keeps."""
+    return revised_table(path, *reversed(MESSAGE_ID)).read(spark).drop("slot", "day", "version")
 
 
 def _next_purchases(events: DataFrame, wait_ms: int) -> DataFrame:
@@ -130,9 +137,9 @@ def burst_alerts(
 ) -> DataStreamWriter:
     """Keep the hours in which a user sent at least ``min_load`` events within one minute."""
 
-    def summarise(batch: DataFrame, batch_id: int) -> DataFrame:
+    def summarise(batch: DataFrame) -> DataFrame:
         instants = batch.groupBy("user", "ts").agg(F.count("*").alias("events"))
-        return instants.withColumn("day", day_of_millis(F.col("ts")))
+        return instants.withColumn("slot", floor_to(F.col("ts"), HOUR_MS))
 
     def finish(log: DataFrame) -> DataFrame:
         # An hour's last minute is also shown to the next hour, whose loads reach back to it.
@@ -149,11 +156,18 @@ def burst_alerts(
             .where((F.col("ts") >= F.col("hour_start")) & (F.col("load") >= min_load))
             .groupBy("user", "hour_start")
             .agg(F.min("ts").alias("first_ts"), F.max("load").alias("peak_load"))
-            .withColumn("day", day_of_millis(F.col("hour_start")))
+            .withColumn("slot", F.col("hour_start"))
         )
 
     events = wire.events(messages).where(is_user_activity()).select("user", "ts")
-    return keep_recomputed(events, summarise, finish, output, checkpoint, days_back=1)
+    log = KeyLog(f"{checkpoint}/log", ["user"], HOUR_MS, back=1)
+    table = revised_table(output, "user", "hour_start")
+    return keep_recomputed(events, summarise, finish, log, table, checkpoint)
+
+
+def read_burst_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`burst_alerts` keeps."""
+    return revised_table(path, "user", "hour_start").read(spark).drop("slot", "day", "version")
 
 
 def enrich_purchases(
@@ -162,16 +176,24 @@ def enrich_purchases(
     """Land each purchase with its buyer's totals from the history in ``landed``.
 
     The totals are taken at the first start and kept with the checkpoint, so that no batch reads
-    the history again and a replayed batch gives the same rows.
+    the history again and a replayed batch gives the same rows. If they are too large to broadcast,
+    a batch first picks out its own buyers.
     """
     buyers = storage.snapshot(
         messages.sparkSession, f"{checkpoint}/buyers", lambda: _buyer_history(landed)
     )
+    is_small = skew.fits_broadcast(buyers)
+
+    def with_buyers(batch: DataFrame) -> DataFrame:
+        if is_small:
+            return batch.join(F.broadcast(buyers), "user", "left")
+        users = skew.broadcast_if_small(batch.select("user").distinct())
+        return skew.look_up(batch, buyers.join(users, "user", "semi"), ["user"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with storage.cached(batch):
-            known = look_up(batch, buyers, ["user"])
-            land_batch(known.fillna(0, ["history_events", "history_purchases"]), batch_id, output)
+            known = with_buyers(batch).fillna(0, ["history_events", "history_purchases"])
+            land_batch(known, batch_id, output)
 
     purchases = wire.events(messages).where(is_purchase()).select(*MESSAGE_ID, "user", "amount")
     return each_batch(purchases, write, checkpoint, output)
