@@ -8,16 +8,20 @@ import signal
 import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from quayside.avro_schemas import parse_schema, schema_json
 from quayside.operators.codecs import WIRE_FORMATS
 from quayside.plans.catalog import all_plans
 from quayside.schemas import EVENT
 from quayside.session import build_session
 from quayside.sinks.tables import create_table, read_table
 from quayside.sinks.topics import FolderSink, KafkaSink, MessageSink
+from quayside.sources.backlog import Backlog
 from quayside.sources.files import stream_parquet
 from quayside.sources.generator import DEFAULT_RATE, event_stream
 from quayside.sources.topics import EARLIEST, LATEST, FolderSource, KafkaSource, MessageSource
@@ -44,6 +48,16 @@ _MESSAGE_JOBS = {
     "topic-silences": monitors.topic_silences,
 }
 
+# The jobs that write each batch's changes only, with the functions that read their tables.
+_READERS = {
+    "burst-alerts": users.read_burst_alerts,
+    "cart-outcomes": users.read_cart_outcomes,
+    "drop-resends": resends.read_originals,
+    "latest-per-key": upserts.read_latest_per_key,
+    "sessions": users.read_sessions,
+    "user-totals": upserts.read_user_totals,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -64,19 +78,32 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    landing = command("ingest", _ingest, _consumer_options)
+    landing = command("ingest", _ingest, _consumer_options, _schema_option)
     landing.add_argument("--output", required=True, help="folder of the landed table")
-    landing.add_argument("--rejects", help="land strictly and keep bad messages in this table")
+    mode = landing.add_mutually_exclusive_group()
+    mode.add_argument("--rejects", help="land strictly and keep bad messages in this table")
+    mode.add_argument(
+        "--append",
+        action="store_true",
+        help="go on in a table of any checkpoint; a replayed batch then lands twice",
+    )
 
     following = command("follow", _follow, _consumer_options)
     following.add_argument("job", choices=sorted([*_EVENT_JOBS, *_MESSAGE_JOBS]))
     following.add_argument("--output", required=True, help="folder of the table to keep")
 
-    mirroring = command("transcode", _transcode, _consumer_options, _destination_options)
+    exporting = command("export", _export)
+    exporting.add_argument("job", choices=_READERS)
+    exporting.add_argument("table", help="folder of the table that the job keeps")
+    exporting.add_argument("--output", help="new table for the rows; without it some rows print")
+
+    mirroring = command(
+        "transcode", _transcode, _consumer_options, _destination_options, _schema_option
+    )
     mirroring.add_argument("--to-format", required=True, choices=WIRE_FORMATS)
     mirroring.add_argument("--rejects", required=True, help="table for what cannot be converted")
 
-    sending = command("publish", _publish, _destination_options, _producer_options)
+    sending = command("publish", _publish, _destination_options, _producer_options, _schema_option)
     sending.add_argument("--events", required=True, help="Parquet table of events")
     mode = sending.add_mutually_exclusive_group()
     mode.add_argument("--checkpoint", help="follow the table as a stream, with progress kept here")
@@ -91,8 +118,19 @@ def build_parser() -> ArgumentParser:
     running.add_argument("plan", choices=all_plans(), metavar="plan", help="see: quayside plans")
     running.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
     running.add_argument("--output", help="new table for the result; without it some rows print")
+    running.add_argument("--cutoff", help="for a plan that learns: the UTC date that ends the past")
 
     command("plans", _list_plans)
+    command("schema", _print_schema)
+    for talking in (landing, following, mirroring, sending, generating):
+        talking.add_argument(
+            "--kafka-option",
+            action="append",
+            default=[],
+            type=_assignment,
+            metavar="NAME=VALUE",
+            help="further option for the connector, such as kafka.security.protocol=SSL",
+        )
     return parser
 
 
@@ -104,21 +142,41 @@ def message_source(spark: SparkSession, options: Namespace) -> MessageSource:
     asked = {"start": start, "max_messages": options.max_messages}
     settings = {name: value for name, value in asked.items() if value is not None}
     if options.folder:
-        if options.topic or options.min_partitions:
-            raise SystemExit("--topic and --min-partitions apply only with --bootstrap")
+        for name in ("topic", "min_partitions", "partitions", "skip_lost_offsets"):
+            if getattr(options, name):
+                raise SystemExit(f"--{name.replace('_', '-')} applies only with --bootstrap")
+        if options.max_messages and options.command == "follow":
+            raise SystemExit("follow takes a folder file by file; leave out --max-messages")
         if options.max_messages and not options.drain:
             raise SystemExit("--max-messages covers only what a folder holds now; add --drain")
         return FolderSource(options.folder, **settings)
     if not options.topic:
         raise SystemExit("--bootstrap needs --topic")
     return KafkaSource(
-        options.bootstrap, options.topic, min_partitions=options.min_partitions, **settings
+        options.bootstrap,
+        options.topic,
+        min_partitions=options.min_partitions,
+        partition_counts={topic: int(count) for topic, count in options.partitions},
+        extra_options=dict(options.kafka_option),
+        skip_lost_offsets=options.skip_lost_offsets,
+        **settings,
     )
 
 
 def message_sink(options: Namespace) -> MessageSink:
     """The broker or folder that a producer's options name."""
-    return FolderSink(options.to_folder) if options.to_folder else KafkaSink(options.to_bootstrap)
+    if options.to_folder:
+        return FolderSink(options.to_folder)
+    return KafkaSink(options.to_bootstrap, dict(options.kafka_option))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _schema_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--schema", help="file with an Avro schema as JSON, if not the event's")
 
 
 def _consumer_options(parser: ArgumentParser) -> None:
@@ -132,6 +190,17 @@ def _consumer_options(parser: ArgumentParser) -> None:
         help="earliest (a folder's default), latest (a broker's default), "
         "or a table of topic, partition and next_offset",
     )
+    parser.add_argument(
+        "--partitions",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="TOPIC=COUNT",
+        help="a topic's number of partitions; those that a start table lacks are read in full",
+    )
+    parser.add_argument(
+        "--skip-lost-offsets", action="store_true", help="go on where messages have expired unread"
+    )
     parser.add_argument("--max-messages", type=int, help="limit per batch; 100 on a broker")
     parser.add_argument("--min-partitions", type=int, help="read the broker with this many tasks")
     parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
@@ -160,12 +229,14 @@ def _producer_options(parser: ArgumentParser) -> None:
 def _ingest(options: Namespace) -> None:
     """Land topics in a Parquet table, one folder per micro-batch."""
     messages, wire = _messages(options), WIRE_FORMATS[options.format]
+    output, checkpoint, schema = options.output, options.checkpoint, _schema(options)
     if options.rejects:
         job = ingest.ingest_with_quarantine(
-            messages, wire, options.output, options.rejects, options.checkpoint
+            messages, wire, output, options.rejects, checkpoint, schema=schema
         )
     else:
-        job = ingest.ingest(messages, wire, options.output, options.checkpoint)
+        replaces = not options.append
+        job = ingest.ingest(messages, wire, output, checkpoint, schema=schema, idempotent=replaces)
     _start(job, options)
 
 
@@ -179,19 +250,25 @@ def _follow(options: Namespace) -> None:
     _start(job, options)
 
 
+def _export(options: Namespace) -> None:
+    """Give the current rows of a table that is kept as changes, such as sessions or user totals."""
+    _deliver(_READERS[options.job](_session(options), options.table), options)
+
+
 def _transcode(options: Namespace) -> None:
     """Mirror topics in another wire format, under their old keys."""
     source, target = WIRE_FORMATS[options.format], WIRE_FORMATS[options.to_format]
     messages, sink = _messages(options), message_sink(options)
-    job = publish.transcode(messages, source, target, sink, options.rejects, options.checkpoint)
+    folders = options.rejects, options.checkpoint
+    job = publish.transcode(messages, source, target, sink, *folders, schema=_schema(options))
     _start(job, options)
 
 
 def _publish(options: Namespace) -> None:
     """Send a table of events to a topic, once or as the table grows."""
-    spark = _session(options)
+    spark, schema = _session(options), _schema(options)
     if options.checkpoint:
-        _publish_stream(stream_parquet(spark, options.events, EVENT), options)
+        _publish_stream(stream_parquet(spark, options.events, schema), options, schema)
         return
     publish.publish(
         read_table(spark, options.events),
@@ -199,6 +276,7 @@ def _publish(options: Namespace) -> None:
         message_sink(options),
         options.topic,
         key_by=options.key_by,
+        schema=schema,
         rejects=options.rejects,
     )
 
@@ -210,7 +288,14 @@ def _generate(options: Namespace) -> None:
 
 def _run_plan(options: Namespace) -> None:
     """Run an audit, repair, report or other plan over a folder of tables."""
-    result = all_plans()[options.plan](_session(options), options.data_dir)
+    plan = all_plans()[options.plan]
+    settings = {"cutoff": options.cutoff} if options.cutoff else {}
+    if not settings.keys() <= inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{options.plan} takes no cutoff")
+    _deliver(plan(_session(options), options.data_dir, **settings), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         create_table(result, options.output)
     else:
@@ -223,19 +308,28 @@ def _list_plans(options: Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}")
 
 
+def _print_schema(options: Namespace) -> None:
+    """Print the event's Avro schema as JSON, which other consumers need to read bare datums."""
+    print(schema_json(EVENT))
+
+
+def _schema(options: Namespace) -> StructType:
+    return parse_schema(Path(options.schema).read_text()) if options.schema else EVENT
+
+
 def _session(options: Namespace) -> SparkSession:
     return build_session(f"quayside {options.command}")
 
 
-def _messages(options: Namespace) -> DataFrame:
+def _messages(options: Namespace) -> DataFrame | Backlog:
     spark = _session(options)
     return message_source(spark, options).read(spark, options.checkpoint)
 
 
-def _publish_stream(events: DataFrame, options: Namespace) -> None:
+def _publish_stream(events: DataFrame, options: Namespace, schema: StructType = EVENT) -> None:
     wire, sink = WIRE_FORMATS[options.format], message_sink(options)
     job = publish.publish_stream(
-        events, wire, sink, options.topic, options.checkpoint, key_by=options.key_by
+        events, wire, sink, options.topic, options.checkpoint, key_by=options.key_by, schema=schema
     )
     _start(job, options)
 

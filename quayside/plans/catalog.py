@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import audits, ingestion, insights, learning, live, publishing, repairs
+from quayside.plans import audits, avro, ingestion, insights, learning, live, publishing, repairs
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +20,7 @@ def all_plans() -> dict[str, Plan]:
     """Every plan under its name."""
     return {
         name: function
-        for module in (ingestion, publishing, live, repairs, audits, insights, learning)
+        for module in (ingestion, publishing, avro, live, repairs, audits, insights, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -2,11 +2,10 @@
 SELECT *,
        CASE WHEN ts IS NOT NULL AND amount IS NOT NULL THEN
            {{avro_long_hex(user_size)}} || hex("user") || {{avro_long_hex(event_size)}} || hex(event)
-           || array_to_string([amount_bits[i:i + 1] FOR i IN range(15, 0, -2)], '')
+           || {{avro_double_hex(amount)}}
            || {{avro_long_hex(ts)}}
        END AS datum_hex
 FROM (
-    SELECT *, strlen("user") AS user_size, strlen(event) AS event_size,
-           if(isnan(amount), '7FF8000000000000', hex(amount::BIT::BLOB)) AS amount_bits
+    SELECT *, strlen("user") AS user_size, strlen(event) AS event_size
     FROM $input
 )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import cache
 from random import Random
 
@@ -25,6 +26,13 @@ from tests.samples import (
     moment,
 )
 
+ORDERS = [
+    (LONG_MAX, LONG_MIN, "", math.nan, datetime(1969, 12, 31, 23, 59, 59, 999_500), "é😀"),
+    (1, None, None, None, None, None),
+    (1, 64, "O", -0.5, datetime(2025, 3, 9, 2, 30, 0, 999), "1-URGENT"),
+    (None, 1, "F", 1.0, None, ""),
+]
+
 HOT_USER = "u_guest0"
 USERS = [f"u_user{number:02}" for number in range(8)]
 LABELS = ["view", "click", "add_to_cart", "purchase", "login"]
@@ -83,6 +91,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         ),
         "outbox_events": [_with_nulls(random, event) for event in events + events[:20]],
         "landed_events": _landed(random, json_messages),
+        "orders": ORDERS,
         "batch_ranges": _batch_ranges(random, list(avro_messages)),
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -16,7 +16,7 @@ from quayside.plans.catalog import all_plans
 from quayside.schemas import EVENT
 from quayside.sinks.topics import KafkaSink
 from quayside.sources.topics import KafkaSource
-from tests.samples import Event, add_file, as_avro, as_json, numbered, stored
+from tests.samples import MIDNIGHT, Event, add_file, as_avro, as_json, numbered, stored
 
 
 @pytest.fixture
@@ -63,11 +63,46 @@ def test_strict_ingestion_keeps_rejects(spark, quayside, folders):
     assert stored(spark, folders.rejects, "offset", "reason") == [(1, "no_user")]
 
 
-@pytest.mark.parametrize(("job", "column"), [("user-totals", "events"), ("hot-keys", "messages")])
-def test_a_derived_table_follows_the_topic(spark, quayside, folders, job, column):
+def test_a_derived_table_follows_the_topic(spark, quayside, folders):
     add_file(folders.topic, numbered([as_json(Event())] * 3, key=b"k"))
-    quayside(f"follow {job} --folder @topic --output @output --checkpoint @c --drain")
-    assert stored(spark, folders.output, column) == [(3,)]
+    quayside("follow hot-keys --folder @topic --output @output --checkpoint @c --drain")
+    assert stored(spark, folders.output, "messages") == [(3,)]
+
+
+def test_a_table_kept_as_changes_can_be_exported(spark, quayside, folders):
+    for _ in range(2):
+        add_file(folders.topic, numbered([as_json(Event())] * 3))
+        quayside("follow user-totals --folder @topic --output @totals --checkpoint @c --drain")
+    quayside("export user-totals @totals --output @output")
+    assert stored(spark, folders.output, "events") == [(6,)]
+
+
+def test_two_checkpoints_can_append_to_one_table(spark, quayside, folders):
+    add_file(folders.topic, numbered([as_json(Event())]))
+    for folder in ("@old", "@new"):
+        quayside(f"ingest --folder @topic --output @output --checkpoint {folder} --append --drain")
+    assert stored(spark, folders.output, "offset") == [(0,), (0,)]
+
+
+def test_a_printed_schema_can_be_changed_and_used(spark, quayside, folders, tmp_path, capsys):
+    quayside("schema")
+    schema = json.loads(capsys.readouterr().out)
+    schema["fields"][2]["type"] = ["null", "double"]
+    (tmp_path / "own.avsc").write_text(json.dumps(schema))
+    add_file(tmp_path / "events", [Event(amount=None)], EVENT)
+
+    own = "--format avro --schema @own.avsc"
+    quayside(f"publish --events @events --to-folder @topic --topic shop {own}")
+    limited = "--drain --max-messages 5"
+    quayside(f"ingest --folder @topic --output @output --checkpoint @c {limited} {own}")
+    assert stored(spark, folders.output, *EVENT.names) == [Event(amount=None)]
+
+
+def test_a_plan_that_learns_takes_a_cutoff(spark, quayside, odd_dir, folders):
+    quayside(f"run traffic_forecast {odd_dir} --cutoff 2025-03-10 --output @output")
+    assert stored(spark, folders.output, "hour_start")[0] == (MIDNIGHT,)
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        quayside(f"run consumer_lag {odd_dir} --cutoff 2025-03-10")
 
 
 def test_a_topic_is_mirrored_in_another_format(spark, quayside, folders):
@@ -99,6 +134,22 @@ def test_broker_options_reach_the_source_and_the_sink(spark):
     assert (producer.rps, producer.seed, producer.key_by) == (20, None, "user")
 
 
+def test_a_takeover_names_all_partitions_and_reaches_a_secured_broker(spark, folders):
+    spark.sql("SELECT 'shop' topic, 1 partition, 7L next_offset").write.parquet(folders.output)
+    secure = "--kafka-option kafka.ssl.truststore.location=/a=b"
+    consumer = parse(
+        f"ingest --bootstrap host:1 --topic shop --output o --checkpoint c --start {folders.output}"
+        f" --partitions shop=3 --skip-lost-offsets {secure}"
+    )
+    options = cli.message_source(spark, consumer).options()
+    assert json.loads(options["startingOffsets"]) == {"shop": {"0": -2, "1": 7, "2": -2}}
+    assert options["failOnDataLoss"] == "false"
+    assert options["kafka.ssl.truststore.location"] == "/a=b"
+
+    producer = parse(f"generate --to-bootstrap host:1 --topic shop --checkpoint c {secure}")
+    assert cli.message_sink(producer).options()["kafka.ssl.truststore.location"] == "/a=b"
+
+
 @pytest.mark.parametrize(
     ("origin", "complaint"),
     [

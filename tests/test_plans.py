@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from quayside.operators import skew
 from quayside.plans import run
 from quayside.plans.catalog import all_plans, expected_sql
+from quayside.sinks import deltas
 from quayside.sources.files import BATCH_BYTES_SETTING
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
@@ -22,6 +23,7 @@ EXACT = [name for name, plan in PLANS.items() if expected_sql(plan)]
 # The plans that follow a stream, with the tables that arrive through it.
 STREAMED = {
     "archive_raw_messages": ["mixed_messages"],
+    "avro_error_causes": ["avro_messages"],
     "incremental_daily_totals": ["landed_events"],
     "ingest_avro": ["avro_messages"],
     "ingest_dual_written": ["json_messages", "avro_messages"],
@@ -80,6 +82,11 @@ def resumable_file_by_file(tmp_path, monkeypatch, set_conf) -> None:
     set_conf(BATCH_BYTES_SETTING, "1")
 
 
+@pytest.fixture
+def folding_every_batch(monkeypatch) -> None:
+    monkeypatch.setattr(deltas, "MAX_DELTAS", 1)
+
+
 def assert_plan_matches_sql(spark, data_dir: str, name: str) -> None:
     result = PLANS[name](spark, data_dir)
     # Which micro-batch takes a message is not part of the result.
@@ -130,7 +137,7 @@ def test_stream_survives_late_odd_rows_replays_and_a_restart(spark, tmp_path, si
 
 
 @pytest.mark.parametrize("name", MULTI_STEP)
-@pytest.mark.usefixtures("resumable_file_by_file")
+@pytest.mark.usefixtures("resumable_file_by_file", "folding_every_batch")
 def test_stream_survives_a_crash_after_every_write(spark, tmp_path, monkeypatch, side_by_side):
     write, crashed = DataFrameWriter.parquet, set()
 
@@ -158,10 +165,11 @@ def test_stream_survives_a_crash_after_every_write(spark, tmp_path, monkeypatch,
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_runs_on_empty_tables(spark, tmp_path, side_by_side):
     data_dir = write_tables(tmp_path, dict.fromkeys(run.INPUT_SCHEMAS, ()))
-    # Every pair of sources is compared, and a generated stream never runs below one event a second.
-    always = {"approx_user_overlap": 3, "publish_generated_stream": 4}
+    # Every pair of sources is compared, and the generated stream runs for at least two seconds.
+    always = {"approx_user_overlap": 3}
 
     def check(name: str) -> None:
-        assert len(PLANS[name](spark, data_dir).collect()) == always.get(name, 0)
+        rows = len(PLANS[name](spark, data_dir).collect())
+        assert rows >= 80 if name == "publish_generated_stream" else rows == always.get(name, 0)
 
     side_by_side(check)
