@@ -62,7 +62,8 @@ def require_readable(written: StructType, reader: StructType) -> None:
 
 
 def _parse_field(field: object) -> StructField:
-    if not isinstance(field, dict) or not re.fullmatch(r"(?a)[^\W\d]\w*", str(field.get("name", ""))):
+    name = field.get("name") if isinstance(field, dict) else None
+    if not isinstance(name, str) or not re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"{field!r} is not an Avro field")
     kind = field.get("type")
     optional = isinstance(kind, list) and len(kind) == 2 and kind[0] == "null"

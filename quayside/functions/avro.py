@@ -25,7 +25,14 @@ from quayside.avro_schemas import is_optional
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CAUSES = ["null_value", "cut_off", "negative_length", "overlong_integer", "invalid_utf8", "bad_union"]
+CAUSES = [
+    "null_value",
+    "cut_off",
+    "negative_length",
+    "overlong_integer",
+    "invalid_utf8",
+    "bad_union",
+]
 
 _MAX_LONG_BYTES = 10
 _DOUBLE_BYTES = 8

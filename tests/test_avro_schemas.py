@@ -22,7 +22,8 @@ def record(**fields) -> str:
 def test_schemas_survive_the_way_to_json_and_back():
     assert schema_json(EVENT) == record(user="string", event="string", amount="double", ts="long")
     assert parse_schema(schema_json(EVENT)) == EVENT
-    text = record(a={"type": ["null", "long"], "default": None}, b={"type": "string", "default": ""})
+    optional = {"type": ["null", "long"], "default": None}
+    text = record(a=optional, b={"type": "string", "default": ""})
     assert schema_json(parse_schema(text)) == text
 
 
@@ -46,7 +47,8 @@ def test_an_unsupported_schema_is_refused(text):
 
 
 def test_an_optional_field_is_a_branch_number_and_then_the_value(spark):
-    schema = parse_schema(record(a=["null", "string"], b=["null", "double"], c=["null", "long"], d="long"))
+    text = record(a=["null", "string"], b=["null", "double"], c=["null", "long"], d="long")
+    schema = parse_schema(text)
     rows = {
         (None, None, None, 1): "00000002",
         ("", 1.0, -1, 0): "020002000000000000F03F020100",
@@ -67,10 +69,12 @@ def test_old_and_new_messages_are_read_by_field_name(spark, tmp_path):
     store.register(1, record(gone="string", n="long"))
     store.register(258, record(n="double", added={"type": "string", "default": "none"}))
     # Made up for the test: the last three have an unknown id, a wrong first byte and no header.
-    digits = ["0000000001026106", "0000000102000000000000F03F0262", "000000000900", "0100000001026106", "00"]
+    digits = ["0000000001026106", "0000000102000000000000F03F0262"]
+    digits += ["000000000900", "0100000001026106", "00"]
     values = frame(spark, "value binary", [(bytes.fromhex(own),) for own in digits])
     decoded = store.wire_format().decode(values, store.schemas()[258]).collect()
-    assert [row.data or row.error for row in decoded] == [(3.0, "none"), (1.0, "b"), *["malformed"] * 3]
+    outcomes = [row.data or row.error for row in decoded]
+    assert outcomes == [(3.0, "none"), (1.0, "b"), *["malformed"] * 3]
 
 
 @pytest.mark.parametrize(
@@ -82,7 +86,7 @@ def test_old_and_new_messages_are_read_by_field_name(spark, tmp_path):
         (1, record(a=["null", "string"]), "higher id"),
     ],
 )
-def test_a_schema_that_cannot_read_the_old_messages_is_refused(spark, tmp_path, number, text, complaint):
+def test_a_schema_unfit_for_the_old_messages_is_refused(spark, tmp_path, number, text, complaint):
     store = SchemaStore(spark, str(tmp_path))
     for _ in range(2):
         store.register(1, record(a=["null", "double"]))
