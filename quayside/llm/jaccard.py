@@ -29,7 +29,7 @@ from quayside.llm.columns import ids_and_texts, keyed_rows, parts_for, row_key,
 from quayside.llm.sparse import overlap_counts
 from quayside.llm.words import Hashes, distinct, ngrams, spaced_words
 from quayside.operators.skew import broadcast_if_small, look_up
-from quayside.storage import Scratch, materialize, release_shuffles
+from quayside.storage import Scratch, materialize
 
 SLAB_BYTES = 6 * 2**20
 STRIP_ROWS = 768
@@ -106,7 +106,6 @@ def _text_key() -> Column:
 def _shingle_sets(texts: DataFrame, words: int, bound: Fraction, scratch: Scratch) -> DataFrame:
     """Each text's ``size`` and, if it may link, its ``shingles`` and shared ``rare`` ones."""
     spark = texts.sparkSession
-    release_shuffles(spark)
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     count = max(math.ceil(total / SLAB_BYTES), spark.sparkContext.defaultParallelism)
     by_slab = texts.withColumns(
@@ -123,15 +122,12 @@ def _shingle_sets(texts: DataFrame, words: int, bound: Fraction, scratch: Scratc
         ),
         "levels",
     )
-    release_shuffles(spark)
     sets = by_slab.cogroup(levels.groupBy("slab")).applyInArrow(
         lambda slab, answers: _bounded_sets(slab, answers, words, bound),
         "key binary, copies long, lowest_id long, node long, size long, shingles binary, "
         "rare array<long>",
     )
-    sets = scratch.table(sets, "sets")
-    release_shuffles(spark)
-    return sets
+    return scratch.table(sets, "sets")
 
 
 def _shingles(slab: pa.Table, words: int) -> Hashes:

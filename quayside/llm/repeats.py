@@ -28,7 +28,7 @@ from quayside.llm.arrays import offsets_of, owners_of, run_heads, slabs, spread,
 from quayside.llm.columns import ids_and_texts, row_key
 from quayside.llm.suffixes import equal_neighbours, suffix_array
 from quayside.operators.skew import look_up
-from quayside.storage import Scratch, materialize, release_shuffles
+from quayside.storage import Scratch, materialize
 
 SHARD_BYTES = 2**18
 RUNS_PER_SALT = 128
@@ -79,11 +79,9 @@ def remove_repeats(documents: DataFrame, *, length: int = 200) -> DataFrame:
     """
     if length < 1:
         raise ValueError("length must be positive")
-    spark = documents.sparkSession
     texts = ids_and_texts(documents).select("doc_id", row_key(), F.col("text").cast("binary"))
-    with Scratch(spark, "repeats") as scratch:
+    with Scratch(documents.sparkSession, "repeats") as scratch:
         routes = scratch.table(_routes(texts.drop("doc_id"), length, scratch), "routes")
-        release_shuffles(spark)
         marks = (
             texts.drop("doc_id")
             .join(routes, "row_key")
