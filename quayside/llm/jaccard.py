@@ -20,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import nest, offsets_of, owners_of, pack, slabs, spread, unpack
@@ -108,21 +108,20 @@ def _shingle_sets(texts: DataFrame, words: int, bound: Fraction, scratch: Scratc
     spark = texts.sparkSession
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     count = max(math.ceil(total / SLAB_BYTES), spark.sparkContext.defaultParallelism)
-    by_slab = texts.withColumns(
-        {"slab": F.pmod(F.xxhash64("text"), F.lit(count)), "key": _text_key()}
-    ).groupBy("slab")
+    number = F.pmod(F.xxhash64("text"), F.lit(count)).cast("int")
 
+    def task_per(column: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(count, column).groupBy(column)
+
+    by_slab = task_per("slab", texts.withColumns({"slab": number, "key": _text_key()}))
     counts = by_slab.applyInArrow(
         lambda slab: _column_counts(slab, words, count),
-        "slab long, block long, columns binary, counts binary",
+        "slab int, block int, columns binary, counts binary",
     )
-    levels = scratch.table(
-        counts.groupBy("block").applyInArrow(
-            lambda block: _column_levels(block), "slab long, block long, levels binary"
-        ),
-        "levels",
+    levels = task_per("block", counts).applyInArrow(
+        lambda block: _column_levels(block), "slab int, block int, levels binary"
     )
-    sets = by_slab.cogroup(levels.groupBy("slab")).applyInArrow(
+    sets = by_slab.cogroup(task_per("slab", scratch.table(levels, "levels"))).applyInArrow(
         lambda slab, answers: _bounded_sets(slab, answers, words, bound),
         "key binary, copies long, lowest_id long, node long, size long, shingles binary, "
         "rare array<long>",
@@ -146,7 +145,7 @@ def _column_counts(slab: pa.Table, words: int, blocks: int) -> pa.Table:
     """
     shingles, counts = np.unique(_shingles(slab, words)[0], return_counts=True)
     owners = (shingles >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-    used, lengths = np.unique(owners.view(np.int64), return_counts=True)
+    used, lengths = np.unique(owners.astype(np.int32), return_counts=True)
     return pa.table(
         {
             "slab": pa.repeat(slab["slab"][0], len(used)),
