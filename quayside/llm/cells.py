@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import pack, unpack
-from quayside.llm.columns import parts_for
+from quayside.llm.columns import look_up, parts_for
 from quayside.llm.graph import unit_rows
-from quayside.operators.skew import look_up
 from quayside.storage import Scratch
 
 FAN_OUT = 128

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.columns import look_up
 from quayside.operators.components import connected_components
-from quayside.operators.skew import look_up
 from quayside.storage import Scratch
 
 FINDINGS = "node long, parent long, links long"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import broadcast_if_small
+from quayside.operators import skew
+
+_BROADCAST_BYTES = 2 * 2**20
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
@@ -32,10 +34,15 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 def without_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not among ``keys``, with all their columns."""
-    unwanted = broadcast_if_small(keys.select("row_key"))
+    unwanted = skew.broadcast_if_small(keys.select("row_key"))
     return keyed_rows(documents).join(unwanted, "row_key", "anti").select("row.*")
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join to a table that grows with the corpus, so by a salted shuffle unless it is tiny."""
+    return skew.look_up(rows, table, on, _BROADCAST_BYTES)
+
+
 def parts_for(size: Column | str, limit: int) -> Column:
     """Into how many parts a group of ``size`` is cut, so that each has at most ``limit``."""
     size = F.col(size) if isinstance(size, str) else size

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import nest, owners_of
 from quayside.llm.cells import matrix_of, overlapping_cells
 from quayside.llm.clusters import FINDINGS, findings, label_rows
-from quayside.llm.columns import parts_for
+from quayside.llm.columns import look_up, parts_for
 from quayside.llm.graph import Graph, medoid, pair_products, pruned_edges, unit_rows
-from quayside.operators.skew import look_up
 from quayside.storage import Scratch, materialize
 
 _ATTEMPTS = 3

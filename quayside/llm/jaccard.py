@@ -25,10 +25,17 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import nest, offsets_of, owners_of, pack, slabs, spread, unpack
 from quayside.llm.clusters import FINDINGS, findings, label_rows
-from quayside.llm.columns import ids_and_texts, keyed_rows, parts_for, row_key, without_rows
+from quayside.llm.columns import (
+    ids_and_texts,
+    keyed_rows,
+    look_up,
+    parts_for,
+    row_key,
+    without_rows,
+)
 from quayside.llm.sparse import overlap_counts
 from quayside.llm.words import Hashes, distinct, ngrams, spaced_words
-from quayside.operators.skew import broadcast_if_small, look_up
+from quayside.operators.skew import broadcast_if_small
 from quayside.storage import Scratch, materialize
 
 SLAB_BYTES = 6 * 2**20

@@ -25,9 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.anchors import anchor_runs
 from quayside.llm.arrays import offsets_of, owners_of, run_heads, slabs, spread, true_runs, unpack
-from quayside.llm.columns import ids_and_texts, row_key
+from quayside.llm.columns import ids_and_texts, look_up, row_key
 from quayside.llm.suffixes import equal_neighbours, suffix_array
-from quayside.operators.skew import look_up
 from quayside.storage import Scratch, materialize
 
 SHARD_BYTES = 2**18

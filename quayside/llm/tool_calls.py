@@ -16,9 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.columns import let, parts_for
+from quayside.llm.columns import let, look_up, parts_for
 from quayside.llm.json_schema import member, violations
-from quayside.operators.skew import look_up
 from quayside.storage import materialize
 
 # A block that is never closed runs to the end of its turn.

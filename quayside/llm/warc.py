@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.arrays import slabs
+from quayside.llm.columns import look_up
 from quayside.llm.shards import (
     create_shard,
     new_shard_name,
@@ -35,7 +36,6 @@ from quayside.llm.shards import (
     task_per_shard,
     write_manifest,
 )
-from quayside.operators.skew import look_up
 from quayside.storage import Scratch
 
 # The magic number of a dictionary frame and the revisit profile, as the formats define them.
