@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -14,16 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from quayside.llm.arrays import offsets_of, portions, slabs, spread
+from quayside.llm.arrays import offsets_of, pack, portions, slabs, spread, unpack
 from quayside.llm.columns import ids_and_texts, valid_text
 
-_SLAB_BYTES = 6 * 2**20
+_SLAB_BYTES = 4 * 2**20
 _RUN_WORDS = 2**16
 _RUN_BYTES = 2**19
-_REMEMBERED_BYTES = 24 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 256
 
-_PROBE = "  It's  a\ttest,\n\n \u0301no \r\nMORE: 12 34 's -\x0b\x0c- . . <b> \u03a3 \u4e2d \u6587 "
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+
+_PROBE = "  It's  a\ttest,\n\n \u0301no \r\nMORE.. a.b 12 34 's -\x0b\x0c- . . <b> \u03a3 \u4e2d \u6587 "
 
 
 class Run(NamedTuple):
@@ -59,18 +62,20 @@ class DocumentEncoder:
         # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
         state = self._shared.value
         if "encoder" not in state:
+            gc.collect()  # The encoders of finished jobs hang in reference cycles.
             state["encoder"] = TextEncoder(state["definition"], self.dtype)
         for slab in slabs(batches, _SLAB_BYTES):
             for rows, ids, lengths in state["encoder"].encode(slab["text"]):
                 ended = np.insert(ids, np.cumsum(lengths), self._end_id)
                 yield Run(slab["doc_id"][rows], lengths + 1, ended)
+        pa.default_memory_pool().release_unused()
 
 
 class TextEncoder:
     """A tokenizer that is asked only once for each word, where that gives the same ids.
 
-    It does if the tokenizer drops white space and never looks across it, which a probe shows. Any
-    other tokenizer gets whole texts.
+    It does if the tokenizer drops white space and looks neither across it nor from a letter to a
+    full stop or comma, which a probe shows. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, dtype: np.dtype) -> None:
@@ -81,8 +86,11 @@ class TextEncoder:
         self._dtype = dtype
         self._words = pa.array([], pa.string())
         self._ids, self._lengths = np.empty(0, dtype), np.empty(0, np.int32)
-        whole, _ = self._encode_texts([_PROBE])
-        self._by_word = np.array_equal(whole, self._encode_words(pa.array(_PROBE.split()))[0])
+        self._ends_word = _word_endings(self._tokenizer)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = [" ".join([_PROBE, *added])]
+        by_word, _ = self._encode_any_words(_split(pa.array(probe)).flatten().to_pylist())
+        self._by_word = np.array_equal(by_word, self._encode_texts(probe)[0])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive slices of ``texts``: their ids end to end, and each text's count."""
@@ -90,7 +98,7 @@ class TextEncoder:
             for rows in portions(pc.binary_length(texts).to_numpy(), _RUN_BYTES):
                 yield rows, *self._encode_texts(texts[rows].to_pylist())
             return
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = _split(texts)
         words = split.flatten().dictionary_encode()
         ids, starts, lengths = self._look_up(words.dictionary)
         codes, borders = words.indices.to_numpy(), split.offsets.to_numpy()
@@ -108,6 +116,7 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[found[known]] = known
         missing = np.flatnonzero(places < 0)
+        missing = missing[pc.sort_indices(pc.utf8_is_alpha(words.take(missing))).to_numpy()]
         places[missing] = len(self._words) + np.arange(len(missing))
 
         new_words = words.take(missing)
@@ -122,13 +131,43 @@ class TextEncoder:
         ids, lengths = [np.empty(0, self._dtype)], np.zeros(len(words), np.int32)
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, self._dtype))
-            owners = np.array(encoded.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
+            found, counts = self._encode_plain_words(some) or self._encode_any_words(some)
+            ids.append(found)
+            lengths[start : start + len(some)] = counts
         return np.concatenate(ids), lengths
 
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Words of letters as one text, which is twice as fast, if each ends with a marked id."""
+        if not (self._ends_word.any() and all(map(str.isalpha, words))):
+            return None
+        ids, _ = self._encode_texts([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else None
+
+    def _encode_any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoded.word_ids, np.int64)
+        return np.array(encoded.ids, self._dtype), np.bincount(owners, minlength=len(words))
+
     def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), self._dtype)
         return ids, np.array([len(text) for text in encoded])
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Cut texts at white space, and between a letter and a full stop or comma."""
+    data, sizes = unpack(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[_IS_LETTER[data[stops - 1]]]
+    grown = sizes + np.diff(np.searchsorted(stops, offsets_of(sizes)))
+    spaced = pack(np.insert(data, stops, ord(" ")), grown)
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))
+
+
+def _word_endings(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks it as the end of a word."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    endings = np.zeros(max(vocabulary.values()) + 1, bool)
+    endings[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return endings
