@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 
 from quayside.llm.arrays import offsets_of, owners_of, pack, run_heads, unpack
 
-# How much evidence, in nats, makes a lexicon term weak, likely and certain.
-EVIDENCE_TIERS = (4.0, 8.0, 16.0)
+# The evidence, in nats, from which a lexicon term counts as a hit: from weak to certain.
+EVIDENCE_TIERS = (4.0, 6.0, 8.0, 12.0, 24.0)
 
-_STEM_LETTERS = 4
+_ABUSIVE_EVIDENCE = 8.0
+_STEM_LETTERS = (4, 6)
 _NEARBY_WORDS = 5
 
 # Second-person words of English, German, French and Spanish.
@@ -54,23 +55,24 @@ class Words:
         self._codes = encoded.indices.to_numpy()
         self._written = encoded.dictionary
         self._plain, self._disguised = _undisguised(self._written)
-        beginnings = pc.utf8_slice_codeunits(self._plain, 0, _STEM_LETTERS)
-        self._stems = pc.binary_join_element_wise(beginnings, "*", "")
+        stems = (pc.utf8_slice_codeunits(self._plain, 0, letters) for letters in _STEM_LETTERS)
+        self._terms = [self._plain, *(pc.binary_join_element_wise(s, "*", "") for s in stems)]
 
     def text_counts(self, classes: np.ndarray, width: int) -> tuple[pa.Array, np.ndarray]:
         """The different terms, and in how many texts of each of ``width`` classes they occur."""
-        terms = pa.concat_arrays([self._plain, self._stems]).dictionary_encode()
-        codes = terms.indices.to_numpy().astype(np.int64).reshape(2, -1)[:, self._codes]
-        uses = np.sort(codes * len(classes) + self._owners, axis=None)
+        terms = pa.concat_arrays(self._terms).dictionary_encode()
+        codes = terms.indices.to_numpy().astype(np.int64).reshape(len(self._terms), -1)
+        uses = np.sort(codes[:, self._codes] * len(classes) + self._owners, axis=None)
         used, texts = np.divmod(uses[run_heads(uses)], len(classes))
         counts = np.bincount(used * width + classes[texts], minlength=len(terms.dictionary) * width)
         return terms.dictionary, counts.reshape(-1, width)
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
         """A row per text: lexicon hits, nearness to "you", capitals, punctuation and disguise."""
-        by_word, by_stem = lexicon.weigh(self._plain), lexicon.weigh(self._stems)
-        hits = [self._count(by >= tier) for by in (by_word, by_stem) for tier in EVIDENCE_TIERS]
-        abusive = np.maximum(by_word, by_stem) >= EVIDENCE_TIERS[1]
+        weights = [lexicon.weigh(terms) for terms in self._terms]
+        weights.append(np.max(weights, axis=0))
+        hits = [self._count(weight >= tier) for weight in weights for tier in EVIDENCE_TIERS]
+        abusive = weights[-1] >= _ABUSIVE_EVIDENCE
         second_person = _flags(pc.is_in(self._plain, pa.array(_SECOND_PERSON)))
         hits += [self._nearness(abusive, second_person), self._count(abusive & self._disguised)]
 

@@ -17,14 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.abuse_features import EVIDENCE_TIERS, Lexicon, Words
-from quayside.llm.arrays import byte_lengths, nest, portions, slabs
+from quayside.llm.arrays import byte_lengths, nest, offsets_of, portions, slabs
 from quayside.llm.boosting import Calibration, Forest, fit_calibration, fit_forest
 from quayside.llm.columns import ids_and_texts, valid_text
+from quayside.llm.words import ngrams, spaced_words
 from quayside.storage import Scratch
 
 _FOLDS = 5
 _SLAB_BYTES = 2 * 2**20
 _MIN_PRECISION = 0.8
+_SKETCH_WORDS = 5
 
 # The counts of a term: clean and toxic texts in each fold.
 _CLASSES = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
@@ -53,8 +55,9 @@ def train_toxicity_model(
     ``max_terms``. Spark counts the terms and computes the features; only these two bounded tables
     are collected. Nothing but the text enters a feature.
 
-    Null ids and other labels are ignored. Equal texts count once, as toxic if any label says so.
-    With one class only, every score is that class, and without examples it is 0.
+    Null ids and other labels are ignored. Copies and most near copies count once, as toxic if any
+    label says so; else all their rare words would enter the lexicon. With one class only, every
+    score is that class, and without examples it is 0.
     """
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         examples = scratch.table(_examples(documents, labels, max_rows), "examples")
@@ -76,8 +79,8 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Add, or replace, ``column`` with each whole text's probability of being toxic.
 
-    There is no shuffle, and every row and column is kept. A null text scores as the empty one, equal
-    texts score equally whatever their ids, and an empty table stays empty.
+    There is no shuffle, and every row and column is kept. A null text scores as the empty one,
+    equal texts score equally whatever their ids, and an empty table stays empty.
     """
     return documents.withColumn(column, _score(model))
 
@@ -106,13 +109,25 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return (
         ids_and_texts(documents)
         .join(F.broadcast(drawn), "doc_id")
-        .groupBy(valid_text().alias("text"))
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("draw", F.xxhash64("text"))
+        .withColumn("text", valid_text())
+        .withColumn("sketch", F.arrow_udf(_sketches, "long")("text"))
+        .groupBy("sketch")
+        .agg(F.max(F.struct("toxic", "text")).alias("example"))
+        .select("example.*", F.xxhash64("sketch").alias("draw"))
         .withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
     )
 
 
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The smallest hash of each text's shingles, which near copies are likely to share."""
+    sketches = np.zeros(len(texts), np.uint64)
+    for rows in portions(byte_lengths(texts), _SLAB_BYTES):
+        shingles, counts = ngrams(*spaced_words(texts[rows]), _SKETCH_WORDS, short=True)
+        starts = offsets_of(counts)[:-1][counts > 0]
+        sketches[rows][counts > 0] = np.minimum.reduceat(shingles, starts)
+    return pa.array(sketches.view(np.int64))
+
+
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """A lexicon learned without each fold in turn, and last one learned from all."""
     toxic, total = examples.agg(F.zeroifnull(F.sum("toxic")), F.count("*")).first()
