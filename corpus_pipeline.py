@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group of near copies. Texts without words stay."""
+    """Keep one row, of the smallest id, from each group of near copies. Blank texts all stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 

@@ -20,7 +20,9 @@ from quayside.storage import Scratch
 FINDINGS = "node long, parent long, links long"
 
 
-def findings(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+def findings(
+    nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> pa.Table:
     """Sum up links, given once each as places in ``nodes``, as rows of :data:`FINDINGS`."""
     size = len(nodes)
     links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
@@ -55,10 +57,10 @@ def label_rows(
             "n_links": F.zeroifnull("links") + F.col("copies") - 1,
         }
     )
-    alone = F.isnull("key")
+    component = F.when(F.isnull("key"), F.col(id_column)).otherwise(F.col("component_id"))
     return (
         look_up(rows, labels.drop("min", "lowest_id", "links", "copies"), ["key"])
-        .withColumn("component_id", F.when(alone, F.col(id_column)).otherwise(F.col("component_id")))
+        .withColumn("component_id", component)
         .withColumn("n_links", F.zeroifnull("n_links"))
         .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
     )

@@ -1,8 +1,9 @@
-"""Finding benchmark items in a corpus by greedy string tiling, also where their parts are reordered.
+"""Finding benchmark items in a corpus by greedy string tiling, even with their parts reordered.
 
 A seed is a run of as many words as the shortest tile, so every word of a tile lies in a seed that
-item and document share. Documents are cut down to such words behind a Bloom filter of fixed greatest
-size. Their seeds are joined to the items', and a pair that could reach the threshold is tiled.
+item and document share. Documents are cut down to such words behind a Bloom filter of fixed
+greatest size. Their seeds are joined to the items', and a pair that could reach the threshold is
+tiled.
 """
 
 from __future__ import annotations
@@ -184,7 +185,8 @@ def _excerpts(
     for slab in slabs(batches, _SLAB_BYTES):
         words, counts = plain_words(slab["text"])
         seeds, found = ngrams(words, counts, size)
-        seeds, first_seeds, first_words = seeds.view(np.int64), offsets_of(found), offsets_of(counts)
+        seeds = seeds.view(np.int64)
+        first_seeds, first_words = offsets_of(found), offsets_of(counts)
         hits = _passing(seeds, bloom)
         n_hits = np.diff(np.searchsorted(hits, first_seeds))
         covered = _words_under(hits + np.repeat((first_words - first_seeds)[:-1], n_hits), size)

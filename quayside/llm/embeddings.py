@@ -55,13 +55,14 @@ def near_duplicate_vectors(
     """Link rows of ``vec_id``, ``embedding`` and ``label`` that share a label and reach ``cosine``.
 
     Returns for each row its ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links
-    reach) and whether it is ``kept`` for having that id. No pair below ``cosine`` is linked, but one
-    above can be missed; ``audited_recall`` is the share found of the sampled vectors' true links.
+    reach) and whether it is ``kept`` for having that id. No pair below ``cosine`` is linked, but
+    one above can be missed; ``audited_recall`` is the share found of the sampled vectors' true
+    links.
 
     A null label, and a vector that is null, empty or zero or holds a null, NaN or infinity, link
-    with nothing, and vectors of different lengths do not link. Equal vectors and repeated rows always
-    link. A null id names a component only if it has no other id. Other columns are ignored, and an
-    empty table gives no rows.
+    with nothing, and vectors of different lengths do not link. Equal vectors and repeated rows
+    always link. A null id names a component only if it has no other id. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not -1 <= cosine <= 1:
         raise ValueError("cosine must be between -1 and 1")
@@ -70,7 +71,7 @@ def near_duplicate_vectors(
         rows = scratch.table(keyed.select("vec_id", "key"), "rows")
         nodes = scratch.table(_nodes(keyed), "nodes")
         for _ in range(_ATTEMPTS):
-            indexed = _build(nodes.select("node", "copies", "vector", "cell"), cosine, settings, scratch)
+            indexed = _build(nodes.drop("key", "lowest_id"), cosine, settings, scratch)
             found = scratch.table(_search(indexed, cosine, settings.beam), "findings")
             recall = _audit(nodes, found, cosine, settings.audit_queries)
             if recall >= settings.min_recall:

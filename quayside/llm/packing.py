@@ -41,8 +41,8 @@ def pack_sequences(
     last sequence can be short. It is padded with ``pad_id``, unless its length is a power of two.
 
     Documents follow each other in the order of the input's partitions. A null or empty text is just
-    ``end_id``, and a long one runs on over sequences. Every row is packed, also one whose id is null
-    or repeated. Other columns are ignored, and an empty table gives no sequence.
+    ``end_id``, and a long one runs on over sequences. Every row is packed, also one whose id is
+    null or repeated. Other columns are ignored, and an empty table gives no sequence.
     """
     if length < 1:
         raise ValueError("length must be positive")

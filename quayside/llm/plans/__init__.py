@@ -104,7 +104,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """The pieces of the documents in sequences of 2048, each with its ``ids`` and their checksum."""
+    """The pieces of the documents in sequences of 2048, each with its ``ids`` and checksum."""
     sequences = pack_sequences(documents, tokenizer_path(), end_id=1, length=2048)
     first, size = (ID_BYTES * F.col(name).cast("int") for name in ("offset", "length"))
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))

@@ -114,15 +114,12 @@ def _pseudonymized(text: Column, secret: str) -> Column:
 
 def _read(match: Column) -> Column:
     """The ``kind``, ``digits`` and ``radices`` of the first kind that accepts a match, or null."""
-    return F.coalesce(
-        *(
-            F.when(
-                match.rlike(f"^(?:{kind.pattern})$"),
-                let(kind.read(match), lambda value, name=name: value.withField("kind", F.lit(name))),
-            )
-            for name, kind in _KINDS.items()
-        )
-    )
+
+    def read_as(name: str, kind: _Kind) -> Column:
+        named = let(kind.read(match), lambda value: value.withField("kind", F.lit(name)))
+        return F.when(match.rlike(f"^(?:{kind.pattern})$"), named)
+
+    return F.coalesce(*(read_as(name, kind) for name, kind in _KINDS.items()))
 
 
 def _write(name: Column, match: Column, digits: Column) -> Column:

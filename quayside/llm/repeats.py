@@ -70,11 +70,12 @@ def remove_repeats(documents: DataFrame, *, length: int = 200) -> DataFrame:
 
     Returns for each row its ``doc_id``, ``n_bytes`` of UTF-8, the maximal removed ``spans`` as byte
     offsets, and the ``kept`` bytes, which may end within a character. All occurrences go, those in
-    one document and overlapping ones too. Strings are judged on the input and never cross documents.
+    one document and overlapping ones too. Strings are judged on the input and never cross
+    documents.
 
     A null text is empty, a text shorter than ``length`` stays whole, and a long one is spread over
-    shards. Repeated rows repeat each other. Ids may be null or shared; every row gets its own result.
-    Other columns are ignored, and an empty table gives no rows.
+    shards. Repeated rows repeat each other. Ids may be null or shared; every row gets its own
+    result. Other columns are ignored, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be positive")
@@ -94,7 +95,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 200) -> DataFrame:
 
 
 def _routes(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """For each text, the ``runs`` of its windows that may repeat, in order and with their routes."""
+    """For each text, the ``runs`` of its windows that may repeat, in order and with routes."""
     runs = texts.mapInArrow(
         partial(_anchor, length=length),
         "row_key long, start long, windows long, anchor long, recurs boolean",

@@ -26,7 +26,7 @@ _WORDS_PER_CALL = 256
 
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 
-_PROBE = "  It's  a\ttest,\n\n \u0301no \r\nMORE.. a.b 12 34 's -\x0b\x0c- . . <b> \u03a3 \u4e2d \u6587 "
+_PROBE = "  It's  a\ttest,\n\n ́no \r\nMORE.. a.b 12 34 's -\x0b\x0c- . . <b> Σ 中 文 "
 
 
 class Run(NamedTuple):

@@ -30,12 +30,13 @@ _TURN = ("conv_id", "turn", "turn_key")
 def format_transcripts(
     turns: DataFrame, tools: DataFrame, *, turns_per_record: int = 1024
 ) -> DataFrame:
-    """Link, order, validate and serialise ``turns`` of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Link, order, validate and serialise rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    ``tools`` has each tool's ``name`` and the JSON Schema of its arguments as ``parameters``; of two
-    schemas for a name, the first in text order counts. The result has a record per conversation:
-    ``json`` with sorted keys and no white space, ``n_messages``, ``n_calls``, ``n_linked``, the
-    ``errors`` found, and whether it is ``valid``, that is, has none. Nothing is dropped for an error:
+    ``tools`` has each tool's ``name`` and the JSON Schema of its arguments as ``parameters``; of
+    two schemas for a name, the first in text order counts. The result has a record per
+    conversation: ``json`` with sorted keys and no white space, ``n_messages``, ``n_calls``,
+    ``n_linked``, the ``errors`` found, and whether it is ``valid``, that is, has none. Nothing is
+    dropped for an error:
 
     - ``malformed_call``: no id, no name or no object of arguments;
     - ``unknown_tool``, or the schema's keyword that the arguments break, with their path;
@@ -240,7 +241,8 @@ def _error(fault: Column) -> Column:
 
 
 def _call_errors(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
+    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    schemas = tools.groupBy("name").agg(schema)
     known = look_up(look_up(calls, links, ["link_key"]), schemas, ["name"])
     malformed = F.isnull("id") | F.isnull("name") | ~F.col("arguments").startswith("{")
     faults = {

@@ -79,9 +79,9 @@ def write_archives(
     when it has written ``max_file_bytes``.
 
     A null ``html`` is an empty payload, and a long one is written whole. A null or empty ``url``
-    becomes ``about:blank``; what a header cannot hold is percent-encoded. A null id is the smallest,
-    and rows that tie for the largest are all responses. Other columns are ignored, and an empty
-    table gives an empty manifest.
+    becomes ``about:blank``; what a header cannot hold is percent-encoded. A null id is the
+    smallest, and rows that tie for the largest are all responses. Other columns are ignored, and an
+    empty table gives an empty manifest.
     """
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -26,7 +26,8 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     random = Random(seed)
     syllables = "ka lo mi ne su ta ré wo xi zu pe da".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -25,7 +25,7 @@ def plain_tiles(pattern: list, text: list, min_match: int) -> list[tuple]:
 
     def run(start: int, other: int) -> int:
         length = 0
-        while pattern[start + length] is not None and pattern[start + length] == text[other + length]:
+        while (word := pattern[start + length]) is not None and word == text[other + length]:
             length += 1
         return length
 

@@ -70,7 +70,8 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     group = [(1, [3.0, 4.0], 0)] * 2 + [(None, [3.0, 4.0], 0), (2, [3e300, 4e300], 0)]
     group += [(3, [3e-300, 4.1e-300], 0)]
 
-    found = near_duplicate_vectors(cluttered(spark, alone + group, EMBEDDING)).drop("audited_recall")
+    embeddings = cluttered(spark, alone + group, EMBEDDING)
+    found = near_duplicate_vectors(embeddings).drop("audited_recall")
     expected = [(n, 0, n, True) for n, *_ in alone] + [(n, 4, 1, n == 1) for n, *_ in group]
     assert_same_rows(found.collect(), expected)
 

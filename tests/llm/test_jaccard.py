@@ -53,7 +53,8 @@ def test_a_group_cut_into_many_tiles_loses_no_link_and_counts_none_twice(spark,
     monkeypatch.setattr(jaccard, "SLAB_BYTES", 10_000)
     monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
     rows = near_copies()
-    assert_same_rows(jaccard_components(cluttered(spark, rows)).collect(), brute_force(rows, 5, "0.8"))
+    found = jaccard_components(cluttered(spark, rows))
+    assert_same_rows(found.collect(), brute_force(rows, 5, "0.8"))
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):

@@ -106,7 +106,8 @@ def test_each_stage_takes_effect_and_keeps_odd_rows_and_extra_columns(spark, tmp
     rows += [(200, edited(rows[119][1], 0, 1)), (201, f"{prose(501, 90)} {item}"), (202, card)]
     labels = frame(spark, test_toxicity.LABEL, [(n, int(n % 4 == 0)) for n in range(120)])
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    frame(spark, "item_id long, text string", [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(0, item)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     docs = cluttered(spark, [] if empty else rows).withColumn("n_chars", F.lit(-1))
     gone = []

@@ -48,7 +48,10 @@ def samples() -> dict[str, tuple]:
             [f"{area:03d}-45-6789" for area in range(1, 900) if area != 666],
         ),
         "ipv4": (IPv4Address, [".".join(str(draw(256)) for _ in range(4)) for _ in many]),
-        "date": (date.fromisoformat, [str(date(1900, 1, 1) + timedelta(n)) for n in range(0, 73049, 184)]),
+        "date": (
+            date.fromisoformat,
+            [str(date(1900, 1, 1) + timedelta(days)) for days in range(0, 73049, 184)],
+        ),
         "phone": (
             re.compile(r"(\+1 ?)?\(?[2-9]\d\d\W*[2-9]\d\d\W?\d{4}").fullmatch,
             [*(f"+1 ({draw(200, 999)}) 555-{n:04d}" for n in many), "212.555.0199", "+12125550198"],
@@ -134,7 +137,8 @@ def test_the_network_is_a_permutation_and_equals_a_plain_version(spark):
 
     numbers = [list(digits) for digits in product(*map(range, radices))]
     table = frame(spark, "digits array<long>", zip(numbers))
-    found = [row[0] for row in table.select(feistel(table.digits, F.lit(radices), F.lit("s"))).collect()]
+    permuted = table.select(feistel(table.digits, F.lit(radices), F.lit("s")))
+    found = [row[0] for row in permuted.collect()]
     assert sorted(found) == numbers
     assert found == [plain(list(digits)) for digits in numbers]
 

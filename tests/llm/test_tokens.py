@@ -62,7 +62,8 @@ def test_token_files_give_back_every_document_in_id_order(spark, tmp_path, set_c
 
 def test_any_sequence_can_be_read_without_a_copy(spark, tmp_path):
     text, shape = prose(1, 100), {"sequence_length": 16, "rows_per_batch": 3, "pad_id": 9}
-    write_token_files(cluttered(spark, [(1, text)]), str(tmp_path), tokenizer_file(), 70_000, **shape)
+    documents = cluttered(spark, [(1, text)])
+    write_token_files(documents, str(tmp_path), tokenizer_file(), 70_000, **shape)
     expected = token_ids(text, 70_000)
     padding = -len(expected) % 16
 

@@ -85,7 +85,7 @@ def test_every_fault_is_named(spark, monkeypatch, broadcasts):
         ([call("a", "z"), a], ["a: unknown_dependency"]),
         ([call("a", "b"), a, call("b"), b], ["a: later_dependency"]),
         ([call("a"), a, call("b", "a"), b], []),
-        ([call("a", "b") + call("b", "a"), a + b], ["a: cyclic_dependency", "b: cyclic_dependency"]),
+        ([call("a", "b") + call("b", "a"), a + b], [f"{n}: cyclic_dependency" for n in "ab"]),
     ]
     turns = [
         (conv_id, turn, "tool" if "response>" in text else "assistant", text)
@@ -112,14 +112,15 @@ def test_long_and_crowded_conversations_are_cut_into_records_that_still_link(spa
     turns = [(1, 9, "assistant", call("a")), (1, 10, "user", "?"), (1, 25, "tool", result("a"))]
     turns += [(2, 0, "user", f"tie {number}") for number in range(100)]
     first, second, *crowd = formatted(spark, turns, turns_per_record=10)
-    assert [(r.part, r.n_messages, r.valid) for r in (first, second)] == [(0, 2, True), (1, 1, True)]
+    assert [(record.part, record.n_messages) for record in (first, second)] == [(0, 2), (1, 1)]
+    assert first.valid and second.valid
     sizes = [record.n_messages for record in crowd]
     assert sum(sizes) == 100 and max(sizes) <= 20
 
 
 def test_nulls_and_empty_and_long_texts_are_kept(spark):
     long = prose(1, 200_000)
-    turns = [(None, None, None, None), (None, 0, "assistant", call("a")), (None, 1, "tool", result("a"))]
+    turns = [(None,) * 4, (None, 0, "assistant", call("a")), (None, 1, "tool", result("a"))]
     turns += [(1, 0, "user", ""), (1, 1, "assistant", long), (1, 2, "user", call("x"))]
     unplaced, nameless, plain = formatted(spark, turns)
     assert unplaced.json == canonical({"role": None, "content": None})
@@ -144,12 +145,24 @@ def test_schemas_are_checked_to_any_depth(spark):
         ({"type": "object", "required": ["a"]}, "{}", ["type at $"]),
         ({"enum": [1, {"b": 1, "a": 2}]}, {"a": 2, "b": 1}, []),
         ({"enum": [1], "const": 1}, "1", ["enum at $", "const at $"]),
-        ({"items": {"minimum": 1, "maximum": 2}}, [0, 1, 2, 3, "9"], ["minimum at $[0]", "maximum at $[3]"]),
-        ({"items": {"minLength": 1, "maxLength": 1}}, ["", "é", "ab", 10], ["minLength at $[0]", "maxLength at $[2]"]),
-        ({"items": {"minItems": 1, "maxItems": 1}}, [[], [1], [1, 2]], ["minItems at $[0]", "maxItems at $[2]"]),
-        ({"properties": {"a": {}}, "additionalProperties": False}, {"a": 1, "b": 2}, ["forbidden at $.b"]),
+        (
+            {"items": {"minimum": 1, "maximum": 2}},
+            [0, 1, 2, 3, "9"],
+            ["minimum at $[0]", "maximum at $[3]"],
+        ),
+        (
+            {"items": {"minLength": 1, "maxLength": 1}},
+            ["", "é", "ab", 10],
+            ["minLength at $[0]", "maxLength at $[2]"],
+        ),
+        (
+            {"items": {"minItems": 1, "maxItems": 1}},
+            [[], [1], [1, 2]],
+            ["minItems at $[0]", "maxItems at $[2]"],
+        ),
+        ({**ADD, "additionalProperties": False}, {"x": 1, "b": 2}, ["forbidden at $.b"]),
         ({"additionalProperties": False}, {"b": 2}, ["forbidden at $.b"]),
-        ({"properties": {"a": {"type": "string"}}, "required": ["a"]}, {"a": None}, ["type at $.a"]),
+        (ADD, {"x": None}, ["type at $.x"]),
     ]
     rows = [(json.dumps(value), json.dumps(schema)) for schema, value, _ in cases]
     table = frame(spark, "value string, schema string", rows)

@@ -45,7 +45,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     # Made up for the test: a URL and a page that try to pass for headers and records.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     long = prose(1, 900_000)
-    pages = [(1, None, "é\0😀"), (2, "http://a/ü b\r\nX: y", forged), (None, "", long), (4, "x", None)]
+    pages = [(1, None, "é\0😀"), (2, "http://a/ü b\r\nX: y", forged)]
+    pages += [(None, "", long), (4, "x", None)]
     expected = [
         (1, "about:blank", "é\0😀".encode(), 7),
         (2, "http://a/%C3%BC%20b%0D%0AX:%20y", forged.encode(), len(forged)),
@@ -57,7 +58,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_copies_revisit_the_largest_id_unless_they_are_small(spark, tmp_path, monkeypatch, broadcasts):
+def test_copies_revisit_the_largest_id_unless_small(spark, tmp_path, monkeypatch, broadcasts):
     monkeypatch.setattr(skew, "fits_broadcast", lambda *_: broadcasts)
     ids = {"abc": [1, 5, 5, None], "ab": [6, 7], "abcd": [None, None]}
     pages = [(number, "http://a/", html) for html, numbers in ids.items() for number in numbers]
@@ -65,7 +66,7 @@ def test_copies_revisit_the_largest_id_unless_they_are_small(spark, tmp_path, mo
     responses = [(5, 3), (5, 3), (6, 2), (7, 2), (None, 4), (None, 4)]
     assert_same_rows(
         written(spark, tmp_path, pages, *columns, min_revisit_bytes=3),
-        [(1, 3, "revisit", 5), (None, 3, "revisit", 5), *((*r, "response", None) for r in responses)],
+        [(n, 3, "revisit", 5) for n in (1, None)] + [(*r, "response", None) for r in responses],
     )
 
 
