@@ -10,7 +10,7 @@ from quayside.functions.events import finite_amount
 from quayside.operators.codecs import WireFormat
 from quayside.operators.components import connected_components
 from quayside.operators.history import WRITE_ORDER, first_copies
-from quayside.operators.offsets import offset_counts
+from quayside.operators.offsets import message_words, offset_counts
 from quayside.operators.ordered import with_neighbours, with_running_sum
 from quayside.operators.skew import look_up
 from quayside.schemas import EVENT, MESSAGE_ID, TOPIC_PARTITION
@@ -19,10 +19,10 @@ from quayside.storage import materialize
 
 def batch_counts(landed: DataFrame) -> DataFrame:
     """Rows, records with a user, distinct messages and writes of each topic's batches."""
-    return landed.groupBy("topic", "batch_id").agg(
-        F.count("*").alias("landed_rows"),
-        F.count("user").alias("records"),
-        F.count_distinct("partition", "offset").alias("messages"),
+    counts = F.count("*").alias("landed_rows"), F.count("user").alias("records")
+    words = message_words(landed, ["topic", "batch_id"], ["ingest_ts"], *counts)
+    return words.groupBy("topic", "batch_id").agg(
+        *(F.sum(name).alias(name) for name in ("landed_rows", "records", "messages")),
         F.count_distinct("ingest_ts").alias("writes"),
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),

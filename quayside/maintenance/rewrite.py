@@ -11,8 +11,8 @@ from quayside import storage
 from quayside.functions.clock import day_of
 from quayside.operators.envelope import is_tombstone, message_key
 from quayside.operators.history import first_copies
+from quayside.operators.offsets import message_words
 from quayside.operators.skew import look_up
-from quayside.schemas import MESSAGE_ID
 from quayside.sinks.ownership import reserve_table
 from quayside.sinks.tables import create_table, overwrite_partitions, read_partitions
 
@@ -58,13 +58,21 @@ def compact_by_day(landed: DataFrame, output: str, *, rows_per_file: int = 5_000
 
 def describe_days(compacted: DataFrame) -> DataFrame:
     """The rows, messages, batches, time span and data files of each day of a compacted table."""
-    return compacted.groupBy("day").agg(
-        F.count("*").alias("landed_rows"),
-        F.count_distinct(*MESSAGE_ID).alias("messages"),
+    words = message_words(
+        compacted.withColumn("file", F.col("_metadata.file_name")),
+        ["day"],
+        ["batch_id", "file"],
+        F.count("*").alias("rows"),
+        F.min("kafka_ts").alias("first"),
+        F.max("kafka_ts").alias("last"),
+    )
+    return words.groupBy("day").agg(
+        F.sum("rows").alias("landed_rows"),
+        F.sum("messages").alias("messages"),
         F.count_distinct("topic", "batch_id").alias("batches"),
-        F.min("kafka_ts").alias("first_kafka_ts"),
-        F.max("kafka_ts").alias("last_kafka_ts"),
-        F.count_distinct("_metadata.file_name").alias("files"),
+        F.min("first").alias("first_kafka_ts"),
+        F.max("last").alias("last_kafka_ts"),
+        F.count_distinct("file").alias("files"),
     )
 
 

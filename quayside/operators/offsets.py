@@ -6,7 +6,9 @@ moves one row for up to 64 messages and never sorts a whole partition in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.ordered import block_of, with_neighbours, with_running_sum
@@ -60,6 +62,25 @@ def offset_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def message_words(
+    rows: DataFrame, groups: Sequence[str], parts: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Reduce ``rows`` to ``aggregates`` per word of offsets, in each of the ``parts`` of a group.
+
+    ``messages`` counts the offsets that no earlier part has, so over a group it adds up to the
+    group's distinct messages.
+    """
+    cell = list(dict.fromkeys([*groups, *TOPIC_PARTITION, "word"]))
+    earlier = Window.partitionBy(*cell).orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
+    unseen = F.bitwise_not(F.zeroifnull(F.bit_or("mask").over(earlier)))
+    return (
+        rows.withColumn("word", F.shiftright("offset", _WORD_SHIFT))
+        .groupBy(*cell, *parts)
+        .agg(F.bit_or(_bit()).alias("mask"), *aggregates)
+        .withColumn("messages", F.bit_count(F.col("mask").bitwiseAND(unseen)))
+    )
+
+
 def count_below(marks: DataFrame, offset: str, words: DataFrame) -> DataFrame:
     """Add to ``marks``, for each mask of ``words``, how many of its offsets lie below ``offset``.
 

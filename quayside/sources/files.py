@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ def stream_parquet(
     """
     if max_files is not None and max_bytes is not None:
         raise ValueError("limit a batch by files or by bytes, not both")
+    if max_bytes is not None:
+        _warn_of_larger_files(spark, path, max_bytes)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
     reader = reader.option("maxFileAge", _ANY_AGE)
     if max_files is not None:
@@ -43,6 +46,14 @@ def stream_parquet(
     return reader.parquet(_as_stream_path(spark, path)).select(*schema.names)
 
 
+def _warn_of_larger_files(spark: SparkSession, path: str, max_bytes: int) -> None:
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    if larger := files.where(files["length"] > max_bytes).count():
+        logging.getLogger(__name__).warning(
+            "%d files in %s exceed %d bytes; each will be one batch", larger, path, max_bytes
+        )
+
+
 def _default_batch_bytes(spark: SparkSession) -> int:
     for_cluster = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(for_cluster)))

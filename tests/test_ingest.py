@@ -194,6 +194,12 @@ def test_a_limited_batch_reads_only_the_files_and_offsets_of_its_ranges(spark, f
     assert "GreaterThanOrEqual(offset,5)" in pushed
 
 
+def test_a_file_above_the_byte_limit_lands_whole_with_a_warning(spark, folders, caplog):
+    add_file(folders.topic, numbered([GOOD_JSON] * 3))
+    assert [report.records for report in land(spark, folders, source={"max_bytes": 10})] == [3]
+    assert "exceed 10 bytes" in caplog.text
+
+
 def test_a_new_checkpoint_can_go_on_in_an_appended_table(spark, folders, tmp_path):
     add_file(folders.topic, numbered([GOOD_JSON]))
     for checkpoint in ("old", "new"):
