@@ -54,6 +54,13 @@ def test_a_backfill_needs_a_history(spark, folders):
         backfill.merge_into_history(frame(spark, MESSAGE, []), JSON, folders.output, "first")
 
 
+def test_deduplication_keeps_the_earliest_write_and_then_the_lowest_batch(spark, folders):
+    copies = [(1, "late", 0), (0, "higher", 9), (0, "first", 8), (0, "first", 8)]
+    rows = [landed_row(0, Event(user), n, written=MIDNIGHT + delay) for delay, user, n in copies]
+    rewrite.deduplicate(frame(spark, LANDED, [*rows, landed_row(1, Event("only"))]), folders.output)
+    assert stored(spark, folders.output, "user", "copies") == [("first", 4), ("only", 1)]
+
+
 def test_compaction_splits_a_heavy_day_loses_no_row_and_can_be_repeated(spark, folders):
     add_file(folders.topic, [landed_row(0)] * 450 + [landed_row(1, sent=MIDNIGHT + DAY_MS)], LANDED)
     landed = spark.read.parquet(folders.topic)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from quayside.analytics.activity import cohort_retention, rolling_active_users, top_spenders
 from quayside.analytics.journeys import conversion_funnel, purchase_reach
 from quayside.audits.landed import reconcile
 from quayside.audits.timing import hourly_backlog
-from quayside.functions.clock import HOUR_MS, MINUTE_MS
+from quayside.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
 from quayside.operators.codecs import JSON
 from quayside.schemas import LANDED, MESSAGE
 from tests.samples import MIDNIGHT, Event, as_json, frame, history, landed_row, numbered
@@ -70,3 +71,27 @@ def test_blocking_a_step_removes_the_purchases_that_lie_behind_it(spark):
 
 def test_a_single_event_type_never_reaches_a_purchase(spark):
     assert purchase_reach(history(spark, [Event()] * 3)).collect() == [("click", "none", 3, 0.0)]
+
+
+def test_a_cohort_is_the_week_from_monday_of_a_users_first_event(spark):
+    events = [*visit("a", FUNNEL, (-1, 0)), *visit("b", FUNNEL, (-WEEK_MS, WEEK_MS))]
+    cohorts = sorted(cohort_retention(history(spark, [*events, Event("c")])).collect())
+    assert [(row.cohort_week.day, *row[1:]) for row in cohorts] == [
+        (3, 0, 2, 2, 1.0),
+        (3, 1, 2, 1, 0.5),
+        (3, 2, 2, 1, 0.5),
+        (10, 0, 1, 1, 1.0),
+    ]
+
+
+def test_a_user_stays_active_for_exactly_seven_and_twenty_eight_days(spark):
+    events = [Event("once"), *visit("often", FUNNEL, (day * DAY_MS for day in (6, 7, 27, 28)))]
+    days = [row[1:] for row in sorted(rolling_active_users(history(spark, events)).collect())]
+    assert days == [(1, 1, 1, 1), (1, 2, 2, 1), (1, 1, 2, 0), (1, 1, 2, 0), (1, 1, 1, 0)]
+
+
+def test_spenders_are_ranked_by_rounded_cents_and_then_by_name(spark):
+    spent = [("b", 0.125), ("b", 0.125), ("B", 0.26), ("a", 0.3), ("a", -0.125), ("z", 2e9)]
+    events = [Event(user, "purchase", amount) for user, amount in spent] + [Event("viewer")]
+    ranked = [row[1:] for row in sorted(top_spenders(history(spark, events)).collect())]
+    assert ranked == [(1, "B", 1, 26), (2, "b", 2, 26), (3, "a", 2, 17)]

@@ -39,6 +39,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         storage.work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "work_folder", lambda _, name: str(tmp_path / name))
+    settings = spark.conf.get(storage._SHUFFLE_CLEANUP)
+    with storage.Scratch(spark, "job") as scratch:
+        result = storage.materialize(scratch.table(spark.range(3), "step"), "result")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["result"]
+    assert result.count() == 3 and spark.conf.get(storage._SHUFFLE_CLEANUP) == settings
+
+
 def test_a_new_table_never_replaces_an_old_one(spark, table):
     with pytest.raises(AnalysisException, match="already exists"):
         create_table(spark.range(1), table)
