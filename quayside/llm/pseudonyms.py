@@ -169,7 +169,7 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _read_card(match: Column) -> Column:
-    """The first digit names the network and stays; the last is a check digit."""
+    """The first digit, from 2 to 6, names the network and stays; the last is a check digit."""
     digits = _numbers(match)
     return _decimal(F.slice(digits, 2, F.size(digits) - 2), _luhn_sum(digits) % 10 == 0)
 
@@ -306,7 +306,7 @@ _KINDS = {
         _write_iban,
     ),
     "card": _Kind(
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card
+        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _read_card, _write_card
     ),
     "ssn": _Kind(r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),
     "ipv4": _Kind(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_address, _write_address),

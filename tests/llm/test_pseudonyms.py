@@ -38,7 +38,8 @@ def samples() -> dict[str, tuple]:
     """For each kind, a check of validity and different values that pass it."""
     draw = Random(0).randrange
     many = range(150)
-    cards = filter(passes_luhn, (str(draw(10**12, 10 ** (13 + n % 7))) for n in range(1500)))
+    numbers = (draw(2 * 10**places, 7 * 10**places) for places in range(12, 19) for _ in many)
+    cards = filter(passes_luhn, map(str, numbers))
     ibans = (f"DE{check:02d}{account:018d}" for account in range(60) for check in range(2, 99))
     return {
         "card": (passes_luhn, [*cards, "4111 1111 1111 1111", "3782-822463-10005"]),
@@ -98,6 +99,7 @@ def test_equal_values_stay_linked_across_documents_and_layouts_but_not_across_ke
 def test_what_fails_validation_stays(spark):
     texts = [
         "4111111111111112 x4111111111111111 0.4111111111111111 41111111111111110000000",
+        "1700000000004 passes the Luhn check but is a time in milliseconds",
         "000-12-3456 666-12-3456 900-12-3456 123-00-4567 DE00000000000000000000",
         "256.1.1.1 1.2.3.4.5 01.2.3.4 version 2.0. (112) 555-0199",
         "2023-02-29 2023-13-01 1899-12-31 2100-01-01 31.04.2020 0000-00-00 a@b ...@example.com",
