@@ -99,7 +99,7 @@ def _json_list(elements: Column) -> Column:
 
 
 def _json_text(text: Column) -> Column:
-    return F.coalesce(F.to_json(text.cast("variant")), F.lit("null"))
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def _ordered_calls() -> Column:
