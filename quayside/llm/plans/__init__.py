@@ -139,3 +139,16 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+PLANS = (
+    pseudonymized_documents,
+    archived_pages,
+    tokenized_documents,
+    similar_documents,
+    similar_embeddings,
+    repeated_passages,
+    packed_pieces,
+    toxicity_scores,
+    contaminated_documents,
+)

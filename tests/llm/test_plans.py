@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quayside.llm import __main__ as command_line
 from quayside.llm import plans
 from quayside.plans.catalog import expected_sql
 from quayside.storage import materialize
@@ -93,6 +94,12 @@ def test_only_documents_with_personal_data_change_and_the_setting_is_their_key(
     assert 3 in versions and versions == [3 if row.n_replaced else 1 for row in first]
 
 
+def test_a_plan_runs_from_the_command_line(spark, data_dir, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["tokenized_documents", data_dir, "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(documents)
+
+
 def test_the_pipeline_packs_most_but_not_all_of_the_sample(spark, data_dir, documents):
     kept = corpus_pipeline.run(spark, data_dir).select("doc_id").distinct().count()
     assert 0.6 * len(documents) < kept < 0.95 * len(documents)
