@@ -1,4 +1,4 @@
-"""Dividing vectors into overlapping clusters, level by level, with no model on the coordinator."""
+"""Dividing vectors into overlapping clusters, level by level, with the centres kept in a table."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ from quayside.llm.graph import unit_rows
 from quayside.storage import Scratch
 
 FAN_OUT = 128
+SAMPLE_ROWS = 4096
 
-_SAMPLE_ROWS = 4096
 _ASSIGNED_ROWS = 4096
 _ITERATIONS = 8
 _FILL = 0.6
@@ -56,7 +56,7 @@ def _divided(
     large = sized.where(F.isnotnull("size"))
     draw = F.xxhash64("cell", "vector")
     centres = (
-        large.where(F.pmod(draw, "size") < _SAMPLE_ROWS)
+        large.where(F.pmod(draw, "size") < SAMPLE_ROWS)
         .select("cell", "size", "vector", draw.alias("draw"))
         .groupBy("cell")
         .applyInArrow(

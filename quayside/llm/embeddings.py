@@ -28,6 +28,9 @@ from quayside.storage import Scratch, materialize
 _ATTEMPTS = 3
 _AUDITED_AT_ONCE = 1024
 
+# A vector that has no edges of its own in a part needs this many times the beam to find its way.
+_FOREIGN_BEAMS = 8
+
 # The search runs in single precision and so takes slightly more than it must.
 _SEARCH_SLACK = 1e-4
 
@@ -153,21 +156,29 @@ def _shard_findings(rows: pa.Table, cosine: float, beam: int) -> pa.Table:
     present = nodes[targets] == neighbours
     graph = Graph(exact.astype(np.float32), sources[present], targets[present])
 
-    close = np.zeros((len(nodes), len(nodes)), bool)
-    for part in np.unique(parts):
-        members = np.flatnonzero(parts == part)
-        close |= graph.range_search(members[medoid(exact[members])], cosine - _SEARCH_SLACK, beam)
-    close = np.triu(close | close.T, 1)
-    if rows["low"][0] != rows["high"][0]:
-        close &= parts[:, None] != parts
-
     # A pair that shares several cells counts in the lowest of them only.
     holders, cells = _elements(rows["cells"])
-    for cell in np.unique(cells[cells < rows["cell"][0].as_py()]):
-        members = holders[cells == cell]
+    elsewhere = [holders[cells == n] for n in np.unique(cells[cells < rows["cell"][0].as_py()])]
+    # A crowd that is counted elsewhere need not search here; the other rows will find its members.
+    asks = np.ones(len(nodes), bool)
+    crowd = max(elsewhere, key=len, default=[])
+    asks[crowd] = len(crowd) <= len(nodes) / 2
+
+    close = np.zeros((len(nodes), len(nodes)), bool)
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    beam *= 1 if low == high else _FOREIGN_BEAMS
+    for asking, searched in {(low, high), (high, low)}:
+        queries = np.flatnonzero(asks & (parts == asking))
+        members = np.flatnonzero(parts == searched)
+        if len(members):
+            entry = members[medoid(exact[members])]
+            close[queries] = graph.range_search(queries, entry, cosine - _SEARCH_SLACK, beam)
+    for members in elsewhere:
         close[np.ix_(members, members)] = False
+    if low != high:
+        close &= parts[:, None] != parts
 
-    left, right = np.nonzero(close)
+    left, right = np.nonzero(np.triu(close | close.T, 1))
     verified = pair_products(exact, left, right) >= cosine
     return findings(nodes, rows["copies"].to_numpy(), left[verified], right[verified])
 

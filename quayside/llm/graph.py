@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import numpy as np
 
-from quayside.llm.arrays import offsets_of, portions, run_heads, spread
+from quayside.llm.arrays import offsets_of, spread
 
 _ROWS_AT_ONCE = 128
-_EDGES_AT_ONCE = 2**19
 _FLOATS_AT_ONCE = 2**18
 _BEAM_STEPS_AT_ONCE = 4
 
+# From this share of all possible pairs on, one matrix product is quicker than picking them out.
+_DENSE_SHARE = 1 / 4
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Scale rows to length 1, without overflow or underflow."""
@@ -28,6 +30,9 @@ def medoid(vectors: np.ndarray) -> int:
 
 def pair_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each pair of rows."""
+    used = np.bincount(left, minlength=len(vectors)) > 0
+    if len(left) > _DENSE_SHARE * used.sum() * len(vectors):
+        return (vectors[used] @ vectors.T)[np.cumsum(used)[left] - 1, right]
     products = np.empty(len(left), vectors.dtype)
     step = max(1, _FLOATS_AT_ONCE // vectors.shape[1])
     for start in range(0, len(left), step):
@@ -39,13 +44,15 @@ def pair_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
 def pruned_edges(vectors: np.ndarray, degree: int, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """Sources and targets of at most ``degree`` edges from each vector, sources ascending.
 
-    The candidates are a vector's neighbours at geometrically growing ranks: all the nearest, and a
-    few far ones to travel by. Robust pruning takes them nearest first, and drops any to which an
+    Half of the candidates are a vector's nearest neighbours. The others, to travel by, are those at
+    geometrically growing ranks. Robust pruning takes them nearest first, and drops any to which an
     edge already taken leads ``alpha`` times closer.
     """
     if len(vectors) < 2:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    ranks = np.unique(np.geomspace(1, len(vectors) - 1, degree).round().astype(np.int64)) - 1
+    near = degree // 2
+    far = np.geomspace(near + 1, len(vectors) / 2, degree - near).round().astype(np.int64) - 1
+    ranks = np.unique(np.append(np.arange(near), far).clip(max=len(vectors) - 2))
     sources, targets = [], []
     for start in range(0, len(vectors), _ROWS_AT_ONCE):
         rows = np.arange(start, min(start + _ROWS_AT_ONCE, len(vectors)))
@@ -69,23 +76,25 @@ class Graph:
     """Unit vectors with edges that a search may follow in both directions."""
 
     def __init__(self, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
-        size = len(vectors)
-        edges = np.sort(np.concatenate([sources * size + targets, targets * size + sources]))
-        owners, self._neighbours = np.divmod(edges[run_heads(edges)], size)
-        self._degrees = np.bincount(owners, minlength=size)
+        self._adjacent = np.zeros((len(vectors), len(vectors)), np.float32)
+        self._adjacent[sources, targets] = self._adjacent[targets, sources] = 1
+        owners, self._neighbours = np.nonzero(self._adjacent)
+        self._degrees = np.bincount(owners, minlength=len(vectors))
         self._starts = offsets_of(self._degrees)
         self._vectors = vectors
 
-    def range_search(self, entry: int, cosine: float, beam: int) -> np.ndarray:
-        """For every vector as a query, which vectors were found at ``cosine`` or closer.
+    def range_search(self, queries: np.ndarray, entry: int, cosine: float, beam: int) -> np.ndarray:
+        """For each of the nodes in ``queries``, which nodes were found at ``cosine`` or closer.
 
         A search starts at ``entry`` and at the query's own node. It holds the ``beam`` best nodes
         out of range and expands the best of them greedily. The beam widens by every node in range,
         so the search ends only when all of these, and the best beyond them, are expanded.
         """
-        queries = np.arange(len(self._vectors))
-        blocks = (queries[at : at + _ROWS_AT_ONCE] for at in queries[::_ROWS_AT_ONCE])
-        return np.concatenate([self._search(block, entry, cosine, beam) for block in blocks])
+        found = np.zeros((len(queries), len(self._vectors)), bool)
+        for start in range(0, len(queries), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            found[some] = self._search(queries[some], entry, cosine, beam)
+        return found
 
     def _search(self, queries: np.ndarray, entry: int, cosine: float, beam: int) -> np.ndarray:
         """Run many searches in step. A visit is a query's place times the size, plus a node."""
@@ -113,11 +122,15 @@ class Graph:
         return found.reshape(len(queries), size)
 
     def _unseen_neighbours(self, visits: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Follow the edges of the visited nodes; in a crowd of near copies, all in one product."""
         nodes = visits % len(self._vectors)
         degrees, reached = self._degrees[nodes], np.zeros_like(seen)
-        for some in portions(degrees, _EDGES_AT_ONCE):
-            neighbours = self._neighbours[spread(self._starts[nodes[some]], degrees[some])]
-            reached[np.repeat(visits[some] - nodes[some], degrees[some]) + neighbours] = True
+        if degrees.sum() > 2 * len(seen):
+            reached[visits] = True
+            reached = (reached.reshape(-1, len(self._vectors)) @ self._adjacent).ravel() > 0
+        else:
+            neighbours = self._neighbours[spread(self._starts[nodes], degrees)]
+            reached[np.repeat(visits - nodes, degrees) + neighbours] = True
         return np.flatnonzero(reached & ~seen)
 
 

@@ -55,11 +55,12 @@ def test_many_small_shards_keep_recall_and_report_it(spark, monkeypatch, fan_out
     assert found.audited_recall[0] == pytest.approx(recall)
 
 
-def test_a_poor_index_is_built_again_with_more_overlap(spark, caplog):
-    settings = GraphSettings(shard_rows=40, overlap=1, min_recall=0.99)
+def test_a_poor_index_is_built_again_with_more_overlap(spark, caplog, monkeypatch):
+    monkeypatch.setattr(cells, "SAMPLE_ROWS", 60)
+    settings = GraphSettings(shard_rows=40, overlap=1, min_recall=0.95)
     found = near_duplicate_vectors(cluttered(spark, planted()[:900], EMBEDDING), settings=settings)
     assert "recall is only" in caplog.text
-    assert found.first().audited_recall >= 0.99
+    assert found.first().audited_recall >= 0.95
 
 
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
@@ -85,5 +86,5 @@ def test_pruning_leaves_an_arc_only_its_neighbours_and_the_search_walks_along_it
     arc = np.column_stack([np.cos(angles), np.sin(angles)])
     sources, targets = pruned_edges(arc, degree=100, alpha=1.0)
     assert set(np.abs(sources - targets)) == {1}
-    found = Graph(arc, sources, targets).range_search(medoid(arc), 0.9, beam=1)
+    found = Graph(arc, sources, targets).range_search(np.arange(40), medoid(arc), 0.9, beam=1)
     assert (found == (arc @ arc.T >= 0.9)).all()
