@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.arrays import slabs
-from quayside.llm.columns import look_up
 from quayside.llm.shards import (
     create_shard,
     new_shard_name,
@@ -36,6 +35,7 @@ from quayside.llm.shards import (
     task_per_shard,
     write_manifest,
 )
+from quayside.operators.skew import look_up
 from quayside.storage import Scratch
 
 # The magic number of a dictionary frame and the revisit profile, as the formats define them.
@@ -74,9 +74,9 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, the payload in UTF-8.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id is
-    a response and the others revisit it; only digests are shuffled to find them. The dictionary is
-    trained on the beginnings of at most ``dictionary_records`` records. A task starts a new file
-    when it has written ``max_file_bytes``.
+    a response and the others revisit it; pages are shuffled only if such payloads are too many to
+    broadcast their digests. The dictionary is trained on the beginnings of at most
+    ``dictionary_records`` records. A task starts a new file when it has written ``max_file_bytes``.
 
     A null ``html`` is an empty payload, and a long one is written whole. A null or empty ``url``
     becomes ``about:blank``; what a header cannot hold is percent-encoded. A null id is the
