@@ -23,6 +23,9 @@ from quayside.storage import materialize
 
 ID_BYTES = 4
 
+# By default a Parquet page takes at least 100 rows, which here would be tens of megabytes.
+_SMALL_PAGES = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+
 _RUNS = "part long, offset long, tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 _WINDOWS = (
     "sequence_id long, offset long, ids binary, "
@@ -48,7 +51,7 @@ def pack_sequences(
         raise ValueError("length must be positive")
     encoder = DocumentEncoder(documents.sparkSession, tokenizer_path, end_id)
     encoded = encodable(documents).mapInArrow(lambda rows: _stored(encoder.runs(rows)), _RUNS)
-    runs = _with_global_offsets(materialize(encoded, "token-runs"))
+    runs = _with_global_offsets(materialize(encoded, "token-runs", **_SMALL_PAGES))
 
     cut = partial(_cut, length=length, dtype=encoder.dtype)
     whole = runs.mapInArrow(partial(cut, whole=True), _WINDOWS).select(
