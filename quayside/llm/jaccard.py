@@ -39,9 +39,14 @@ from quayside.operators.skew import broadcast_if_small
 from quayside.storage import Scratch, materialize
 
 SLAB_BYTES = 6 * 2**20
-STRIP_ROWS = 768
 
+# A group is cut finely to keep many tasks busy. Each row travels once for every strip, though, so
+# beyond a few strips they grow instead, up to what a task can hold.
+STRIP_ROWS = 256
+_FINE_STRIPS = 16
+_MAX_STRIP_ROWS = 1536
 _STRIP_SHINGLES_PER_ROW = 512
+
 _HASHING_BYTES = 2**19
 _LEVELS_PER_DOUBLING = 6
 
@@ -116,19 +121,20 @@ def _shingle_sets(texts: DataFrame, words: int, bound: Fraction, scratch: Scratc
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     count = max(math.ceil(total / SLAB_BYTES), spark.sparkContext.defaultParallelism)
     number = F.pmod(F.xxhash64("text"), F.lit(count)).cast("int")
+    tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def task_per(column: str, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(count, column).groupBy(column)
+    def dealt_by(column: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, column).groupBy(column)
 
-    by_slab = task_per("slab", texts.withColumns({"slab": number, "key": _text_key()}))
+    by_slab = dealt_by("slab", texts.withColumns({"slab": number, "key": _text_key()}))
     counts = by_slab.applyInArrow(
         lambda slab: _column_counts(slab, words, count),
         "slab int, block int, columns binary, counts binary",
     )
-    levels = task_per("block", counts).applyInArrow(
+    levels = dealt_by("block", counts).applyInArrow(
         lambda block: _column_levels(block), "slab int, block int, levels binary"
     )
-    sets = by_slab.cogroup(task_per("slab", scratch.table(levels, "levels"))).applyInArrow(
+    sets = by_slab.cogroup(dealt_by("slab", scratch.table(levels, "levels"))).applyInArrow(
         lambda slab, answers: _bounded_sets(slab, answers, words, bound),
         "key binary, copies long, lowest_id long, node long, size long, shingles binary, "
         "rare array<long>",
@@ -217,7 +223,9 @@ def _strips(shared: DataFrame, scratch: Scratch) -> DataFrame:
     anchor = F.max(F.struct("crowd", "shingle"))["shingle"].alias("anchor")
     anchored = scratch.table(shared.groupBy("node", "size").agg(anchor), "anchors")
     weight = F.sum(F.greatest(F.col("size") / _STRIP_SHINGLES_PER_ROW, F.lit(1)))
-    heavy = anchored.groupBy("anchor").agg(parts_for(weight, STRIP_ROWS).alias("parts"))
+    fine = F.least(parts_for(weight, STRIP_ROWS), F.lit(_FINE_STRIPS))
+    parts = F.greatest(fine, parts_for(weight, _MAX_STRIP_ROWS))
+    heavy = anchored.groupBy("anchor").agg(parts.alias("parts"))
     heavy = scratch.table(heavy.where(F.col("parts") > 1), "heavy-anchors")
     strip = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
     return look_up(anchored, heavy, ["anchor"]).select("node", strip.alias("strip"))
