@@ -26,7 +26,7 @@ _WORDS_PER_CALL = 256
 
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 
-_PROBE = "  It's  a\ttest,\n\n ́no \r\nMORE.. a.b 12 34 's -\x0b\x0c- . . <b> Σ 中 文 "
+_PROBE = "  It's  a\ttest,\n\n \u0301no \r\nMORE.. a.b 12 34 's -\x0b\x0c- . . <b> Σ 中 文 "
 
 
 class Run(NamedTuple):
@@ -62,7 +62,7 @@ class DocumentEncoder:
         # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
         state = self._shared.value
         if "encoder" not in state:
-            gc.collect()  # The encoders of finished jobs hang in reference cycles.
+            gc.collect()  # The encoders of finished jobs hang in cycles of objects.
             state["encoder"] = TextEncoder(state["definition"], self.dtype)
         for slab in slabs(batches, _SLAB_BYTES):
             for rows, ids, lengths in state["encoder"].encode(slab["text"]):
@@ -116,6 +116,7 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[found[known]] = known
         missing = np.flatnonzero(places < 0)
+        # Words of letters are put together, so that they can take the quicker way.
         missing = missing[pc.sort_indices(pc.utf8_is_alpha(words.take(missing))).to_numpy()]
         places[missing] = len(self._words) + np.arange(len(missing))
 

@@ -20,7 +20,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import cluttered, odd_documents, prose, token_ids, tokenizer_file
 
 ROWS = [(number, prose(number, 7 * number)) for number in range(40)] + odd_documents()
-TRICKY = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "́", "'s", "Σ", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\x0b\x1c\x85\u0301Σa.,", "'s", "<|endoftext|>"])
 
 
 def unpacked(ids: bytes) -> list[int]:
