@@ -36,8 +36,8 @@ def floor_to(value: Column, step: int) -> Column:
 
 def millis_in_utc(moment: Column) -> Column:
     """A timestamp without a time zone, read as UTC and rounded down to epoch milliseconds."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
-    return F.call_function("div", floor_to(micros, MICROS_PER_MS), F.lit(MICROS_PER_MS))
+    elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.floor(elapsed.cast("decimal(20, 6)") * SECOND_MS).cast("long")
 
 
 def day_of_millis(millis: Column) -> Column:
