@@ -24,7 +24,7 @@ def hot_shares(rows: DataFrame, key_hash: Column) -> dict[int, float]:
 
     They are counted in a sample just large enough to show them. Missing one costs time, not rows.
     """
-    most = min(2 * _shuffle_partitions(rows), _MAX_HOT_KEYS)
+    most = min(2 * shuffle_partitions(rows), _MAX_HOT_KEYS)
     total = max(rows.count(), 1)
     sampled = min(most * _SAMPLES_PER_HOT_KEY, total)
     counts = rows.select(key_hash.alias("hash")).sample(sampled / total, 0).groupBy("hash").count()
@@ -67,11 +67,11 @@ def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
     shares = hot_shares(rows, key_hash)
     if not shares:
         return F.lit(1)
-    in_all = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    in_all = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     counts = [math.ceil(share * in_all) for share in shares.values()]
     by_hash = F.map_from_arrays(F.lit(list(shares)).cast("array<bigint>"), F.lit(counts))
     return F.when(key_hash.isin(*shares), by_hash[key_hash]).otherwise(1)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
