@@ -36,7 +36,7 @@ def _small_star(links: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     """Link every node, and each of its other parents, to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        links.join(_lowest_parents(links, scope), [*scope, "node"])
+        look_up(links, _lowest_parents(links, scope), [*scope, "node"])
         .select(*scope, moved.alias("node"), F.col("lowest").alias("parent"))
         .distinct()
     )
