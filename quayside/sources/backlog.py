@@ -11,12 +11,10 @@ from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.operators.ordered import with_running_sum
-from quayside.operators.skew import look_up
 from quayside.schemas import MESSAGE, TOPIC_PARTITION
 from quayside.sources.files import stream_parquet
 
@@ -61,7 +59,7 @@ def plan_backlog(messages: DataFrame, max_messages: int, folder: str) -> Backlog
     portion = len(starts) - 1
     seen = ranges(*range(portion)).select(F.explode("files").alias("file")).distinct()
     waiting = messages.join(seen, "file", "anti") if portion else messages
-    planned = _ranges(waiting, max_messages, starts[-1]).orderBy("batch_id")
+    planned = _ranges(waiting, max_messages, starts[-1])
     planned.write.parquet(f"{folder}/ranges/{portion}", mode="overwrite")
 
     last = ranges(portion).agg(F.max("batch_id")).first()[0]
@@ -90,30 +88,24 @@ def _write_ticks(spark: SparkSession, count: int, path: str) -> None:
 
 
 def _ranges(messages: DataFrame, limit: int, first_batch: int) -> DataFrame:
-    """Order blocks of offsets by how far through their partition they lie, and fill the batches."""
+    """Order blocks of offsets by how far through their partition they lie, and fill the batches.
+
+    The windows see about a hundred blocks for each batch, however many messages that has.
+    """
     bits = max(limit // _BLOCKS_PER_BATCH, 1).bit_length() - 1
-    blocks = storage.materialize(
-        messages.groupBy(*TOPIC_PARTITION, F.shiftright("offset", bits).alias("block")).agg(
-            F.count("*").alias("messages"),
-            F.min("offset").alias("first"),
-            F.max("offset").alias("last"),
-            F.collect_set("file").alias("files"),
-        ),
-        "offset-blocks",
-    )
-    block = F.col("block").cast("double")
-    extents = blocks.groupBy(*TOPIC_PARTITION).agg(
-        F.min(block).alias("lowest"), (F.max(block) - F.min(block) + 1).alias("extent")
-    )
-    placed = look_up(blocks, extents, TOPIC_PARTITION).withColumn(
-        "progress", (block - F.col("lowest")) / F.col("extent")
+    blocks = messages.groupBy(*TOPIC_PARTITION, F.shiftright("offset", bits).alias("block")).agg(
+        F.count("*").alias("messages"),
+        F.min("offset").alias("first"),
+        F.max("offset").alias("last"),
+        F.collect_set("file").alias("files"),
     )
-    order = ["progress", *TOPIC_PARTITION, "block"]
-    step = F.floor(F.col("progress") * _PROGRESS_STEPS)
+    progress = F.cume_dist().over(Window.partitionBy(*TOPIC_PARTITION).orderBy("block"))
+    through = F.sum("messages").over(Window.orderBy("progress", *TOPIC_PARTITION))
     # A batch takes the blocks that start in its share, which leaves room for the last one's end.
     number = F.expr(f"(through - messages) div {limit - 2**bits + 1}")
     return (
-        with_running_sum(placed, [], order, step, through="messages")
+        blocks.withColumn("progress", progress)
+        .withColumn("through", through)
         .groupBy((first_batch + number).alias("batch_id"), *TOPIC_PARTITION)
         .agg(
             F.min("first").alias("first"),
