@@ -35,7 +35,8 @@ from quayside.llm.columns import (
 )
 from quayside.llm.sparse import overlap_counts
 from quayside.llm.words import Hashes, distinct, ngrams, spaced_words
-from quayside.operators.skew import broadcast_if_small
+from quayside.operators.ordered import with_running_sum
+from quayside.operators.skew import broadcast_if_small, shuffle_partitions
 from quayside.storage import Scratch, materialize
 
 SLAB_BYTES = 6 * 2**20
@@ -121,7 +122,7 @@ def _shingle_sets(texts: DataFrame, words: int, bound: Fraction, scratch: Scratc
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     count = max(math.ceil(total / SLAB_BYTES), spark.sparkContext.defaultParallelism)
     number = F.pmod(F.xxhash64("text"), F.lit(count)).cast("int")
-    tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(count, shuffle_partitions(texts))
 
     def dealt_by(column: str, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(tasks, column).groupBy(column)
@@ -208,12 +209,14 @@ def _multiply(sets: DataFrame, bound: Fraction, scratch: Scratch) -> DataFrame:
     shared = look_up(entries, scratch.table(crowds, "crowds"), ["shingle"]).dropna(subset="crowd")
     shared = scratch.table(shared, "shared")
     strips = _strips(shared, scratch)
-    tiles = _tiles(shared.join(strips, "node"), bound)
+    tasks = shuffle_partitions(sets)
+    tiles = _dealt_in_turn(_tiles(shared.join(strips, "node"), bound), tasks)
     sides = tiles.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("strip"))
     rows = sets.where(F.size("rare") > 0).select("node", "copies", "shingles")
     return (
         rows.join(sides.join(strips, "strip"), "node")
-        .groupBy("left", "right")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "left", "right")
         .applyInArrow(lambda tile: _tile_findings(tile, bound), FINDINGS)
     )
 
@@ -232,9 +235,9 @@ def _strips(shared: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _tiles(entries: DataFrame, bound: Fraction) -> DataFrame:
-    """The pairs of strips, ``left`` not above ``right``, in which a link is possible."""
+    """The pairs of strips, ``left`` not above ``right``, that may link, with a rough ``weight``."""
     columns = entries.groupBy("shingle", "strip").agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.sum("size").alias("sum")
     )
 
     def fits(one: str, other: str) -> Column:
@@ -245,11 +248,19 @@ def _tiles(entries: DataFrame, bound: Fraction) -> DataFrame:
         columns.alias("a")
         .join(columns.alias("b"), "shingle")
         .where((F.col("a.strip") <= F.col("b.strip")) & fits("a", "b") & fits("b", "a"))
-        .select(F.col("a.strip").alias("left"), F.col("b.strip").alias("right"))
-        .distinct()
+        .groupBy(F.col("a.strip").alias("left"), F.col("b.strip").alias("right"))
+        .agg(F.ceil(F.log2(F.max(F.col("a.sum") + F.col("b.sum")))).alias("weight"))
     )
 
 
+def _dealt_in_turn(tiles: DataFrame, tasks: int) -> DataFrame:
+    """Give the tiles a ``task`` each in order of weight, since a hash would let heavy ones meet."""
+    block = F.struct("weight", F.shiftright("left", 56))
+    ones = tiles.withColumn("one", F.lit(1))
+    numbered = with_running_sum(ones, [], ["weight", "left", "right"], block, number="one")
+    return numbered.select("left", "right", (F.col("number") % tasks).cast("int").alias("task"))
+
+
 def _tile_findings(tile: pa.Table, bound: Fraction) -> pa.Table:
     shingles, sizes = unpack(tile["shingles"], np.uint64)
     starts, strips = offsets_of(sizes), tile["strip"].to_numpy()
