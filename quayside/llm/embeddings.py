@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from quayside.llm.arrays import nest, owners_of
 from quayside.llm.cells import matrix_of, overlapping_cells
 from quayside.llm.clusters import FINDINGS, findings, label_rows
 from quayside.llm.columns import look_up, parts_for
-from quayside.llm.graph import Graph, medoid, pair_products, pruned_edges, unit_rows
+from quayside.llm.graph import Graph, pair_products, pruned_edges, unit_rows
 from quayside.storage import Scratch, materialize
 
 _ATTEMPTS = 3
@@ -149,38 +150,40 @@ def _search(indexed: DataFrame, cosine: float, beam: int) -> DataFrame:
 def _shard_findings(rows: pa.Table, cosine: float, beam: int) -> pa.Table:
     """The links within one part of a cell, or between two parts."""
     rows = rows.sort_by("node")
-    nodes, parts = rows["node"].to_numpy(), rows["part"].to_numpy()
-    exact = unit_rows(matrix_of(rows))
+    nodes, exact = rows["node"].to_numpy(), unit_rows(matrix_of(rows))
     sources, neighbours = _elements(rows["neighbours"])
     targets = np.minimum(np.searchsorted(nodes, neighbours), len(nodes) - 1)
     present = nodes[targets] == neighbours
     graph = Graph(exact.astype(np.float32), sources[present], targets[present])
 
-    # A pair that shares several cells counts in the lowest of them only.
+    left, right = _close_pairs(rows, graph, cosine - _SEARCH_SLACK, beam)
+    verified = pair_products(exact, left, right) >= cosine
+    return findings(nodes, rows["copies"].to_numpy(), left[verified], right[verified])
+
+
+def _close_pairs(rows: pa.Table, graph: Graph, cosine: float, beam: int) -> tuple[np.ndarray, ...]:
+    """The pairs that the search finds. One that shares several cells counts in the lowest only."""
+    parts = rows["part"].to_numpy()
     holders, cells = _elements(rows["cells"])
     elsewhere = [holders[cells == n] for n in np.unique(cells[cells < rows["cell"][0].as_py()])]
     # A crowd that is counted elsewhere need not search here; the other rows will find its members.
-    asks = np.ones(len(nodes), bool)
+    asks = np.ones(len(rows), bool)
     crowd = max(elsewhere, key=len, default=[])
-    asks[crowd] = len(crowd) <= len(nodes) / 2
+    asks[crowd] = len(crowd) <= len(rows) / 2
 
-    close = np.zeros((len(nodes), len(nodes)), bool)
+    close = np.zeros((len(rows), len(rows)), bool)
     low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     beam *= 1 if low == high else _FOREIGN_BEAMS
     for asking, searched in {(low, high), (high, low)}:
         queries = np.flatnonzero(asks & (parts == asking))
         members = np.flatnonzero(parts == searched)
         if len(members):
-            entry = members[medoid(exact[members])]
-            close[queries] = graph.range_search(queries, entry, cosine - _SEARCH_SLACK, beam)
+            close[queries] = graph.range_search(queries, graph.medoid(members), cosine, beam)
     for members in elsewhere:
         close[np.ix_(members, members)] = False
     if low != high:
         close &= parts[:, None] != parts
-
-    left, right = np.nonzero(np.triu(close | close.T, 1))
-    verified = pair_products(exact, left, right) >= cosine
-    return findings(nodes, rows["copies"].to_numpy(), left[verified], right[verified])
+    return np.nonzero(np.triu(close | close.T, 1))
 
 
 def _elements(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,32 +193,40 @@ def _elements(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _audit(nodes: DataFrame, found: DataFrame, cosine: float, queries: int) -> float:
-    """The links found for a sample of at most ``queries`` nodes, as a share of their true links."""
+    """The links found for a sample of at most ``queries`` nodes, as a share of their true links.
+
+    It is taken over all links and as a mean over the nodes, and the lower counts, so that one large
+    group cannot hide missed pairs.
+    """
     nodes = nodes.select("key", "node", "cell", "copies", "vector")
     drawn = F.pmod(F.xxhash64("key"), F.lit(max(nodes.count(), 1))) < queries
     sample = nodes.where(drawn).orderBy("key").limit(queries).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
     true_links = nodes.mapInArrow(
-        lambda batches: _count_links(batches, shared.value, cosine), "links long"
+        lambda batches: _count_links(batches, shared.value, cosine), "node long, links long"
     )
     sampled = found.where(F.col("node").isin(sample["node"].to_pylist()))
-    have, wanted = (links.agg(F.sum("links")).first()[0] or 0 for links in (sampled, true_links))
-    return min(1.0, have / wanted) if wanted else 1.0
+    have, wanted = (dict(r.groupBy("node").sum("links").collect()) for r in (sampled, true_links))
+    if not wanted:
+        return 1.0
+    by_node = fmean(have.get(node, 0) / links for node, links in wanted.items())
+    return min(1.0, by_node, sum(have.values()) / sum(wanted.values()))
 
 
 def _count_links(
     batches: Iterable[pa.RecordBatch], sample: pa.Table, cosine: float
 ) -> Iterator[pa.RecordBatch]:
     """Compare the sample with every row of its cells, block by block."""
-    links, sampled_cells = 0, sample["cell"].to_numpy()
+    nodes, sampled_cells = sample["node"].to_numpy(), sample["cell"].to_numpy()
+    links = np.zeros(len(sample), np.int64)
     for batch in batches:
         cells = batch["cell"].to_numpy()
         for cell in np.intersect1d(cells, sampled_cells):
-            queries, rows = sample.filter(sampled_cells == cell), batch.filter(cells == cell)
-            vectors = unit_rows(matrix_of(queries))
+            asking, rows = sampled_cells == cell, batch.filter(cells == cell)
+            vectors = unit_rows(matrix_of(sample.filter(asking)))
             for start in range(0, len(rows), _AUDITED_AT_ONCE):
                 block = rows[start : start + _AUDITED_AT_ONCE]
                 close = vectors @ unit_rows(matrix_of(block)).T >= cosine
-                close &= queries["node"].to_numpy()[:, None] != block["node"].to_numpy()
-                links += int(close.sum(axis=0) @ block["copies"].to_numpy())
-    yield pa.record_batch({"links": [links]})
+                close &= nodes[asking, None] != block["node"].to_numpy()
+                links[asking] += close @ block["copies"].to_numpy()
+    yield pa.record_batch({"node": nodes, "links": links}).filter(links > 0)

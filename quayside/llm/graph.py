@@ -23,11 +23,6 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def medoid(vectors: np.ndarray) -> int:
-    """The vector with the greatest total cosine to all."""
-    return int(np.argmax(vectors @ vectors.sum(axis=0)))
-
-
 def pair_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each pair of rows."""
     used = np.bincount(left, minlength=len(vectors)) > 0
@@ -83,6 +78,11 @@ class Graph:
         self._starts = offsets_of(self._degrees)
         self._vectors = vectors
 
+    def medoid(self, nodes: np.ndarray) -> int:
+        """Which of ``nodes`` has the greatest total cosine to all of them."""
+        vectors = self._vectors[nodes]
+        return nodes[np.argmax(vectors @ vectors.sum(axis=0))]
+
     def range_search(self, queries: np.ndarray, entry: int, cosine: float, beam: int) -> np.ndarray:
         """For each of the nodes in ``queries``, which nodes were found at ``cosine`` or closer.
 

@@ -7,7 +7,7 @@ import pytest
 
 from quayside.llm import cells
 from quayside.llm.embeddings import GraphSettings, near_duplicate_vectors
-from quayside.llm.graph import Graph, medoid, pruned_edges, unit_rows
+from quayside.llm.graph import Graph, pruned_edges, unit_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpus import cluttered, components
 
@@ -52,7 +52,8 @@ def test_many_small_shards_keep_recall_and_report_it(spark, monkeypatch, fan_out
     recall = found.n_links.sum() / true_links.sum()
     assert recall >= 0.98
     assert found.n_links[true_links == 1].mean() >= 0.95
-    assert found.audited_recall[0] == pytest.approx(recall)
+    by_vector = (found.n_links / true_links)[true_links > 0].mean()
+    assert found.audited_recall[0] == pytest.approx(min(recall, by_vector))
 
 
 def test_a_poor_index_is_built_again_with_more_overlap(spark, caplog, monkeypatch):
@@ -86,5 +87,6 @@ def test_pruning_leaves_an_arc_only_its_neighbours_and_the_search_walks_along_it
     arc = np.column_stack([np.cos(angles), np.sin(angles)])
     sources, targets = pruned_edges(arc, degree=100, alpha=1.0)
     assert set(np.abs(sources - targets)) == {1}
-    found = Graph(arc, sources, targets).range_search(np.arange(40), medoid(arc), 0.9, beam=1)
+    graph, nodes = Graph(arc, sources, targets), np.arange(len(arc))
+    found = graph.range_search(nodes, graph.medoid(nodes), 0.9, beam=1)
     assert (found == (arc @ arc.T >= 0.9)).all()
