@@ -24,7 +24,7 @@ def hot_shares(rows: DataFrame, key_hash: Column) -> dict[int, float]:
 
     They are counted in a sample just large enough to show them. Missing one costs time, not rows.
     """
-    most = min(2 * shuffle_partitions(rows), _MAX_HOT_KEYS)
+    most = _most_hot_keys(rows)
     total = max(rows.count(), 1)
     sampled = min(most * _SAMPLES_PER_HOT_KEY, total)
     counts = rows.select(key_hash.alias("hash")).sample(sampled / total, 0).groupBy("hash").count()
@@ -47,27 +47,43 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], max_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    max_bytes: int = BROADCAST_BYTES,
+    *,
+    counts: str | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key.
 
     A table measured to be small is broadcast. Otherwise each hot key is salted in proportion to
-    its share of the rows, and only those keys' table rows are repeated to meet them.
+    its share of the rows, and only those keys' table rows are repeated to meet them. If the table
+    has a column with the ``counts`` of its keys in ``rows``, these need not be sampled.
     """
     if fits_broadcast(table, max_bytes):
         return rows.join(F.broadcast(table), list(on), "left")
-    salts = _salt_count(rows, F.xxhash64(*on))
+    key_hash = F.xxhash64(*on)
+    shares = _counted_shares(table, key_hash, counts) if counts else hot_shares(rows, key_hash)
+    salts = _salt_count(shares, key_hash, shuffle_partitions(rows))
     # The task's number also spreads identical rows and, unlike a random salt, survives a retry.
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
-def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
-    shares = hot_shares(rows, key_hash)
+def _counted_shares(table: DataFrame, key_hash: Column, counts: str) -> dict[int, float]:
+    share = F.col(counts) / (table.agg(F.sum(counts)).first()[0] or 1)
+    return dict(table.where(share * _most_hot_keys(table) >= 1).select(key_hash, share).collect())
+
+
+def _most_hot_keys(rows: DataFrame) -> int:
+    return min(2 * shuffle_partitions(rows), _MAX_HOT_KEYS)
+
+
+def _salt_count(shares: dict[int, float], key_hash: Column, partitions: int) -> Column:
     if not shares:
         return F.lit(1)
-    in_all = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    in_all = _SALTS_PER_PARTITION * partitions
     counts = [math.ceil(share * in_all) for share in shares.values()]
     by_hash = F.map_from_arrays(F.lit(list(shares)).cast("array<bigint>"), F.lit(counts))
     return F.when(key_hash.isin(*shares), by_hash[key_hash]).otherwise(1)

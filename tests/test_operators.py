@@ -145,6 +145,17 @@ def test_a_hot_key_is_salted_when_the_table_is_too_large_to_broadcast(spark, set
     assert max(len(list(task)) for _, task in groupby(found, itemgetter(2))) < 400
 
 
+def test_counts_in_the_table_show_the_hot_keys_without_a_sample(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.delattr("quayside.operators.skew.hot_shares")
+    rows = spark.range(9000).withColumn("key", F.greatest(F.col("id") - 6000, F.lit(0)))
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"], max_bytes=0, counts="count")
+    by_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count"))
+    loads = [load for _, load in by_task.collect()]
+    assert sum(loads) == 9000 and max(loads) < 2000
+
+
 def test_salting_also_spreads_identical_rows(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
