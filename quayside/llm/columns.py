@@ -38,9 +38,11 @@ def without_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed_rows(documents).join(unwanted, "row_key", "anti").select("row.*")
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], counts: str | None = None
+) -> DataFrame:
     """Left-join to a table that grows with the corpus, so by a salted shuffle unless it is tiny."""
-    return skew.look_up(rows, table, on, _BROADCAST_BYTES)
+    return skew.look_up(rows, table, on, _BROADCAST_BYTES, counts=counts)
 
 
 def parts_for(size: Column | str, limit: int) -> Column:

@@ -206,8 +206,8 @@ def _bounded_sets(slab: pa.Table, answers: pa.Table, words: int, bound: Fraction
 def _multiply(sets: DataFrame, bound: Fraction, scratch: Scratch) -> DataFrame:
     entries = sets.select("node", "size", F.explode("rare").alias("shingle"))
     crowds = entries.groupBy("shingle").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = look_up(entries, scratch.table(crowds, "crowds"), ["shingle"]).dropna(subset="crowd")
-    shared = scratch.table(shared, "shared")
+    shared = look_up(entries, scratch.table(crowds, "crowds"), ["shingle"], counts="crowd")
+    shared = scratch.table(shared.where(F.isnotnull("crowd")), "shared")
     strips = _strips(shared, scratch)
     tasks = shuffle_partitions(sets)
     tiles = _dealt_in_turn(_tiles(shared.join(strips, "node"), bound), tasks)

@@ -116,7 +116,7 @@ def _routes(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
         "start", "windows", F.xxhash64("home", salt).alias("route"), (salts > 1).alias("salted")
     )
     return (
-        look_up(runs.drop("recurs"), scratch.table(shared, "shared-anchors"), ["anchor"])
+        look_up(runs.drop("recurs"), scratch.table(shared, "anchors"), ["anchor"], counts="uses")
         .where(F.isnotnull("home"))
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(run)).alias("runs"))
@@ -201,7 +201,7 @@ def _spans(marks: DataFrame, scratch: Scratch) -> DataFrame:
     """For each text, its repeated ``spans`` in order; they may overlap."""
     offered = marks.where(F.isnotnull("digest"))
     twice = offered.groupBy("digest").count().where(F.col("count") > 1)
-    matched = look_up(offered, scratch.table(twice, "shared-windows"), ["digest"])
+    matched = look_up(offered, scratch.table(twice, "shared-windows"), ["digest"], counts="count")
     return (
         marks.where(F.isnull("digest"))
         .unionByName(matched.where(F.isnotnull("count")).drop("count"))
