@@ -2,7 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables
 that also holds ``labels`` and ``benchmark``. All but the last return the columns they were given.
-What each does with null, empty, repeated or very long rows is told by the operator that it calls.
+
+In every stage a null text counts as an empty one, a long text is taken whole, and an empty table
+gives an empty one. No row goes for a null in any column, and other columns never enter a decision,
+whatever their names. Repeated rows and rows that share an id are judged one by one; only the
+removal of near duplicates reduces copies, to one row also where ids tie.
 """
 
 from __future__ import annotations

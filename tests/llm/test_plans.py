@@ -116,7 +116,8 @@ def test_each_stage_takes_effect_and_keeps_odd_rows_and_extra_columns(spark, tmp
     benchmark = frame(spark, "item_id long, text string", [(0, item)])
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
-    docs = cluttered(spark, [] if empty else rows).withColumn("n_chars", F.lit(-1))
+    docs = cluttered(spark, [] if empty else rows)
+    docs = docs.withColumns({"n_chars": F.lit(-1), "lang": F.lit(None).cast("string")})
     gone = []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, str(tmp_path)), name)
