@@ -161,3 +161,9 @@ def test_a_takeover_names_all_partitions_and_reaches_a_secured_broker(spark, fol
 def test_options_that_do_not_fit_the_source_are_refused(spark, origin, complaint):
     with pytest.raises(SystemExit, match=complaint):
         cli.message_source(spark, parse(f"ingest {origin} --output o --checkpoint c"))
+
+
+def test_a_derived_table_cannot_limit_a_folder_by_messages(spark):
+    options = parse("follow sessions --folder f --max-messages 5 --drain --output o --checkpoint c")
+    with pytest.raises(SystemExit, match="file by file"):
+        cli.message_source(spark, options)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.operators.codecs import AVRO, JSON
-from quayside.plans.ingestion import ingest_bounded_batches
+from quayside.plans.ingestion import ingest_after_history, ingest_bounded_batches
 from quayside.schemas import LANDED, MESSAGE_ID
 from quayside.sinks.ownership import ForeignTableError
 from quayside.sinks.tables import read_table
@@ -26,10 +26,12 @@ from tests.samples import (
     as_avro,
     as_json,
     frame,
+    landed_row,
     message,
     numbered,
     stored,
     topic_stream,
+    write_tables,
 )
 
 GOOD_JSON, GOOD_AVRO = as_json(Event()), as_avro(Event())
@@ -207,6 +209,13 @@ def test_a_new_checkpoint_can_go_on_in_an_appended_table(spark, folders, tmp_pat
     assert stored(spark, folders.output, "offset", "batch_id") == [(0, 0), (0, 0)]
 
 
+def test_landing_goes_on_after_the_highest_offset_of_a_history(spark, tmp_path):
+    retained = numbered([GOOD_JSON] * 4, first=3) + numbered([GOOD_JSON], partition=1)
+    tables = {"json_messages": retained, "landed_events": [landed_row(1), landed_row(4)]}
+    landed = ingest_after_history(spark, write_tables(tmp_path, tables))
+    assert sorted(landed.select("partition", "offset").collect()) == [(0, 5), (0, 6), (1, 0)]
+
+
 def test_the_backlog_plan_lands_every_message_in_bounded_batches(spark, odd_dir):
     sent = sorted(row[2:5] for row in odd_tables()["json_messages"])
     rows = sorted(map(tuple, ingest_bounded_batches(spark, odd_dir).collect()))
