@@ -32,6 +32,14 @@ def findings(
     return pa.table(columns, names=["node", "parent", "links"])
 
 
+def roots_of(found: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the lowest of its component, which has no row, as ``parent``."""
+    forest = found.where(F.col("node") != F.col("parent")).select(
+        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    )
+    return connected_components(forest)
+
+
 def label_rows(
     rows: DataFrame, id_column: str, nodes: DataFrame, found: DataFrame, scratch: Scratch
 ) -> DataFrame:
@@ -40,12 +48,9 @@ def label_rows(
     A row's ``key`` names its node, or is null if it can link to nothing. ``nodes`` has each
     ``key``, ``node``, number of ``copies`` and ``lowest_id``; its further columns are passed on.
     """
-    forest = found.where(F.col("node") != F.col("parent")).select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    )
     rooted = scratch.table(
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(forest), "node", "left")
+        .join(roots_of(found), "node", "left")
         .withColumn("root", F.coalesce("parent", "node"))
         .drop("node", "parent"),
         "rooted",

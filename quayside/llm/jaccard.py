@@ -11,6 +11,9 @@ that product is below the threshold, and bounds from the set sizes show where:
    pair of strips, is kept only if the strips share a rare shingle in sets of fitting sizes.
 4. Each tile is multiplied in a task, which keeps the pairs that reach their bound. A pair lies in
    one tile only, and a very large group of near copies is spread over many tiles.
+
+Where links need not be counted, each large group is first multiplied by the row of its most typical
+text. The tiles among the texts that this connects can change no component and are never formed.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import nest, offsets_of, owners_of, pack, slabs, spread, unpack
-from quayside.llm.clusters import FINDINGS, findings, label_rows
+from quayside.llm.clusters import FINDINGS, findings, label_rows, roots_of
 from quayside.llm.columns import (
     ids_and_texts,
     keyed_rows,
@@ -53,21 +56,27 @@ _LEVELS_PER_DOUBLING = 6
 
 
 def jaccard_components(
-    documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
+    documents: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words lie between ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit
     hashes. Returns for each row its ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
-    that links reach) and ``n_links`` (the other rows linked directly).
+    that links reach) and, with ``count_links``, ``n_links`` (the other rows linked directly).
+    Counting compares every two of a group of near copies. The components are the same without it.
 
     A text with fewer words than a shingle is one shingle. A null, empty or blank one has none and
     links with nothing, and a long one is taken whole. Repeated rows link with each other, and rows
     that only share an id do not. A null id links like any other but names a component only if it
     has no other id. Other columns are ignored, and an empty table gives no rows.
     """
-    labelled = _labelled(documents, shingle_words, threshold)
-    return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
+    labelled = _labelled(documents, shingle_words, threshold, count_links)
+    result = labelled.select("doc_id", "n_shingles", "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -77,7 +86,8 @@ def drop_near_duplicates(
 
     Of rows that tie for that id, repeated ones included, one stays. Texts without words all stay.
     """
-    linked = _labelled(documents, shingle_words, threshold).where(F.col("n_links") > 0)
+    labelled = _labelled(documents, shingle_words, threshold, count_links=False)
+    linked = labelled.where(F.col("n_links") > 0)
     first = linked.where("kept")
     tied_roots = first.groupBy("root").count().where(F.col("count") > 1)
     tied = first.join(tied_roots, "root", "semi").select("row_key", "root").distinct()
@@ -89,7 +99,8 @@ def drop_near_duplicates(
     return untied.union(one_each.dropDuplicates(["root"]).select("row.*"))
 
 
-def _labelled(documents: DataFrame, words: int, threshold: float) -> DataFrame:
+def _labelled(documents: DataFrame, words: int, threshold: float, count_links: bool) -> DataFrame:
+    """Every row with its component. Uncounted, ``n_links`` only tells whether a row has any."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(10**6)
@@ -105,7 +116,7 @@ def _labelled(documents: DataFrame, words: int, threshold: float) -> DataFrame:
             .withColumn("bytes", F.octet_length("text"))
         )
         sets = _shingle_sets(scratch.table(texts, "texts"), words, bound, scratch)
-        found = scratch.table(_multiply(sets, bound, scratch), "findings")
+        found = scratch.table(_multiply(sets, bound, count_links, scratch), "findings")
         nodes = sets.select("key", "node", "copies", "lowest_id", "size")
         labelled = label_rows(rows, "doc_id", nodes, found, scratch)
         result = labelled.withColumn("n_shingles", F.zeroifnull("size")).drop("key", "size")
@@ -203,56 +214,124 @@ def _bounded_sets(slab: pa.Table, answers: pa.Table, words: int, bound: Fraction
     )
 
 
-def _multiply(sets: DataFrame, bound: Fraction, scratch: Scratch) -> DataFrame:
+def _multiply(sets: DataFrame, bound: Fraction, count_links: bool, scratch: Scratch) -> DataFrame:
     entries = sets.select("node", "size", F.explode("rare").alias("shingle"))
     crowds = entries.groupBy("shingle").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     shared = look_up(entries, scratch.table(crowds, "crowds"), ["shingle"], counts="crowd")
     shared = scratch.table(shared.where(F.isnotnull("crowd")), "shared")
-    strips = _strips(shared, scratch)
-    tasks = shuffle_partitions(sets)
-    tiles = _dealt_in_turn(_tiles(shared.join(strips, "node"), bound), tasks)
-    sides = tiles.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("strip"))
-    rows = sets.where(F.size("rare") > 0).select("node", "copies", "shingles")
-    return (
-        rows.join(sides.join(strips, "strip"), "node")
-        .repartitionById(tasks, "task")
-        .groupBy("task", "left", "right")
-        .applyInArrow(lambda tile: _tile_findings(tile, bound), FINDINGS)
+    anchored = scratch.table(_anchored(shared), "anchors")
+    heavy = _heavy_anchors(anchored, scratch)
+    if count_links or heavy.isEmpty():
+        strips = _strips(anchored, heavy).select("node", "strip")
+        columns = _strip_columns(shared, strips)
+        tiles = _tiles(columns, columns, F.col("a.strip") <= F.col("b.strip"), bound)
+        return _product(sets, strips, tiles, bound)
+
+    spokes = scratch.table(_spokes(shared, anchored, heavy, scratch), "spokes")
+    groups = scratch.table(_hub_groups(sets, spokes, bound, scratch), "groups")
+    regrouped = anchored.join(groups, "node", "left")
+    regrouped = scratch.table(regrouped.withColumn("anchor", F.nvl("group", "anchor")), "anchors")
+    strips = _strips(regrouped, _heavy_anchors(regrouped, scratch)).select("node", "strip", "group")
+    tiles = _tiles_between_groups(_strip_columns(shared, strips, "group"), bound, scratch)
+    return _product(sets, strips, tiles, bound).union(groups.select("node", "group", F.lit(1)))
+
+
+def _anchored(shared: DataFrame) -> DataFrame:
+    """Each text's most crowded rare shingle, its ``anchor``, and how ``typical`` they all are."""
+    return shared.groupBy("node", "size").agg(
+        F.max(F.struct("crowd", "shingle"))["shingle"].alias("anchor"),
+        (F.sum("crowd") / F.col("size")).alias("typical"),
     )
 
 
-def _strips(shared: DataFrame, scratch: Scratch) -> DataFrame:
-    """Gather rows by their most crowded rare shingle, and cut heavy groups into several strips."""
-    anchor = F.max(F.struct("crowd", "shingle"))["shingle"].alias("anchor")
-    anchored = scratch.table(shared.groupBy("node", "size").agg(anchor), "anchors")
+def _heavy_anchors(anchored: DataFrame, scratch: Scratch) -> DataFrame:
+    """The anchors whose rows need several strips, with the number of these ``parts``."""
     weight = F.sum(F.greatest(F.col("size") / _STRIP_SHINGLES_PER_ROW, F.lit(1)))
     fine = F.least(parts_for(weight, STRIP_ROWS), F.lit(_FINE_STRIPS))
     parts = F.greatest(fine, parts_for(weight, _MAX_STRIP_ROWS))
-    heavy = anchored.groupBy("anchor").agg(parts.alias("parts"))
-    heavy = scratch.table(heavy.where(F.col("parts") > 1), "heavy-anchors")
+    counted = anchored.groupBy("anchor").agg(parts.alias("parts"))
+    return scratch.table(counted.where(F.col("parts") > 1), "heavy-anchors")
+
+
+def _strips(anchored: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add the ``strip`` of each row: one for each anchor, or for each part of a heavy one."""
     strip = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return look_up(anchored, heavy, ["anchor"]).select("node", strip.alias("strip"))
+    return look_up(anchored, heavy, ["anchor"]).withColumn("strip", strip)
 
 
-def _tiles(entries: DataFrame, bound: Fraction) -> DataFrame:
+def _spokes(
+    shared: DataFrame, anchored: DataFrame, heavy: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Pair the texts that hold a heavy anchor with its ``hub``, the most typical of them."""
+    entries = shared.select("node", "size", F.col("shingle").alias("anchor"))
+    holders = look_up(entries, heavy, ["anchor"]).where(F.isnotnull("parts"))
+    holders = scratch.table(holders.join(anchored.select("node", "typical"), "node"), "holders")
+    hubs = holders.groupBy("anchor").agg(F.max(F.struct("typical", "node"))["node"].alias("hub"))
+    spokes = look_up(holders, hubs, ["anchor"]).where(F.col("node") != F.col("hub"))
+    return spokes.select("node", "size", "hub").distinct()
+
+
+def _hub_groups(sets: DataFrame, spokes: DataFrame, bound: Fraction, scratch: Scratch) -> DataFrame:
+    """The texts that links with hubs connect, each with the lowest node of its ``group``."""
+    spokes = spokes.withColumn("anchor", F.col("hub"))
+    strips = _strips(spokes, _heavy_anchors(spokes, scratch))
+    tiles = strips.select("hub", "strip", F.lit(0)).toDF("left", "right", "weight").distinct()
+    tiles = scratch.table(tiles, "hub-tiles")
+    # A hub is a strip by itself, under its own number.
+    sides = strips.select("node", "strip").union(tiles.select("left", "left").distinct())
+    members = roots_of(_product(sets, sides, tiles, bound)).select("node", "parent")
+    return members.union(members.select("parent", "parent").distinct()).toDF("node", "group")
+
+
+def _strip_columns(shared: DataFrame, strips: DataFrame, *carried: str) -> DataFrame:
+    """The rare shingles of each strip, with the sizes of the sets that hold them there."""
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    columns = shared.join(strips, "node").groupBy("shingle", "strip", *carried)
+    return columns.agg(*sizes, F.sum("size").alias("sum"))
+
+
+def _tiles_between_groups(columns: DataFrame, bound: Fraction, scratch: Scratch) -> DataFrame:
+    """The tiles that lie in no one group. A shingle's main group enters one side of the join."""
+    columns = scratch.table(columns, "columns")
+    main = F.mode("group", deterministic=True).alias("main")
+    mains = columns.where(F.isnotnull("group")).groupBy("shingle").agg(main)
+    others = look_up(columns, scratch.table(mains, "main-groups"), ["shingle"])
+    others = others.where(F.isnull("group") | (F.col("group") != F.col("main")))
+    apart = F.isnull("a.group") | ~F.col("a.group").eqNullSafe(F.col("b.group"))
+    return scratch.table(_tiles(others, columns, apart, bound), "tiles")
+
+
+def _tiles(a: DataFrame, b: DataFrame, wanted: Column, bound: Fraction) -> DataFrame:
     """The pairs of strips, ``left`` not above ``right``, that may link, with a rough ``weight``."""
-    columns = entries.groupBy("shingle", "strip").agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.sum("size").alias("sum")
-    )
 
     def fits(one: str, other: str) -> Column:
         needed = F.col(f"{one}.smallest") * bound.numerator
         return needed <= F.col(f"{other}.largest") * bound.denominator
 
+    strips = "a.strip", "b.strip"
     return (
-        columns.alias("a")
-        .join(columns.alias("b"), "shingle")
-        .where((F.col("a.strip") <= F.col("b.strip")) & fits("a", "b") & fits("b", "a"))
-        .groupBy(F.col("a.strip").alias("left"), F.col("b.strip").alias("right"))
+        a.alias("a")
+        .join(b.alias("b"), "shingle")
+        .where(wanted & fits("a", "b") & fits("b", "a"))
+        .groupBy(F.least(*strips).alias("left"), F.greatest(*strips).alias("right"))
         .agg(F.ceil(F.log2(F.max(F.col("a.sum") + F.col("b.sum")))).alias("weight"))
     )
 
 
+def _product(sets: DataFrame, strips: DataFrame, tiles: DataFrame, bound: Fraction) -> DataFrame:
+    """Send the rows of both strips to each tile, and multiply them there."""
+    tasks = shuffle_partitions(sets)
+    strip = F.explode(F.array_distinct(F.array("left", "right"))).alias("strip")
+    sides = _dealt_in_turn(tiles, tasks).select("*", strip)
+    rows = sets.where(F.size("rare") > 0).select("node", "copies", "shingles")
+    return (
+        rows.join(sides.join(strips, "strip"), "node")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "left", "right")
+        .applyInArrow(lambda tile: _tile_findings(tile, bound), FINDINGS)
+    )
+
+
 def _dealt_in_turn(tiles: DataFrame, tasks: int) -> DataFrame:
     """Give the tiles a ``task`` each in order of weight, since a hash would let heavy ones meet."""
     block = F.struct("weight", F.shiftright("left", 56))

@@ -57,6 +57,36 @@ def test_a_group_cut_into_many_tiles_loses_no_link_and_counts_none_twice(spark,
     assert_same_rows(found.collect(), brute_force(rows, 5, "0.8"))
 
 
+@pytest.mark.parametrize(("size", "threshold"), [(5, "0.8"), (3, "0.9")])
+def test_components_are_the_same_when_links_are_not_counted(spark, monkeypatch, size, threshold):
+    monkeypatch.setattr(jaccard, "STRIP_ROWS", 4)
+    # A second large group shares rare shingles with the first, but lacks its original.
+    cousin = edited(prose(1, 150), 7, 4)
+    rows = near_copies() + [(1000 + n, edited(cousin, 1000 + n, 1 + n % 3)) for n in range(60)]
+    found = jaccard_components(
+        cluttered(spark, rows), shingle_words=size, threshold=float(threshold), count_links=False
+    )
+    assert_same_rows(found.collect(), [row[:3] for row in brute_force(rows, size, threshold)])
+
+
+def test_reducing_a_large_group_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "STRIP_ROWS", 10)
+    monkeypatch.setattr(jaccard, "_MAX_STRIP_ROWS", 10)
+    product, tile_counts = jaccard._product, []
+
+    def counting(sets, strips, tiles, bound):
+        tile_counts.append(tiles.count())
+        return product(sets, strips, tiles, bound)
+
+    monkeypatch.setattr(jaccard, "_product", counting)
+    # Each copy links with the original, and hardly any two copies with each other.
+    original = prose(1, 150)
+    rows = [(number, edited(original, number, 3)) for number in range(1000)] + [(1000, original)]
+    assert [row.doc_id for row in drop_near_duplicates(cluttered(spark, rows)).collect()] == [0]
+    # The 100 strips meet the hub and a few strips of strays. All their pairs would be 5,050.
+    assert sum(tile_counts) <= 400
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     rows = [(1, " ".join(words)), (2, "\n".join(words[:11]).upper()), (3, " ".join(words[2:]))]
