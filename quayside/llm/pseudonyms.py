@@ -55,7 +55,8 @@ def pseudonymize(documents: DataFrame, key: str, *, kinds_column: str | None = N
     These are payment cards (Luhn check), IBANs (modulo 97), US social security numbers, phone
     numbers, IPv4 addresses, dates from 1900 to 2099, and the names in e-mail addresses. A pseudonym
     passes the same validation as its value and, but for some dates, has the same length. What fails
-    validation stays as it is. A value in a very small range can be its own pseudonym.
+    validation stays as it is, and of values that overlap the leftmost is taken. A value in a very
+    small range can be its own pseudonym.
 
     ``kinds_column`` names a column to add, or replace, with the kind of each replaced value. Every
     other column and every row is kept, repeated or not. A null or empty text stays so, and a long
@@ -89,35 +90,80 @@ def feistel(digits: Column, radices: Column, secret: Column) -> Column:
 
 
 def _pseudonymized(text: Column, secret: str) -> Column:
-    def replaced(match: Column, value: Column) -> Column:
+    def replaced(stretch: Column, covered: Column) -> Column:
+        value = stretch["value"]
         tweaked = F.concat_ws(":", F.lit(secret), value["kind"])
         digits = feistel(value["digits"], value["radices"], tweaked)
-        written = let(digits, lambda digits: _write(value["kind"], match, digits))
+        written = let(digits, lambda digits: _write(value["kind"], value["match"], digits))
+        is_taken = value.isNotNull() & (covered == 0)
+        skipped = F.when(is_taken, F.length(value["match"])).otherwise(covered)
+        rest = F.substr(stretch["text"], skipped + 1)
         return F.struct(
-            F.when(value.isNull(), match).otherwise(written).alias("text"),
-            value["kind"].alias("kind"),
+            F.concat_ws("", F.when(is_taken, written), rest).alias("text"),
+            F.when(is_taken, value["kind"]).alias("kind"),
         )
 
     def result(text: Column, kinds: Column) -> Column:
         return F.struct(text.alias("text"), kinds.alias("kinds"))
 
     def rewritten(found: Column) -> Column:
-        return result(_substitute(text, _CANDIDATE, found["text"]), F.array_compact(found["kind"]))
+        return result(F.array_join(found["text"], ""), F.array_compact(found["kind"]))
 
-    found = F.transform(
-        _matches(text, _CANDIDATE),
-        lambda match: let(_read(match), lambda value: replaced(match, value)),
-    )
+    found = let(_stretches(text), lambda parts: F.zip_with(parts, _covered(parts), replaced))
     untouched = result(text, F.array().cast("array<string>"))
     return F.when(text.rlike("[0-9@]"), let(found, rewritten)).otherwise(untouched)
 
 
+def _stretches(text: Column) -> Column:
+    """The ``text`` cut wherever a candidate starts, each stretch with the ``value`` found there.
+
+    Candidates overlap, so one that fails validation cannot hide a value that starts inside it.
+    """
+    first_character = f"(?=({_CANDIDATE}))."
+
+    def stretch(match: Column, rest: Column) -> Column:
+        whole = F.concat(F.substring(match, 1, 1), rest)
+        return F.struct(whole.alias("text"), _longest_value(match).alias("value"))
+
+    matches = F.regexp_extract_all(text, F.lit(_BOUNDARY + first_character), 1)
+    between = F.split(text, _BOUNDARY + first_character, -1)
+    return F.zip_with(F.array_prepend(matches, ""), between, stretch)
+
+
+def _longest_value(match: Column) -> Column:
+    """Read as many of a candidate's first words as are a value; the others may be its context."""
+    counts = F.sequence(F.size(F.split(match, " ")), F.lit(1))
+    beginnings = F.transform(
+        counts, lambda count: F.call_function("substring_index", match, F.lit(" "), count)
+    )
+    return F.get(F.array_compact(F.transform(beginnings, _read)), 0)
+
+
+def _covered(stretches: Column) -> Column:
+    """How far an earlier value reaches into each stretch, as values are taken from the left."""
+
+    # The counts are gathered in a string, which is far quicker to extend than an array.
+    def state(counts: Column, ahead: Column) -> Column:
+        return F.struct(counts.alias("counts"), ahead.alias("ahead"))
+
+    def step(scan: Column, stretch: Column) -> Column:
+        ahead = scan["ahead"]
+        reach = F.when(ahead > 0, ahead).otherwise(F.length(stretch["value"]["match"]))
+        beyond = F.greatest(reach - F.length(stretch["text"]), F.lit(0))
+        return state(F.concat_ws(" ", scan["counts"], ahead), beyond)
+
+    start = state(F.lit(""), F.lit(0))
+    return F.aggregate(stretches, start, step, lambda scan: _numbers(scan["counts"], r"\d+"))
+
+
 def _read(match: Column) -> Column:
-    """The ``kind``, ``digits`` and ``radices`` of the first kind that accepts a match, or null."""
+    """The ``match``, ``kind``, ``digits`` and ``radices``, or null if no kind accepts it."""
 
     def read_as(name: str, kind: _Kind) -> Column:
-        named = let(kind.read(match), lambda value: value.withField("kind", F.lit(name)))
-        return F.when(match.rlike(f"^(?:{kind.pattern})$"), named)
+        def named(value: Column) -> Column:
+            return value.withField("kind", F.lit(name)).withField("match", match)
+
+        return F.when(match.rlike(f"^(?:{kind.pattern})$"), let(kind.read(match), named))
 
     return F.coalesce(*(read_as(name, kind) for name, kind in _KINDS.items()))
 
@@ -294,6 +340,15 @@ def _write_email(match: Column, digits: Column) -> Column:
 
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+_SSN = r"\d{3}-\d\d-\d{4}"
+_DATE = "|".join(dict.fromkeys(_DATE_LAYOUTS.values()))
+_PHONE = r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+
+# This has no fixed length, so from its eighth digit on it ends where another value begins.
+_NEXT_DIGIT = r"[ ().-]{0,2}\d"
+_NO_OTHER_VALUE = f"(?! (?:{_CARD}|{_SSN}|{_DATE}|{_PHONE}))"
+_INTERNATIONAL_PHONE = rf"\+[1-9](?:{_NEXT_DIGIT}){{7}}(?:{_NO_OTHER_VALUE}{_NEXT_DIGIT}){{0,7}}"
 
 # Where two kinds match at the same place, the earlier one is taken.
 _KINDS = {
@@ -305,23 +360,18 @@ _KINDS = {
         _read_iban,
         _write_iban,
     ),
-    "card": _Kind(
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _read_card, _write_card
-    ),
-    "ssn": _Kind(r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),
+    "card": _Kind(_CARD, _read_card, _write_card),
+    "ssn": _Kind(_SSN, _read_ssn, _write_ssn),
     "ipv4": _Kind(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_address, _write_address),
-    "date": _Kind("|".join(dict.fromkeys(_DATE_LAYOUTS.values())), _read_date, _write_date),
-    "phone": _Kind(
-        r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}",
-        _read_american_phone,
-        _write_american_phone,
-    ),
-    "international_phone": _Kind(r"\+[1-9](?:[ ().-]{0,2}\d){7,14}", _read_phone, _write_phone),
+    "date": _Kind(_DATE, _read_date, _write_date),
+    "phone": _Kind(_PHONE, _read_american_phone, _write_american_phone),
+    "international_phone": _Kind(_INTERNATIONAL_PHONE, _read_phone, _write_phone),
 }
 
 # A candidate is no part of a longer word or number, but a date may have a time after it.
+_BOUNDARY = r"(?<![A-Za-z\d])(?<!\d\.)"
 _CANDIDATE = (
-    r"(?<![A-Za-z\d])(?<!\d\.)(?:"
+    "(?:"
     + "|".join(kind.pattern for kind in _KINDS.values())
     + r")(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:))"
 )

@@ -107,6 +107,34 @@ def test_what_fails_validation_stays(spark):
     assert replaced(spark, texts) == [(text, []) for text in texts]
 
 
+def test_neighbouring_numbers_and_words_do_not_hide_a_value(spark):
+    card, iban, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "+49 30 901820"
+    lines = [
+        ["2024", card],
+        [iban, "EUR"],
+        [iban, "2024", "PAID"],
+        [iban, card],
+        ["AB12", card],
+        [phone, card],
+        [phone, "123-45-6789"],
+        [phone, "1984-03-25"],
+        # The sixteen digits across the middle of these two pass the Luhn check as well.
+        ["4242 4242 4242 4242"] * 2,
+    ]
+    parts = sorted({part for line in lines for part in line})
+    results = replaced(spark, parts + [" ".join(line) for line in lines])
+    alone = dict(zip(parts, results))
+    assert results[len(parts) :] == [
+        (" ".join(alone[part][0] for part in line), [k for part in line for k in alone[part][1]])
+        for line in lines
+    ]
+
+
+def test_a_text_of_nothing_but_values_has_them_all_replaced(spark):
+    (one, _), (many, kinds) = replaced(spark, ["+1 (208) 555-1177 " * n for n in (1, 5000)])
+    assert many == one * 5000 and kinds == ["phone"] * 5000
+
+
 def test_a_long_text_is_searched_to_its_end(spark):
     filler = prose(1, 200_000)
     values = "+1 (208) 555-1177 4111111111111111 10.20.30.40 kim@example.org"
