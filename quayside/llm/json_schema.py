@@ -10,6 +10,12 @@ from quayside.llm.columns import let
 _OBJECT = "map<string,variant>"
 _ARRAY = "array<variant>"
 
+# Spark's JSON parser reads no deeper value.
+_MAX_DEPTH = 1000
+
+# The relative error of dividing two decimals, such as 19.99 by 0.01, in double precision.
+_ROUNDING = 1e-15
+
 
 def member(value: Column, name: str, kind: str = "variant") -> Column:
     """A member of a JSON object as the Spark type ``kind``; null if it is absent or unfit."""
@@ -19,27 +25,57 @@ def member(value: Column, name: str, kind: str = "variant") -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """The rules that one JSON text breaks of a schema in another, each as ``keyword at path``.
 
-    The keywords checked are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``minLength``,
-    ``maxLength``, ``minItems``, ``maxItems``, ``required``, ``properties``, ``items`` and
-    ``additionalProperties``; others are ignored. The value is walked one level at a time, as deep
-    as the schema goes.
+    These keywords are checked, and others are ignored:
+
+    - for any value ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not``, and
+      ``$ref``, which is itself broken unless it points into the same schema;
+    - for numbers ``minimum``, ``maximum``, their ``exclusive`` forms and ``multipleOf``;
+    - for strings ``minLength``, ``maxLength`` and ``pattern``;
+    - for arrays ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+    - for objects ``required``, ``properties``, ``patternProperties``, ``additionalProperties``,
+      ``minProperties`` and ``maxProperties``.
+
+    Patterns are Java's, and one that does not compile fails the job. The value is walked one level
+    at a time. A fault within an alternative counts against that branch alone, and the choices
+    between branches are settled last, from the innermost out.
     """
 
-    def state(pending: Column, found: Column) -> Column:
-        return F.struct(pending.alias("pending"), found.alias("found"))
+    def walked(root: Column) -> Column:
+        def descend(walk: Column, _: Column) -> Column:
+            below = F.flatten(F.transform(walk["pending"], lambda node: _children(node, root)))
+            deeper = state(below, F.concat(walk["visited"], walk["pending"]))
+            return F.when(F.size(walk["pending"]) > 0, deeper).otherwise(walk)
+
+        top = F.array(_node(F.lit("$"), F.try_parse_json(value), root, F.lit(""), _no_strings()))
+        start = let(top, lambda top: state(top, F.slice(top, 1, 0)))
+        return F.aggregate(_levels(value, schema), start, descend)["visited"]
+
+    def state(pending: Column, visited: Column) -> Column:
+        return F.struct(pending.alias("pending"), visited.alias("visited"))
+
+    def judged(nodes: Column) -> Column:
+        choices = F.reverse(F.flatten(F.transform(nodes, _choices)))
+        faults = F.aggregate(choices, F.flatten(F.transform(nodes, _faults)), _settled)
+        return F.array_distinct(F.filter(faults, lambda fault: fault["branch"] == "")["text"])
+
+    return let(let(F.try_parse_json(schema), walked), judged)
+
 
-    def descend(walk: Column, _: Column) -> Column:
-        found = F.concat(walk["found"], F.flatten(F.transform(walk["pending"], _broken_rules)))
-        return state(F.flatten(F.transform(walk["pending"], _children)), found)
+def _levels(value: Column, schema: Column) -> Column:
+    """An element for each step that a walk can take. References can reuse a schema at any depth."""
+    depth = F.regexp_count(value, F.lit(r"[\[{]")) + 1
+    reuses = F.when(schema.contains('"$ref"'), F.least(depth, F.lit(_MAX_DEPTH + 1))).otherwise(1)
+    return F.array_repeat(F.lit(0), (F.regexp_count(schema, F.lit(r"\{")) + 2) * reuses)
 
-    root = _node(F.lit("$"), F.try_parse_json(value), F.try_parse_json(schema))
-    levels = F.array_repeat(F.lit(0), F.regexp_count(schema, F.lit(r"\{")) + 1)
-    start = state(F.array(root), F.array().cast("array<string>"))
-    return F.aggregate(levels, start, descend, lambda walk: walk["found"])
 
+def _node(path: Column, value: Column, schema: Column, branch: Column, refs: Column) -> Column:
+    """A value with a schema for it, the ``branch`` it lies in and the ``refs`` followed for it."""
+    fields = {"path": path, "value": value, "schema": schema, "branch": branch, "refs": refs}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+
+def _fault(branch: Column, text: Column) -> Column:
+    return F.struct(branch.alias("branch"), text.alias("text"))
 
 
 def _as(value: Column, kind: str) -> Column:
@@ -50,58 +86,159 @@ def _or_none(elements: Column) -> Column:
     return F.coalesce(elements, F.array())
 
 
-def _children(node: Column) -> Column:
-    """The members and items of a value for which its schema has a schema."""
-    path, value, schema = node["path"], node["value"], node["schema"]
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _children(node: Column, root: Column) -> Column:
+    """The further schemas that a schema has for its value, and for that value's parts."""
+    found = F.concat(*map(_or_none, [_members(node), _items(node), *_in_place(node, root)]))
+    return F.filter(found, lambda child: child["schema"].isNotNull() | (F.size(child["refs"]) > 0))
+
+
+def _members(node: Column) -> Column:
+    schema = node["schema"]
 
     def of_member(entry: Column) -> Column:
+        def checked(own: Column) -> Column:
+            path = F.concat_ws(".", node["path"], entry["key"])
+            return _node(path, entry["value"], own, node["branch"], _no_strings())
+
         declared = F.try_element_at(member(schema, "properties", _OBJECT), entry["key"])
-        own = F.coalesce(declared, member(schema, "additionalProperties"))
-        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], own)
+        patterns = _or_none(F.map_entries(member(schema, "patternProperties", _OBJECT)))
+        matching = F.filter(patterns, lambda pattern: F.regexp_like(entry["key"], pattern["key"]))
+        named = F.array_compact(F.concat(F.array(declared), matching["value"]))
+        others = F.array(member(schema, "additionalProperties"))
+        schemas = let(named, lambda named: F.when(F.size(named) > 0, named).otherwise(others))
+        return F.transform(schemas, checked)
+
+    return F.flatten(F.transform(F.map_entries(_as(node["value"], _OBJECT)), of_member))
+
 
+def _items(node: Column) -> Column:
     def of_item(item: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", path, index), item, member(schema, "items"))
+        leading = F.get(member(node["schema"], "prefixItems", _ARRAY), index)
+        own = F.coalesce(leading, member(node["schema"], "items"))
+        path = F.format_string("%s[%d]", node["path"], index)
+        return _node(path, item, own, node["branch"], _no_strings())
 
-    members = F.transform(F.map_entries(_as(value, _OBJECT)), of_member)
-    children = _or_none(F.coalesce(members, F.transform(_as(value, _ARRAY), of_item)))
-    return F.filter(children, lambda child: child["schema"].isNotNull())
+    return F.transform(_as(node["value"], _ARRAY), of_item)
 
 
-def _broken_rules(node: Column) -> Column:
+def _in_place(node: Column, root: Column) -> list[Column]:
+    """The same value under each subschema. A reference that leads nowhere gives a null schema."""
+
+    def under(own: Column, branch: Column = node["branch"], refs: Column = node["refs"]) -> Column:
+        return _node(node["path"], node["value"], own, branch, refs)
+
+    def alternatives(choice: Column) -> Column:
+        return F.zip_with(choice["schemas"], choice["branches"], lambda own, name: under(own, name))
+
+    pointer = member(node["schema"], "$ref", "string")
+    referred = under(_resolved(pointer, root), refs=F.array_append(node["refs"], pointer))
+    return [
+        F.when(~F.array_contains(node["refs"], pointer), F.array(referred)),
+        F.transform(member(node["schema"], "allOf", _ARRAY), lambda own: under(own)),
+        F.flatten(F.transform(_choices(node), alternatives)),
+    ]
+
+
+def _resolved(pointer: Column, root: Column) -> Column:
+    """The part of ``root`` that a JSON pointer such as ``#/$defs/name`` names, or null."""
+
+    def step(part: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        item = F.get(_as(part, _ARRAY), token.try_cast("int"))
+        return F.coalesce(F.try_element_at(_as(part, _OBJECT), name), item)
+
+    tokens = F.regexp_extract_all(pointer, F.lit("/([^/]*)"), 1)
+    return F.when(pointer.rlike("^#(/|$)"), F.aggregate(tokens, root, step))
+
+
+def _choices(node: Column) -> Column:
+    """Each list of alternative ``schemas`` that a node offers, with names for its ``branches``."""
+    schema = node["schema"]
+
+    def named(choice: Column) -> Column:
+        text = F.concat_ws(" at ", choice["keyword"], node["path"])
+        place = F.array(node["branch"], text, F.to_json(node["refs"]), F.to_json(schema))
+        branches = F.transform(
+            choice["schemas"], lambda _, number: F.md5(F.concat_ws(" ", F.to_json(place), number))
+        )
+        fault = _fault(node["branch"], text)
+        return choice.withField("branches", branches).withField("fault", fault)
+
+    offers = {
+        "anyOf": member(schema, "anyOf", _ARRAY),
+        "oneOf": member(schema, "oneOf", _ARRAY),
+        "not": F.array_compact(F.array(member(schema, "not"))),
+    }
+    listed = (F.struct(F.lit(k).alias("keyword"), v.alias("schemas")) for k, v in offers.items())
+    return F.transform(F.filter(F.array(*listed), lambda one: F.size(one["schemas"]) > 0), named)
+
+
+def _settled(faults: Column, choice: Column) -> Column:
+    """The faults, with that of a choice unless the right number of its branches is without any."""
+    passing = F.size(F.array_except(choice["branches"], faults["branch"]))
+    keyword = choice["keyword"]
+    wanted = (keyword == "oneOf").cast("int")
+    holds = F.when(keyword == "anyOf", passing > 0).otherwise(passing == wanted)
+    return F.when(holds, faults).otherwise(F.concat(F.array(choice["fault"]), faults))
+
+
+def _faults(node: Column) -> Column:
+    """What a value breaks of the rules that its schema states directly."""
     path, value, schema = node["path"], node["value"], node["schema"]
 
     def broken(kinds: Column) -> Column:
         def measured(kind: str, measure: Column) -> Column:
             return F.when(F.array_contains(kinds, kind), measure)
 
+        def bound(keyword: str) -> Column:
+            return member(schema, keyword, "double")
+
+        def texts(values: Column) -> Column:
+            return F.transform(values, lambda one: F.to_json(one))
+
         number = measured("number", _as(value, "double"))
-        length = measured("string", F.length(_as(value, "string")))
+        string = measured("string", _as(value, "string"))
         items = measured("array", F.size(_as(value, _ARRAY)))
+        members = measured("object", F.size(_as(value, _OBJECT)))
         types = F.coalesce(
             member(schema, "type", "array<string>"), F.array(member(schema, "type", "string"))
         )
-        choices = F.transform(member(schema, "enum", _ARRAY), lambda choice: F.to_json(choice))
+        steps = F.try_divide(number, bound("multipleOf"))
+        repeats = items > F.size(F.array_distinct(texts(_as(value, _ARRAY))))
         rules = {
+            "$ref": schema.isNull() & (F.size(node["refs"]) > 0),
             "forbidden": F.to_json(schema) == "false",
             "type": ~F.arrays_overlap(kinds, types),
-            "enum": ~F.array_contains(choices, F.to_json(value)),
-            "const": F.to_json(value) != F.to_json(member(schema, "const")),
-            "minimum": number < member(schema, "minimum", "double"),
-            "maximum": number > member(schema, "maximum", "double"),
-            "minLength": length < member(schema, "minLength", "long"),
-            "maxLength": length > member(schema, "maxLength", "long"),
-            "minItems": items < member(schema, "minItems", "long"),
-            "maxItems": items > member(schema, "maxItems", "long"),
+            "enum": ~F.array_contains(texts(member(schema, "enum", _ARRAY)), F.to_json(value)),
+            "const": F.to_json(member(schema, "const")) != F.to_json(value),
+            "minimum": number < bound("minimum"),
+            "maximum": number > bound("maximum"),
+            "exclusiveMinimum": number <= bound("exclusiveMinimum"),
+            "exclusiveMaximum": number >= bound("exclusiveMaximum"),
+            "multipleOf": F.abs(steps - F.rint(steps)) > _ROUNDING * F.abs(steps),
+            "minLength": F.length(string) < bound("minLength"),
+            "maxLength": F.length(string) > bound("maxLength"),
+            "pattern": ~F.regexp_like(string, member(schema, "pattern", "string")),
+            "minItems": items < bound("minItems"),
+            "maxItems": items > bound("maxItems"),
+            "uniqueItems": F.when(member(schema, "uniqueItems", "boolean"), repeats),
+            "minProperties": members < bound("minProperties"),
+            "maxProperties": members > bound("maxProperties"),
         }
         found = (F.when(fails, F.concat(F.lit(f"{n} at "), path)) for n, fails in rules.items())
         return F.array_compact(F.array(*found))
 
     required = member(schema, "required", "array<string>")
     missing = _or_none(F.array_except(required, F.map_keys(_as(value, _OBJECT))))
-    return F.concat(
+    found = F.concat(
         let(_kinds(value), broken),
         F.transform(missing, lambda name: F.format_string("required at %s.%s", path, name)),
     )
+    return F.transform(found, lambda text: _fault(node["branch"], text))
 
 
 def _kinds(value: Column) -> Column:

@@ -164,6 +164,57 @@ def test_schemas_are_checked_to_any_depth(spark):
         ({"additionalProperties": False}, {"b": 2}, ["forbidden at $.b"]),
         (ADD, {"x": None}, ["type at $.x"]),
     ]
+    assert_violations(spark, cases)
+
+
+def test_patterns_bounds_and_tuples_are_checked(spark):
+    pair = {"prefixItems": [{"type": "string"}, {"type": "integer"}], "items": False}
+    extended = {"patternProperties": {"^x-": {"type": "string"}}, "additionalProperties": False}
+    cases = [
+        ({"items": {"pattern": r"^\d+$"}}, ["12", "1a", 1.5], ["pattern at $[1]"]),
+        (
+            {"items": {"exclusiveMinimum": 0, "exclusiveMaximum": 2}},
+            [0, 1, 2],
+            ["exclusiveMinimum at $[0]", "exclusiveMaximum at $[2]"],
+        ),
+        ({"items": {"multipleOf": 0.01}}, [19.99, 0, -3, 0.015], ["multipleOf at $[3]"]),
+        (
+            {"items": {"uniqueItems": True}},
+            [[1, "1"], [{"a": 1, "b": 2}, {"b": 2, "a": 1.0}]],
+            ["uniqueItems at $[1]"],
+        ),
+        (
+            {"items": {"minProperties": 1, "maxProperties": 1}},
+            [{}, {"a": 1}, {"a": 1, "b": 2}],
+            ["minProperties at $[0]", "maxProperties at $[2]"],
+        ),
+        (pair, ["a", 1], []),
+        (pair, [1, 1, 1], ["type at $[0]", "forbidden at $[2]"]),
+        (extended, {"x-a": "b", "x-c": 1, "y": "d"}, ["type at $.x-c", "forbidden at $.y"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_alternatives_and_references_are_followed(spark):
+    optional = {"anyOf": [{"$ref": "#/$defs/a~1b.c"}, {"type": "null"}]}
+    sums = {"items": optional, "$defs": {"a/b.c": ADD}}
+    tree = {"properties": {"x": {"type": "integer"}, "below": {"items": {"$ref": "#"}}}}
+    either = {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}
+    cases = [
+        (sums, [None, {"x": 1}, {"x": "1"}, {}], ["anyOf at $[2]", "anyOf at $[3]"]),
+        (tree, {"below": [{"below": [{"x": 1}, {"x": "1"}]}]}, ["type at $.below[0].below[1].x"]),
+        ({"items": either}, [2, 3, 5, 6], ["oneOf at $[2]", "oneOf at $[3]"]),
+        ({"items": {"not": either}}, [2, 5, 6], ["not at $[0]"]),
+        ({"allOf": [ADD, {"required": ["y"]}]}, {"x": 0.5}, ["required at $.y", "type at $.x"]),
+        ({"allOf": [{"$ref": "#"}, {"$ref": "#"}], "type": "string"}, 1, ["type at $"]),
+        ({"$ref": "#/allOf/0/not", "allOf": [{"not": ADD}]}, {}, ["required at $.x"]),
+        ({"$ref": "#/$defs/absent"}, 1, ["$ref at $"]),
+        ({"$ref": "other.json#/it's?"}, 1, ["$ref at $"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def assert_violations(spark, cases: list[tuple]) -> None:
     rows = [(json.dumps(value), json.dumps(schema)) for schema, value, _ in cases]
     table = frame(spark, "value string, schema string", rows)
     found = table.select(violations(F.col("value"), F.col("schema"))).collect()
