@@ -7,9 +7,12 @@ the job, and each batch reads its own ranges from the files that hold them.
 
 from __future__ import annotations
 
+import operator
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from heapq import nlargest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from quayside.sources.files import stream_parquet
 
 _BLOCKS_PER_BATCH = 64
 _PROGRESS_STEPS = 4096
+_MAX_PUSHED_SPANS = 16
 _RANGES = "batch_id long, topic string, partition int, first long, last long, files array<string>"
 
 
@@ -73,10 +77,8 @@ def plan_backlog(messages: DataFrame, max_messages: int, folder: str) -> Backlog
     def batch(number: int) -> DataFrame:
         if number >= starts[-1]:
             raise ValueError(f"batch {number} is not planned; the checkpoint began without a limit")
-        own = ranges(bisect_right(starts, number) - 1).where(F.col("batch_id") == number).collect()
-        files = list({file for row in own for file in row.files})
-        inside = _any([_in_range(row.topic, row.partition, row.first, row.last) for row in own])
-        return messages.where(F.col("file").isin(files) & inside).select(*MESSAGE.names)
+        own = ranges(bisect_right(starts, number) - 1).where(F.col("batch_id") == number)
+        return _within(messages, own)
 
     storage.create_folder(spark, f"{folder}/ticks")
     clock = stream_parquet(spark, f"{folder}/ticks", spark.range(0).schema, max_files=1)
@@ -123,13 +125,32 @@ def _ranges(messages: DataFrame, limit: int, first_batch: int) -> DataFrame:
     )
 
 
-def _in_range(topic: str, partition: int, first: int, last: int) -> Column:
-    in_partition = (F.col("topic") == topic) & (F.col("partition") == partition)
-    return in_partition & F.col("offset").between(first, last)
+def _within(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages in one batch's ``ranges``, of which a partition has at most one.
+
+    Each message looks up its partition's range, at a cost that is the same for any number of
+    partitions. The filters before that only let Parquet skip files, row groups and pages.
+    """
+    bounds, files = (
+        ranges.select(F.struct("first", "last").alias("bounds"), F.explode("files").alias("file"))
+        .agg(F.collect_set("bounds"), F.collect_set("file"))
+        .first()
+    )
+    offset = F.col("offset")
+    spans = (offset.between(*span) for span in _covering_spans(bounds))
+    return (
+        messages.where(F.col("file").isin(files) & reduce(operator.or_, spans, F.lit(False)))
+        .join(F.broadcast(ranges.select(*TOPIC_PARTITION, "first", "last")), list(TOPIC_PARTITION))
+        .where(offset.between(F.col("first"), F.col("last")))
+        .select(*MESSAGE.names)
+    )
 
 
-def _any(conditions: list[Column]) -> Column:
-    """A balanced disjunction, which stays shallow for thousands of partitions."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    return _any(conditions[::2]) | _any(conditions[1::2])
+def _covering_spans(bounds: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few spans of offsets that hold all ``bounds`` and leave out the widest gaps among them."""
+    firsts, lasts = sorted(first for first, _ in bounds), sorted(last for _, last in bounds)
+    gaps = [(last, first) for last, first in zip(lasts, firsts[1:]) if first > last + 1]
+    widest = sorted(nlargest(_MAX_PUSHED_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    starts = firsts[:1] + [first for _, first in widest]
+    ends = [last for last, _ in widest] + lasts[-1:]
+    return list(zip(starts, ends))

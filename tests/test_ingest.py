@@ -21,6 +21,8 @@ from quayside.streaming.batches import drain
 from quayside.streaming.ingest import BatchReport, archive_messages, ingest
 from tests.odd_tables import odd_tables
 from tests.samples import (
+    LONG_MAX,
+    LONG_MIN,
     Event,
     add_file,
     as_avro,
@@ -196,6 +198,39 @@ def test_a_limited_batch_reads_only_the_files_and_offsets_of_its_ranges(spark, f
     assert "GreaterThanOrEqual(offset,5)" in pushed
 
 
+def test_the_filter_of_a_limited_batch_does_not_grow_with_the_partitions(spark, tmp_path, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000000")
+
+    def comparisons(partitions: int) -> int:
+        topic, checkpoint = (f"{tmp_path}/{name}-{partitions}" for name in ("topic", "checkpoint"))
+        sent = [row for n in range(partitions) for row in numbered([b""] * 2, 10 * n, partition=n)]
+        add_file(topic, sent)
+        first = FolderSource(topic, max_messages=partitions).read(spark, checkpoint).batch(0)
+        assert sorted(row[2:5] for row in first.collect()) == [row[2:5] for row in sent[::2]]
+        plan = first._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+        return plan.count(" >= ")
+
+    assert comparisons(120) == comparisons(30)
+
+
+def test_many_partitions_with_shared_and_distant_offsets_land_each_message_once(spark, folders):
+    firsts = [LONG_MIN, LONG_MAX - 5, *(n**3 for n in range(30))]
+    sent = [
+        row
+        for topic, count in (("shop", 6), ("app", 2))
+        for partition, first in enumerate(firsts)
+        for row in numbered([GOOD_JSON] * count, first, topic=topic, partition=partition)
+    ]
+    for part in range(2):
+        add_file(folders.topic, sent[part::2])
+    land(spark, folders, source={"max_messages": 100})
+
+    rows = stored(spark, folders.output, *MESSAGE_ID, "batch_id")
+    assert [row[:3] for row in rows] == sorted(row[2:5] for row in sent)
+    assert_bounded_and_in_order(rows, 100)
+
+
 def test_a_file_above_the_byte_limit_lands_whole_with_a_warning(spark, folders, caplog):
     add_file(folders.topic, numbered([GOOD_JSON] * 3))
     assert [report.records for report in land(spark, folders, source={"max_bytes": 10})] == [3]
