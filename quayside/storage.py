similar_documents: keep texts out of the shuffles

Symptom: Grouping near copies shuffled almost five times the size of the input.
Evidence: On 0.51 GB, 1,619 of 2,486 MB written were whole texts, sent once to merge exact copies and twice more to reach their slabs.
Fix: The task that reads a text stores it in a scratch table bucketed by slab. Copies are merged by digest, and only row numbers and shingle levels travel to the slabs. The session must be allowed to create a table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 543 -> 525 s, shuffle 2.91 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2562 -> 2876 s, shuffle 36.75 -> 17.34 GB, spill 0.00 -> 0.00 GB, read 23.62 -> 25.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 203 -> 239 MB; with hot keys, at 0.6 GB of input CPU 438 -> 446 s, shuffle 1.23 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.78 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 79 -> 79 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SNAPSHOT_COLUMNS = "_columns"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -71,6 +72,21 @@ class Scratch:
         )
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def bucketed_table(self, rows: DataFrame, name: str, by: str, buckets: int) -> DataFrame:
+        """Like :meth:`table`, for rows that are then grouped ``by`` a column without a shuffle.
+
+        A task writes a file for each of its buckets, so it should hold only a few values of ``by``.
+        """
+        entry = f"quayside_{name}_{uuid.uuid4().hex[:12]}"
+        buckets = min(buckets, int(self._spark.conf.get(_MAX_BUCKETS)))
+        writer = rows.write.option("parquet.compression.codec.zstd.level", 1).bucketBy(buckets, by)
+        writer.saveAsTable(entry, "parquet", path=f"{self._folder}/{entry}", compression="zstd")
+        # Spark learns of buckets only from its catalog. Once open, the files need no entry there.
+        try:
+            return self._spark.table(entry)
+        finally:
+            self._spark.sql(f"DROP TABLE {entry}")
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

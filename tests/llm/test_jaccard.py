@@ -13,6 +13,8 @@ from quayside.llm.sparse import overlap_counts
 from quayside.operators import skew
 from tests.compare import assert_same_rows
 from tests.llm.corpus import cluttered, components, edited, odd_documents, prose
+from tests.samples import frame
+from tests.shuffles import shuffled_columns
 
 
 def brute_force(rows: list[tuple], size: int, threshold: str) -> list[tuple]:
@@ -87,6 +89,31 @@ def test_reducing_a_large_group_takes_tiles_in_proportion_to_its_size(spark, mon
     assert sum(tile_counts) <= 400
 
 
+def test_no_step_shuffles_a_text_or_leaves_a_table_in_the_catalog(spark, monkeypatch):
+    rows = [(number, prose(number % 3, 20)) for number in range(9)]
+    documents = frame(spark, "doc_id long, text string", rows)
+    shuffled, write = set(), type(documents).write
+
+    def watched(step):
+        shuffled.update(*shuffled_columns(step))
+        return write.fget(step)
+
+    monkeypatch.setattr(type(documents), "write", property(watched))
+    before = spark.catalog.listTables()
+    jaccard_components(documents)
+    assert "key" in shuffled and "text" not in shuffled
+    assert spark.catalog.listTables() == before
+
+
+def test_copies_are_merged_across_slabs_some_of_which_hold_nothing_else(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SLAB_BYTES", 2_000)
+    text = prose(1, 150)
+    rows = [(number % 20, text) for number in range(40)] + [(None, text), (None, None), (5, None)]
+    rows += [(50, edited(text, 0, 1)), (50, prose(2, 150)), (51, ""), (52, " "), (52, " ")]
+    found = jaccard_components(cluttered(spark, rows).repartition(5))
+    assert_same_rows(found.collect(), brute_force(rows, 5, "0.8"))
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     rows = [(1, " ".join(words)), (2, "\n".join(words[:11]).upper()), (3, " ".join(words[2:]))]
