stream_dedupe_resends: shuffle each message twice, not five times

Symptom: Dropping resends shuffled about fourteen times the size of the input.
Evidence: On 0.03 GB, five shuffles of 88 to 94 MB each carried the same 1.13 million rows. Three of them, two before the log and one in the reader, combined next to nothing.
Fix: Log a batch from the tasks that decode it, and combine rows only where they can pile up: hot digests, repetitive batches, recalled rows, and on reading the days that several batches wrote. The log now has a file per input task and day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 481 -> 473 s, shuffle 4.56 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.62 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1871 -> 1612 s, shuffle 27.59 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 9.82 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 525 -> 457 s, shuffle 4.56 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.62 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -25,27 +25,41 @@ FOLD_SHARE = 0.5
 
 @dataclass(frozen=True)
 class DeltaTable:
-    """A table at ``path`` in folders ``by`` a column; ``combine`` must accept its own output."""
+    """A table at ``path`` in folders ``by`` a column; ``combine`` must accept its own output.
+
+    ``precombined`` says that only rows of one partition and of different batches ever combine.
+    """
 
     path: str
     by: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    precombined: bool = False
 
     @property
     def _root(self) -> str:
         # A plain reader of the table's own folder then fails, and cannot take changes for rows.
         return f"{self.path}/changes"
 
-    def add(self, changes: DataFrame, batch_id: int) -> set:
+    def add(self, changes: DataFrame, batch_id: int, *, clustered: bool = False) -> set:
         """Write a batch's changes, again if it is replayed; return the partitions they touch."""
         self.fold(changes.sparkSession, batch_id)
         number = F.lit(batch_id).cast("long")
         placed = changes.withColumns({"part": F.col(self.by), "delta": number})
-        return replace_partitions(placed, self._root, "part", "delta")
+        return replace_partitions(placed, self._root, "part", "delta", clustered=clustered)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self.combine(self._rows(spark, [self._root]))
+        if not self.precombined:
+            return self.combine(self._rows(spark, [self._root]))
+        settled, revised = [], []
+        for name in storage.children(spark, self._root):
+            if name.startswith("part="):
+                folder = f"{self._root}/{name}"
+                if paths := _sole_write(spark, folder):
+                    settled += paths
+                else:
+                    revised.append(folder)
+        return self.combine(self._rows(spark, revised)).unionByName(self._rows(spark, settled))
 
     def stored(self, spark: SparkSession, partitions: Iterable) -> DataFrame:
         """The rows and changes of some partitions, not combined."""
@@ -77,6 +91,17 @@ class DeltaTable:
         return rows.drop("part", "delta")
 
 
+def _sole_write(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a partition that is only a base or only one delta, and otherwise none.
+
+    Unlike the folder, they cannot take in a delta that a running job adds in the meantime.
+    """
+    names = storage.children(spark, folder)
+    deltas = [name for name in names if name.startswith("delta=")]
+    base = [name for name in names if name.endswith(".parquet")]
+    return [f"{folder}/{name}" for name in base + deltas] if len(deltas) + bool(base) == 1 else []
+
+
 def _is_due(spark: SparkSession, folder: str) -> bool:
     names = storage.children(spark, folder)
     deltas = sorted(int(name[6:]) for name in names if name.startswith("delta="))

@@ -17,6 +17,7 @@ from quayside import storage
 from quayside.operators.envelope import stamp_batch
 
 _SCHEMA_FILE = "_schema.json"
+_OPEN_PARTITIONS = 16
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -48,15 +49,21 @@ def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
     writer.parquet(path, mode="overwrite")
 
 
-def replace_partitions(rows: DataFrame, path: str, *by: str, covering: Iterable = ()) -> set:
+def replace_partitions(
+    rows: DataFrame, path: str, *by: str, covering: Iterable = (), clustered: bool = False
+) -> set:
     """Replace partitions with files of a good size, and return the values written of ``by[0]``.
 
-    Partitions in ``covering`` for which there are no rows any more are left empty.
+    Partitions in ``covering`` for which there are no rows any more are left empty. Rows that are
+    already ``clustered``, with few partitions in each task, are written from where they are.
     """
-    seen = Observation()
-    # Rebalancing gathers the rows of a small partition and splits those of a large one.
-    clustered = rows.hint("rebalance", by[0]).observe(seen, F.collect_set(by[0]).alias("values"))
-    overwrite_partitions(clustered, path, *by)
+    seen, values = Observation(), F.collect_set(by[0]).alias("values")
+    if clustered:
+        with storage.unsorted_writes(rows.sparkSession, _OPEN_PARTITIONS):
+            overwrite_partitions(rows.observe(seen, values), path, *by)
+    else:
+        # Rebalancing gathers the rows of a small partition and splits those of a large one.
+        overwrite_partitions(rows.hint("rebalance", by[0]).observe(seen, values), path, *by)
     written = set(seen.get["values"])
     emptied = set(map(str, covering)) - set(map(str, written))
     for folder in existing_folders(rows.sparkSession, path, by[0], emptied):

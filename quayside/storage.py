@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SNAPSHOT_COLUMNS = "_columns"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -98,6 +99,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task fill so many ``files`` side by side before it resorts to sorting its rows."""
+    earlier = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, earlier)
+
+
 def snapshot(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table kept at ``path``, built and written only if no earlier call completed it."""
     if not has_snapshot(spark, path):

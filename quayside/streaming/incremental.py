@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.clock import DAY_MS, day_of_millis
-from quayside.operators.skew import broadcast_if_small
+from quayside.operators.skew import broadcast_if_small, hot_shares
 from quayside.sinks.deltas import DeltaTable
 from quayside.sinks.merge import merge_partitions, partition_values
 from quayside.sinks.tables import read_partitions, replace_partitions
@@ -25,6 +25,9 @@ from quayside.streaming.batches import each_batch
 
 Step = Callable[[DataFrame], DataFrame]
 
+# A batch with more rows than this for each key and slot is condensed as a whole.
+_REPETITIVE = 1.1
+
 
 def keep_merged(
     rows: DataFrame,
@@ -83,6 +86,10 @@ class KeyLog:
 
     A slot is the start of ``slot_ms`` milliseconds. The result for a key and slot may depend on
     that key's rows of ``back`` slots before it and ``ahead`` slots after it.
+
+    Rows that arrive about in time order, and seldom share a key and slot, gain nothing from a
+    shuffle. With ``condense`` they are logged as they come, and that step reduces only those that
+    can pile up when they are recalled. The rows that it makes have no ``log_batch``.
     """
 
     path: str
@@ -90,6 +97,7 @@ class KeyLog:
     slot_ms: int
     back: int = 0
     ahead: int = 0
+    condense: Step | None = None
 
     @property
     def _table(self) -> DeltaTable:
@@ -98,16 +106,29 @@ class KeyLog:
     def recall(self, summary: DataFrame, batch_id: int) -> DataFrame:
         """Log a summary; return it and the earlier rows in reach, each with its ``log_batch``."""
         stamps = {"day": day_of_millis(F.col("slot")), "log_batch": F.lit(batch_id).cast("long")}
-        logged = self._table.add(summary.withColumns(stamps), batch_id)
+        as_they_come = self.condense is not None
+        logged = self._table.add(summary.withColumns(stamps), batch_id, clustered=as_they_come)
         reach = self.back + self.ahead
         more = -(-reach * self.slot_ms // DAY_MS)
         days = {day + timedelta(shift) for day in logged for shift in range(-more, more + 1)}
-        return self._near(self._table.stored(summary.sparkSession, days), batch_id, reach, reach)
+        near = self._near(self._table.stored(summary.sparkSession, days), batch_id, reach, reach)
+        return self._condensed(near, batch_id) if as_they_come else near
 
     def affected(self, results: DataFrame, batch_id: int) -> DataFrame:
         """The results that a batch can have changed; only for those has it recalled all rows."""
         return self._near(results, batch_id, self.ahead, self.back)
 
+    def _condensed(self, near: DataFrame, batch_id: int) -> DataFrame:
+        """Condense the earlier rows, and the batch's own where it repeats itself."""
+        own = self._table.added(near.sparkSession, batch_id)
+        key = F.xxhash64(*self.keys)
+        different = F.approx_count_distinct(F.xxhash64(key, "slot"), rsd=0.03)
+        rows, cells = own.agg(F.count("*"), different).first()
+        piled = F.lit(True) if rows > _REPETITIVE * cells else key.isin(list(hot_shares(own, key)))
+        earlier = near.where(F.col("log_batch") != batch_id)
+        condensed = self.condense(earlier.unionByName(own.where(piled)))
+        return own.where(~piled).unionByName(condensed, allowMissingColumns=True)
+
     def _near(self, rows: DataFrame, batch_id: int, before: int, after: int) -> DataFrame:
         def cell(shift: int) -> Column:
             return F.xxhash64(*self.keys, F.col("slot") + shift * self.slot_ms)
@@ -119,14 +140,17 @@ class KeyLog:
         return rows.join(broadcast_if_small(own), cell(0) == F.col("_cell"), "semi")
 
 
-def revised_table(path: str, *ids: str) -> DeltaTable:
-    """A table by ``day`` in which, of rows with equal ``ids``, the highest ``version`` counts."""
+def revised_table(path: str, *ids: str, precombined: bool = False) -> DeltaTable:
+    """A table by ``day`` in which, of rows with equal ``ids``, the highest ``version`` counts.
+
+    It is ``precombined`` if the ids fix the day, and no batch gives the same ids twice.
+    """
 
     def latest(rows: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*(name for name in rows.columns if name not in ids)), "version")
         return rows.groupBy(*ids).agg(row.alias("_row")).select("*", "_row.*").select(*rows.columns)
 
-    return DeltaTable(path, "day", latest)
+    return DeltaTable(path, "day", latest, precombined)
 
 
 def keep_recomputed(

@@ -26,11 +26,11 @@ def drop_resends(
 
     Copies have the same digest of topic, key and value. An original that arrives after its resend
     takes the resend's place. In a time slot of ``within_ms`` only the first copy can be an
-    original, so a looping producer is reduced to one row per slot before the shuffle.
+    original, so a looping producer is reduced to one row per slot before its copies meet.
     """
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*_CELL).agg(F.min("first").alias("first"), F.max("sent").alias("sent"))
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_CELL).agg(F.min("first").alias("first"), F.max("sent").alias("sent"))
 
     def finish(log: DataFrame) -> DataFrame:
         earlier = Window.partitionBy("digest").orderBy("first")
@@ -50,12 +50,12 @@ def drop_resends(
         F.struct("kafka_ts", *MESSAGE_ID, *EVENT.names).alias("first"),
         F.unix_micros("kafka_ts").alias("sent"),
     )
-    log = KeyLog(f"{checkpoint}/log", ["digest"], within_ms, back=1)
-    table = revised_table(output, *_CELL)
-    return keep_recomputed(copies, summarise, finish, log, table, checkpoint)
+    log = KeyLog(f"{checkpoint}/log", ["digest"], within_ms, back=1, condense=summarise)
+    table = revised_table(output, *_CELL, precombined=True)
+    return keep_recomputed(copies, lambda batch: batch, finish, log, table, checkpoint)
 
 
 def read_originals(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that :func:`drop_resends` keeps."""
-    firsts = revised_table(path, *_CELL).read(spark)
+    firsts = revised_table(path, *_CELL, precombined=True).read(spark)
     return firsts.where(~F.col("resent")).select(*EVENT.names, *MESSAGE_ID, "kafka_ts")

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
-    """The names of the columns that each planned shuffle carries, once for each of its readers."""
-    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    """The names of the columns that each planned shuffle carries."""
+    return [set(shuffle.schema().fieldNames()) for shuffle in _shuffles(rows)]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows`` and count what is read from shuffles on the way."""
+    rows.collect()
+    return sum(shuffle.metrics().apply("recordsRead").value() for shuffle in _shuffles(rows))
+
+
+def _shuffles(rows: DataFrame) -> Iterator:
+    waiting = [rows._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         if node.nodeName() == "AdaptiveSparkPlan":
-            node = node.initialPlan()
-        if node.nodeName() == "Exchange":
-            found.append(set(node.schema().fieldNames()))
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node
         waiting += [node.children().apply(index) for index in range(node.children().size())]
-    return found

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from quayside.operators.codecs import AVRO, JSON
 from quayside.schemas import LANDED
-from quayside.sinks import deltas
+from quayside.sinks import deltas, tables
 from quayside.sinks.tables import read_table
 from quayside.sources.files import stream_parquet
 from quayside.streaming import daily, ingest, monitors, resends, totals, upserts, users
@@ -32,6 +33,7 @@ from tests.samples import (
     stored,
     topic_stream,
 )
+from tests.shuffles import shuffled_rows
 
 HALF_HOUR = 30 * MINUTE_MS
 
@@ -95,6 +97,40 @@ def test_a_copy_after_exactly_ten_minutes_is_a_resend_also_of_a_late_original(sp
     assert originals_after(copy(0, -ten), copy(5, 0, b"")) == {0, 3, 5}
 
 
+def test_different_messages_are_shuffled_only_to_meet_and_to_land(spark, folders, monkeypatch):
+    write, shuffled = tables.overwrite_partitions, []
+
+    def watched(rows, *where):
+        write(rows, *where)
+        shuffled.append(shuffled_rows(rows))
+
+    monkeypatch.setattr(tables, "overwrite_partitions", watched)
+    follow(spark, folders, resends.drop_resends, [at(millis) for millis in range(100)])
+    assert shuffled == [0, 200]
+
+
+def test_reading_originals_shuffles_only_the_days_that_several_batches_wrote(spark, folders):
+    def sent(number: int, day: int):
+        return message(number, as_avro(at(number)), sent=MIDNIGHT + day * DAY_MS)
+
+    first = [sent(number, 0) for number in range(50)] + [sent(50, 1)]
+    follow(spark, folders, resends.drop_resends, first, [sent(51, 1)])
+    originals = resends.read_originals(spark, folders.output)
+    assert shuffled_rows(originals) == 2
+    assert sorted(row.offset for row in originals.collect()) == list(range(52))
+
+
+def test_a_loop_over_midnight_and_odd_messages_leave_one_original_each(spark, folders):
+    value = as_avro(Event())
+    loop = [message(n, value, sent=MIDNIGHT + (n - 30) * MINUTE_MS) for n in range(60)]
+    twice = [message(60, value, b"twice")] * 2
+    unplaced = [message(61, value, b"tie"), message(62, value, b"tie", partition=None)]
+    lost = [message(63, None), message(64, b""), message(65, value)._replace(timestamp=None)]
+    follow(spark, folders, resends.drop_resends, loop[20:] + twice + unplaced, lost, loop[:20])
+    originals = resends.read_originals(spark, folders.output).collect()
+    assert sorted(row.offset for row in originals) == [0, 60, 62]
+
+
 def test_an_older_message_neither_replaces_a_newer_one_nor_revives_a_key(spark, folders):
     def version(offset: int, key: bytes, millis: int, user: str | None):
         return message(offset, user and as_avro(Event(user)), key, sent=MIDNIGHT + millis)
@@ -224,6 +260,18 @@ def test_a_batch_recalls_only_its_own_keys_and_picks_them_before_any_shuffle(spa
     assert "hashpartitioning" not in recalled._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("repeats", [[0] * 80, [*range(1000)]], ids=["one hot key", "all keys"])
+def test_rows_that_are_logged_as_they_come_are_condensed_if_they_pile_up(spark, folders, repeats):
+    def add_up(rows):
+        return rows.groupBy("user", "slot").agg(F.sum("events").alias("events"))
+
+    log = KeyLog(folders.output, ["user"], HOUR_MS, condense=add_up)
+    rows = [(user, 0, 1) for user in [*range(1000), *repeats]]
+    recalled = log.recall(frame(spark, "user int, slot long, events long", rows), 0)
+    expected = [(user, 1 + repeats.count(user)) for user in range(1000)]
+    assert sorted(recalled.select("user", "events").collect()) == expected
+
+
 @pytest.mark.usefixtures("every_batch_twice")
 def test_changes_are_folded_once_they_are_a_share_of_their_partition(spark, folders):
     def deltas_after(*batches: list) -> int:
