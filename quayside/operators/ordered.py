@@ -23,11 +23,18 @@ def block_of(integer: Column | str) -> Column:
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: Column,
+    *,
+    cut: Column | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the non-null ``value`` of the adjacent rows of the same key.
 
-    The rows of a block must be consecutive in ``order``, which must have no ties.
+    The rows of a block must be consecutive in ``order``, which must have no ties. If only some keys
+    are ``cut`` into several blocks, saying which spares the others a second shuffle.
     """
     inside = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     paired = rows.withColumns({_BLOCK: block, "_value": value}).withColumns(
@@ -35,6 +42,8 @@ def with_neighbours(
     )
     # Only the first and last rows of a key's blocks are shuffled again, to meet each other.
     settled = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    if cut is not None:
+        settled = F.when(cut, settled).otherwise(True)
     across = Window.partitionBy(*keys).orderBy(*order)
     edges = paired.where(~settled).withColumns(
         {

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import pytest
 
+from quayside.analytics import journeys
 from quayside.analytics.activity import cohort_retention, rolling_active_users, top_spenders
-from quayside.analytics.journeys import conversion_funnel, purchase_reach
+from quayside.analytics.journeys import conversion_funnel, event_transitions, purchase_reach
 from quayside.audits.landed import reconcile
 from quayside.audits.timing import hourly_backlog
 from quayside.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
 from quayside.operators.codecs import JSON
 from quayside.schemas import LANDED, MESSAGE
+from quayside.storage import materialize
 from tests.samples import MIDNIGHT, Event, as_json, frame, history, landed_row, numbered
+from tests.shuffles import shuffled_columns, shuffled_rows
 
 FUNNEL = ("view", "click", "add_to_cart", "purchase")
 
@@ -95,3 +98,41 @@ def test_spenders_are_ranked_by_rounded_cents_and_then_by_name(spark):
     events = [Event(user, "purchase", amount) for user, amount in spent] + [Event("viewer")]
     ranked = [row[1:] for row in sorted(top_spenders(history(spark, events)).collect())]
     assert ranked == [(1, "B", 1, 26), (2, "b", 2, 26), (3, "a", 2, 17)]
+
+
+def test_transitions_cross_a_busy_users_minutes_and_skip_odd_rows(spark):
+    events = [
+        *visit("busy", ["view", "click"] * 100, range(0, HOUR_MS, 18_000)),
+        *visit("calm", ["view", None, "click", "view"], (0, 1, 30 * MINUTE_MS, HOUR_MS + 1)),
+        *visit(None, FUNNEL, range(4)),
+        Event("calm", "purchase", ts=None),
+    ]
+    rows = [landed_row(offset, event) for offset, event in enumerate(events)]
+    rows += [rows[0], landed_row(1, Event("calm", "purchase"), written=MIDNIGHT + 1)]
+    assert sorted(event_transitions(frame(spark, LANDED, rows)).collect()) == [
+        ("click", "view", 99, 1.0, 18_000.0),
+        ("view", "click", 101, 1.0, (100 * 18_000 + 30 * MINUTE_MS) / 101),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("busy_delays", "reads"),
+    [([], 2.1), (range(0, 5 * MINUTE_MS, 1500), 3.1), ([0] * 200, 3.1)],
+    ids=["no busy user", "busy user", "stuck clock"],
+)
+def test_transitions_shuffle_no_derived_column_and_only_a_busy_users_edges(
+    spark, monkeypatch, busy_delays, reads
+):
+    read, carried = [], []
+
+    def watched(rows, name):
+        carried.extend(shuffled_columns(rows))
+        read.append(shuffled_rows(rows))
+        return materialize(rows, name)
+
+    monkeypatch.setattr(journeys, "materialize", watched)
+    events = visit("busy", ["view"] * len(busy_delays), busy_delays)
+    events += [event for user in range(200) for event in visit(str(user), FUNNEL, range(4))]
+    event_transitions(history(spark, events))
+    assert sum(read) <= reads * len(events)
+    assert not any("_block" in columns for columns in carried)
